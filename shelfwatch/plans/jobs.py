@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import constants as K
+from shelfwatch.operators import landings as ld
 from shelfwatch.operators import survey as sv
 from shelfwatch.session import run_dir
 from shelfwatch.sources.stages import materialize
@@ -79,3 +80,54 @@ def stratum_totals(spark: SparkSession, data_dir: str, end_year: int = 2022) ->
 def stratified_biomass_by_area(spark: SparkSession, data_dir: str,
                                scales=K.AREA_SCALES) -> DataFrame:
     return sv.stratified_by_area(stratum_totals(spark, data_dir), scales)
+
+
+# -------------------------------------------------------------------- landings
+
+def summary_era_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ld.summary_era(Tables(spark, data_dir).landings_summary)
+
+
+def trip_era_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ld.trip_era(t.sub_trips, t.trip_catches, t.code_maps)
+
+
+def record_era_landings(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ld.record_era(t.catch_records, t.code_maps, end_year)
+
+
+def _harmonized(t: Tables, end_year: int = 2022) -> DataFrame:
+    eras = [ld.summary_era(t.landings_summary),
+            ld.trip_era(t.sub_trips, t.trip_catches, t.code_maps),
+            ld.record_era(t.catch_records, t.code_maps, end_year)]
+    return ld.harmonize(eras, t.commercial_codes)
+
+
+def harmonized_landings(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    return _harmonized(Tables(spark, data_dir), end_year)
+
+
+def apportioned_landings(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ld.apportion_species(_harmonized(t, end_year), t.taxa)
+
+
+def _landings_table(t: Tables, end_year: int = 2022) -> DataFrame:
+    return ld.landings_by_area(ld.apportion_species(_harmonized(t, end_year), t.taxa), t.unit_areas)
+
+
+def landings_table(spark: SparkSession, data_dir: str, end_year: int = 2022,
+                   write: bool = True) -> DataFrame:
+    """Landings per scale, area, year and species; saved partitioned by scale."""
+    df = _landings_table(Tables(spark, data_dir), end_year)
+    if not write:
+        return df
+    return materialize(spark, df, run_dir(spark, "landings_table"), ["scale"]) \
+        .select("scale", "area", "year", "species", "catch_t")
+
+
+def landings_by_group(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ld.landings_by_commercial_group(_harmonized(t, end_year), t.unit_areas)
