@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import constants as K
+from shelfwatch.operators import indicators as ind
 from shelfwatch.operators import landings as ld
+from shelfwatch.operators import series as se
 from shelfwatch.operators import survey as sv
 from shelfwatch.session import run_dir
 from shelfwatch.sources.stages import materialize
@@ -131,3 +133,120 @@ def landings_table(spark: SparkSession, data_dir: str, end_year: int = 2022,
 def landings_by_group(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
     t = Tables(spark, data_dir)
     return ld.landings_by_commercial_group(_harmonized(t, end_year), t.unit_areas)
+
+
+# ------------------------------------------------------------------ indicators
+
+def _survey_nafo(t: Tables) -> DataFrame:
+    valid = sv.valid_tows(t.tows, t.strata)
+    means = sv.stratum_means(_corrected(t, valid), valid)
+    totals = sv.stratum_totals(means, sv.trawlable_units(t.strata))
+    return sv.stratified_by_area(totals, scales=("nafo",)).drop("scale")
+
+
+def _landings_nafo(t: Tables) -> DataFrame:
+    apportioned = ld.apportion_species(_harmonized(t), t.taxa)
+    return ld.landings_by_area(apportioned, t.unit_areas, scales=("nafo",)).drop("scale")
+
+
+def _group_biomass(t: Tables) -> DataFrame:
+    return ind.group_biomass(_survey_nafo(t), t.taxa)
+
+
+def _group_landings(t: Tables) -> DataFrame:
+    return ind.group_landings(_landings_nafo(t), t.taxa)
+
+
+def group_biomass(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _group_biomass(Tables(spark, data_dir))
+
+
+def group_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _group_landings(Tables(spark, data_dir))
+
+
+def fishing_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ind.fishing_pressure(_group_landings(t), _group_biomass(t))
+
+
+def shannon_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ind.shannon_diversity(_survey_nafo(Tables(spark, data_dir)))
+
+
+def margalef_richness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ind.margalef_richness(_survey_nafo(Tables(spark, data_dir)))
+
+
+def heip_evenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ind.heip_evenness(shannon_diversity(spark, data_dir))
+
+
+def community_trophic_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ind.community_trait_means(_survey_nafo(t), t.taxa)
+
+
+def landings_trophic_level(spark: SparkSession, data_dir: str, min_tl: float = 3.25) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ind.landings_trophic_level(_landings_nafo(t), t.taxa, min_tl)
+
+
+def biomass_ratio(spark: SparkSession, data_dir: str, num: str = "invertebrate",
+                  den: str = "groundfish") -> DataFrame:
+    return ind.biomass_ratio(_group_biomass(Tables(spark, data_dir)), num, den)
+
+
+def target_species_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ind.target_species_count(_landings_nafo(Tables(spark, data_dir)))
+
+
+def long_term_means(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    return ind.long_term_means(_group_biomass(Tables(spark, data_dir)), strict=strict)
+
+
+# ---------------------------------------------------------------------- series
+
+def _totals(t: Tables) -> DataFrame:
+    return se.area_totals(_survey_nafo(t))
+
+
+def biomass_cv(spark: SparkSession, data_dir: str, width: int = 5) -> DataFrame:
+    return se.moving_cv(_totals(Tables(spark, data_dir)), width)
+
+
+def running_mean(spark: SparkSession, data_dir: str, width: int = 5) -> DataFrame:
+    return se.running_mean(_totals(Tables(spark, data_dir)), width)
+
+
+def linear_trend(spark: SparkSession, data_dir: str, per: float = 10.0) -> DataFrame:
+    return se.linear_trend(_totals(Tables(spark, data_dir)), per)
+
+
+def anomalies(spark: SparkSession, data_dir: str, base_start: int = 1991,
+              base_end: int = 2020) -> DataFrame:
+    return se.anomalies(_totals(Tables(spark, data_dir)), base_start, base_end)
+
+
+def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.box_summary(_totals(Tables(spark, data_dir)))
+
+
+def shifted_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.shifted(_totals(Tables(spark, data_dir)))
+
+
+def recent_status(spark: SparkSession, data_dir: str, last: int = 5) -> DataFrame:
+    return se.recent_status(_group_biomass(Tables(spark, data_dir)), last=last)
+
+
+def record_years(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return se.record_years(_group_biomass(Tables(spark, data_dir)), k)
+
+
+def series_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.series_correlations(_group_biomass(Tables(spark, data_dir)))
+
+
+def regime_shifts(spark: SparkSession, data_dir: str, cutoff: int = 10, p: float = 0.05) -> DataFrame:
+    return se.regime_shifts(_totals(Tables(spark, data_dir)), cutoff=cutoff, p=p)
