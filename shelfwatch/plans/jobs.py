@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import constants as K
 from shelfwatch.operators import indicators as ind
 from shelfwatch.operators import landings as ld
+from shelfwatch.operators import lengths as ln
 from shelfwatch.operators import series as se
 from shelfwatch.operators import survey as sv
 from shelfwatch.session import run_dir
@@ -250,3 +251,81 @@ def series_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regime_shifts(spark: SparkSession, data_dir: str, cutoff: int = 10, p: float = 0.05) -> DataFrame:
     return se.regime_shifts(_totals(Tables(spark, data_dir)), cutoff=cutoff, p=p)
+
+
+# --------------------------------------------------------------------- lengths
+
+def _unit_tows(t: Tables) -> DataFrame:
+    return ln.summer_unit_tows(t.tows, t.strata)
+
+
+def eligible_species(spark: SparkSession, data_dir: str, more_than: int = 30) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ln.eligible_species(t.specimens, _unit_tows(t), more_than)
+
+
+def _numbers(t: Tables) -> DataFrame:
+    return ln.numbers_at_length(ln.length_tows(_unit_tows(t)), t.catches, t.specimens)
+
+
+def numbers_at_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _numbers(Tables(spark, data_dir))
+
+
+def length_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ln.length_grid(ln.length_tows(_unit_tows(t)), ln.longest_by_year(t.specimens, t.tows))
+
+
+def catchability_at_length(spark: SparkSession, data_dir: str, write_report: bool = True) -> DataFrame:
+    """Catchability at length; species whose coefficients match no rule are written to a report."""
+    t = Tables(spark, data_dir)
+    if write_report:
+        ln.catchability_without_rule(t.taxa).write.parquet(run_dir(spark, "catchability_without_rule"))
+    return ln.apply_catchability(_numbers(t), t.taxa) \
+        .select("mission", "set_no", "species", "length", "abundance", "q", "q_abundance")
+
+
+def _fits(t: Tables) -> DataFrame:
+    return ln.length_weight_fits(ln.weight_basis(t.specimens, _unit_tows(t)))
+
+
+def length_weight_fits(spark: SparkSession, data_dir: str, min_n: int = 100, window: int = 5) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ln.length_weight_fits(ln.weight_basis(t.specimens, _unit_tows(t)), min_n=min_n, window=window)
+
+
+def length_weight_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    basis = ln.weight_basis(t.specimens, _unit_tows(t))
+    return ln.length_weight_curve(ln.length_weight_fits(basis), basis)
+
+
+def _biomass_at_length(t: Tables) -> DataFrame:
+    return ln.biomass_at_length(ln.apply_catchability(_numbers(t), t.taxa), _fits(t))
+
+
+def biomass_at_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _biomass_at_length(Tables(spark, data_dir)).select(
+        "mission", "set_no", "species", "length", "abundance", "q_abundance", "biomass", "q_biomass")
+
+
+def _vessel_corrected(t: Tables) -> DataFrame:
+    return ln.vessel_correct(_biomass_at_length(t))
+
+
+def vessel_corrected_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _vessel_corrected(Tables(spark, data_dir)).select(
+        "mission", "set_no", "species", "length", "factor", "abundance", "q_abundance",
+        "biomass", "q_biomass")
+
+
+def unmeasured_species_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    valid = sv.valid_tows(t.tows, t.strata)
+    return ln.unmeasured_species_rows(_corrected(t, valid), _vessel_corrected(t))
+
+
+def length_weight_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ln.length_weight_observations(t.specimens, t.tows)
