@@ -14,9 +14,11 @@ from shelfwatch.functions import constants as K
 from shelfwatch.operators import indicators as ind
 from shelfwatch.operators import landings as ld
 from shelfwatch.operators import lengths as ln
+from shelfwatch.operators import records as rec
 from shelfwatch.operators import series as se
 from shelfwatch.operators import survey as sv
 from shelfwatch.session import run_dir
+from shelfwatch.sources import ingest, upsert
 from shelfwatch.sources.stages import materialize
 from shelfwatch.sources.tables import Tables
 
@@ -329,3 +331,31 @@ def unmeasured_species_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_weight_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ln.length_weight_observations(t.specimens, t.tows)
+
+
+# ------------------------------------------------------------- ingest, records
+
+def ingest_tows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean tows (written partitioned by year) with quarantined tows beside them."""
+    return ingest.ingest_tows(spark, f"{data_dir.rstrip('/')}/tows.parquet", run_dir(spark, "ingest_tows"))
+
+
+def ingest_catch_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean landing records (written partitioned by year) with rejects beside them."""
+    return ingest.ingest_catch_records(spark, f"{data_dir.rstrip('/')}/catch_records.parquet",
+                                       run_dir(spark, "ingest_catch_records"))
+
+
+def late_landing_records(spark: SparkSession, data_dir: str, grace_days: int = 90) -> DataFrame:
+    return rec.late_records(Tables(spark, data_dir).catch_records, grace_days)
+
+
+def catch_record_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2015-01-01 00:00:00",
+                        buckets: int = 64) -> DataFrame:
+    """Merge landing records into a keyed table in two batches split at `cutoff` (by entry time)."""
+    records = Tables(spark, data_dir).catch_records
+    target = f"{run_dir(spark, 'catch_record_upsert')}/records"
+    at = F.to_timestamp(F.lit(cutoff))
+    for batch in (records.filter(F.col("entered_at") <= at), records.filter(F.col("entered_at") > at)):
+        upsert.merge_batch(spark, target, batch, buckets=buckets)
+    return upsert.read_current(spark, target).select(*records.columns)

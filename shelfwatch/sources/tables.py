@@ -19,10 +19,13 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seen: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        df = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
-        return F.broadcast(df) if name in LOOKUPS else df
+        if name not in self._seen:
+            df = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
+            self._seen[name] = F.broadcast(df) if name in LOOKUPS else df
+        return self._seen[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
