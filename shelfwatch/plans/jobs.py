@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import constants as K
+from shelfwatch.operators import density as dn
 from shelfwatch.operators import indicators as ind
 from shelfwatch.operators import landings as ld
 from shelfwatch.operators import lengths as ln
@@ -359,3 +360,21 @@ def catch_record_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2015-
     for batch in (records.filter(F.col("entered_at") <= at), records.filter(F.col("entered_at") > at)):
         upsert.merge_batch(spark, target, batch, buckets=buckets)
     return upsert.read_current(spark, target).select(*records.columns)
+
+
+# -------------------------------------------------------------------- density
+
+def kernel_density(spark: SparkSession, data_dir: str, quartiles: str = "exact") -> DataFrame:
+    d = dn.tow_depths(Tables(spark, data_dir).tows)
+    return dn.kernel_density(d, ["stratum"], "x", quartiles=quartiles) \
+        .select("stratum", F.col("idx").cast("int").alias("idx"), "x", "density", "bw")
+
+
+def whitened_density(spark: SparkSession, data_dir: str, lam: float = 0.9) -> DataFrame:
+    return dn.whiten(kernel_density(spark, data_dir), ["stratum"], lam) \
+        .select("stratum", "idx", "x", "whitened")
+
+
+def normalized_density(spark: SparkSession, data_dir: str, integral: float = 1.0) -> DataFrame:
+    return dn.normalize_density(kernel_density(spark, data_dir), ["stratum"], integral) \
+        .select("stratum", "idx", "x", "density_area1", "density_mean1")
