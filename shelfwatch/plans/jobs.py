@@ -18,9 +18,11 @@ from shelfwatch.operators import lengths as ln
 from shelfwatch.operators import records as rec
 from shelfwatch.operators import series as se
 from shelfwatch.operators import survey as sv
+from shelfwatch.operators import survey_tables as st
 from shelfwatch.session import run_dir
 from shelfwatch.sources import ingest, upsert
-from shelfwatch.sources.stages import materialize
+from shelfwatch.sources.refresh import refresh_partitions
+from shelfwatch.sources.stages import materialize, write_csv
 from shelfwatch.sources.tables import Tables
 
 
@@ -378,3 +380,152 @@ def whitened_density(spark: SparkSession, data_dir: str, lam: float = 0.9) -> Da
 def normalized_density(spark: SparkSession, data_dir: str, integral: float = 1.0) -> DataFrame:
     return dn.normalize_density(kernel_density(spark, data_dir), ["stratum"], integral) \
         .select("stratum", "idx", "x", "density_area1", "density_mean1")
+
+
+# ------------------------------------------------------------ survey tables
+
+def _length_rows(t: Tables) -> DataFrame:
+    """Vessel-corrected length estimates of gated species."""
+    unit = _unit_tows(t)
+    numbers = ln.numbers_at_length(ln.length_tows(unit), t.catches, t.specimens)
+    est = st.set_length_estimates(numbers, ln.eligible_species(t.specimens, unit), t.taxa, _fits(t))
+    return st.vessel_corrected_length_rows(est)
+
+
+def set_length_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers and biomass at length (raw and q-adjusted) per tow, species and length."""
+    t = Tables(spark, data_dir)
+    unit = _unit_tows(t)
+    numbers = ln.numbers_at_length(ln.length_tows(unit), t.catches, t.specimens)
+    return st.set_length_estimates(numbers, ln.eligible_species(t.specimens, unit), t.taxa, _fits(t))
+
+
+def _set_parts(t: Tables):
+    valid = sv.valid_tows(t.tows, t.strata)
+    observed = st.observed_set_catch(_corrected(t, valid))
+    lengths = _length_rows(t)
+    return valid, observed, lengths, st.overlay_length_totals(observed, valid, lengths)
+
+
+def overlay_length_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse set totals with length-derived totals in place of recorded catch where modelled."""
+    return _set_parts(Tables(spark, data_dir))[3]
+
+
+def set_totals(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+    """Dense set totals, saved partitioned by year under the shared folder and read back."""
+    valid, observed, _, sparse = _set_parts(Tables(spark, data_dir))
+    df = st.set_totals(sparse, observed, valid)
+    if not write:
+        return df
+    return materialize(spark, df, run_dir(spark, "set_totals"), ["year"]).select(*df.columns)
+
+
+def _survey_table(t: Tables, scales=K.AREA_SCALES) -> DataFrame:
+    valid, _, lengths, sparse = _set_parts(t)
+    return st.survey_table(sparse, lengths, valid, sv.trawlable_units(t.strata), scales=scales)
+
+
+def survey_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stratified survey table in four variants (raw/q x set/length) at every scale."""
+    return _survey_table(Tables(spark, data_dir))
+
+
+def _by_length_nafo(t: Tables, variant: str = "raw") -> DataFrame:
+    s = _survey_table(t, scales=("nafo",))
+    return s.filter((F.col("variant") == variant) & F.col("by_length")) \
+        .select("area", "year", "species", "length", "biomass", "abundance")
+
+
+def mean_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ind.mean_length(_by_length_nafo(Tables(spark, data_dir)))
+
+
+def large_fish_indicator(spark: SparkSession, data_dir: str, cutoff: int = 60) -> DataFrame:
+    return ind.large_fish_indicator(_by_length_nafo(Tables(spark, data_dir)), cutoff)
+
+
+def community_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ind.community_condition(_by_length_nafo(t), _fits(t), t.taxa)
+
+
+# ----------------------------------------------------------- outputs, refresh
+
+SURVEY_PARTS = ("variant", "scale")
+
+
+def _survey_for_export(t: Tables) -> DataFrame:
+    """Survey table with one folder label per variant: set_raw, set_q, length_raw, length_q."""
+    s = _survey_table(t)
+    label = F.concat_ws("_", F.when(F.col("by_length"), "length").otherwise("set"), F.col("variant"))
+    return s.withColumn("variant", label).drop("by_length")
+
+
+def _outputs(t: Tables, end_year: int):
+    lw = ln.length_weight_observations(t.specimens, t.tows)
+    return {"survey": (_survey_for_export(t), SURVEY_PARTS),
+            "length_weight": (lw, ("scale",)),
+            "landings": (_landings_table(t, end_year), ("scale",))}
+
+
+def _manifest(frames: dict[str, DataFrame], parts: dict[str, tuple]) -> DataFrame:
+    out = None
+    for name, df in frames.items():
+        p = parts[name]
+        variant = F.col("variant") if "variant" in p else F.lit(None).cast("string")
+        m = df.groupBy(variant.alias("variant"), "scale").agg(F.count(F.lit(1)).alias("rows")) \
+            .select(F.lit(name).alias("table"), "variant", "scale", "rows")
+        out = m if out is None else out.unionByName(m)
+    return out
+
+
+def compile_survey_outputs(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    """All output tables in one run: Parquet and CSV per scale and variant, plus yearly set totals.
+
+    Each table is computed once and written as Parquet; the CSV copy is
+    written from that Parquet. Returns rows per (table, variant, scale) read
+    back from the written Parquet.
+    """
+    t = Tables(spark, data_dir)
+    out = run_dir(spark, "compile_survey_outputs")
+    frames, parts = {}, {}
+    for name, (df, by) in _outputs(t, end_year).items():
+        saved = materialize(spark, df, f"{out}/parquet/{name}", list(by))
+        write_csv(saved, f"{out}/csv/{name}", list(by))
+        frames[name], parts[name] = saved, by
+    valid, observed, _, sparse = _set_parts(t)
+    st.set_totals(sparse, observed, valid).write.partitionBy("year").parquet(f"{out}/parquet/set_totals")
+    return _manifest(frames, parts)
+
+
+def survey_export_csv(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    """Headered CSV of the survey, length-weight and landings outputs, one folder per scale and variant.
+
+    Returns rows per (table, variant, scale) read back from the CSV files.
+    """
+    t = Tables(spark, data_dir)
+    out = run_dir(spark, "survey_export_csv")
+    frames, parts = {}, {}
+    for name, (df, by) in _outputs(t, end_year).items():
+        write_csv(df, f"{out}/{name}", list(by))
+        frames[name] = spark.read.option("header", True).csv(f"{out}/{name}")
+        parts[name] = by
+    return _manifest(frames, parts)
+
+
+def refresh_yearly_outputs(spark: SparkSession, data_dir: str, saved_dir: str,
+                           end_year: int = 2022) -> DataFrame:
+    """Recompute yearly set totals and record-era landings; rewrite only changed years.
+
+    `saved_dir` holds the tables from an earlier run (created if absent).
+    Returns (table, year, status, rows) for every year of both tables.
+    """
+    t = Tables(spark, data_dir)
+    valid, observed, _, sparse = _set_parts(t)
+    reports = []
+    for name, df in (("set_totals", st.set_totals(sparse, observed, valid)),
+                     ("record_landings", ld.record_era(t.catch_records, t.code_maps, end_year))):
+        rep = refresh_partitions(spark, df, f"{saved_dir.rstrip('/')}/{name}", "year")
+        reports.append(rep.select(F.lit(name).alias("table"), "year", "status", "rows"))
+    return reports[0].unionByName(reports[1])
