@@ -116,9 +116,13 @@ def normalize_units(unit: F.Column, aliases=None) -> F.Column:
                   aliases.items(), u)
 
 
-def harmonize(eras: list[DataFrame], commercial_codes: DataFrame,
+def harmonize(eras: list[DataFrame], commercial_codes: DataFrame | None,
               dropped=K.DROPPED_LANDINGS_CODES, merged=None) -> DataFrame:
-    """Stack eras, drop and merge codes (rows stay separate), tag groups, normalise units."""
+    """Stack eras, drop and merge codes (rows stay separate), tag groups, normalise units.
+
+    Without `commercial_codes` the rows are cleaned but not tagged (and no
+    code is dropped for lacking a group).
+    """
     merged = merged or K.MERGED_LANDINGS_CODES
     stacked = reduce(DataFrame.unionByName, [e.select(*ERA_COLUMNS) for e in eras])
     code = reduce(lambda e, kv: F.when(F.col("code") == kv[0], F.lit(kv[1])).otherwise(e),
@@ -126,6 +130,8 @@ def harmonize(eras: list[DataFrame], commercial_codes: DataFrame,
     cleaned = (stacked.filter(~F.col("code").isin(*dropped))
                .select("year", normalize_units(F.col("unit")).alias("unit"),
                        code.alias("code"), "catch_t"))
+    if commercial_codes is None:
+        return cleaned
     groups = F.broadcast(commercial_codes.select("code", "name", *GROUP_FLAGS))
     return cleaned.join(groups, "code").select("year", "unit", "code", "catch_t", "name",
                                                *GROUP_FLAGS)
