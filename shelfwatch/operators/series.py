@@ -310,3 +310,48 @@ SELECT area, grp, 'high' AS kind, CAST(hi AS INTEGER) AS rnk, year, biomass FROM
 UNION ALL
 SELECT area, grp, 'low', CAST(lo AS INTEGER), year, biomass FROM r WHERE lo <= 3
 """
+
+
+def status_report(long: DataFrame, key=("area", "indicator"), last: int = 5, base_start: int = 1991,
+                  base_end: int = 2020, band: float = 0.5, per: float = 10.0) -> DataFrame:
+    """One status table over many series (key, year, value).
+
+    Per row: the series' long-term mean, whether the year is among the
+    latest `last` years with data, above/below the mean, the anomaly from
+    the base-period mean (raw and in base SDs, classed at +-band SD), and
+    the series' least-squares trend per `per` years. All windows partition
+    by the series key, so every series is handled in parallel.
+    """
+    k = list(key)
+    s = long.filter(F.col("value").isNotNull())
+    by = Window.partitionBy(*k)
+    recent = Window.partitionBy(*k).orderBy(F.col("year").desc())
+    in_base = F.col("year").between(base_start, base_end)
+    yr = F.col("year").cast("double")
+    out = s.select(
+        *k, "year", "value",
+        F.avg("value").over(by).alias("mean"),
+        (F.dense_rank().over(recent) <= last).alias("recent"),
+        F.avg(F.when(in_base, F.col("value"))).over(by).alias("_bm"),
+        F.stddev_samp(F.when(in_base, F.col("value"))).over(by).alias("_bsd"),
+        safe_div(F.covar_pop(F.col("value"), yr).over(by), F.var_pop(yr).over(by)).alias("_slope"))
+    z = safe_div(F.col("anomaly"), F.col("_bsd"))
+    return (out.withColumn("status", F.when(F.col("value") > F.col("mean"), "above")
+                           .when(F.col("value") < F.col("mean"), "below").otherwise("at"))
+            .withColumn("anomaly", F.col("value") - F.col("_bm"))
+            .withColumn("z", z)
+            .withColumn("class", F.when(F.col("z") > band, "high").when(F.col("z") < -band, "low")
+                        .when(F.col("z").isNotNull(), "normal"))
+            .select(*k, "year", "value", "mean", "recent", "status", "anomaly", "z", "class",
+                    (F.col("_slope") * per).alias("trend")))
+
+
+def observed_vessel_percent(coverage: DataFrame, fill_fleet: str = "fixed") -> DataFrame:
+    """Percent of vessels carrying observers per (fleet, year): 100 x observed / total.
+
+    `coverage` has fleet, year, observed and total. A missing or undefined
+    percentage becomes 0 for `fill_fleet` only; other fleets keep NULL.
+    """
+    pct = safe_div(100.0 * F.col("observed"), F.col("total"))
+    return coverage.select("fleet", "year", F.when(F.col("fleet") == fill_fleet, F.coalesce(pct, F.lit(0.0)))
+                           .otherwise(pct).alias("percent"))

@@ -252,3 +252,74 @@ def gradient_forest_thresholds(spark: SparkSession, data_dir: str, n_trees: int
     f = _forest(spark, data_dir, n_trees=n_trees, length_responses=True)
     w = _weighted(f)
     return fc.thresholds(fc.density_ratio(f.splits, f.obs, w), w)
+
+
+def indicator_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every indicator series per division with its mean, recent flag, status, anomaly and trend.
+
+    Series: survey biomass per guild and in total, diversity, richness,
+    evenness, biomass-weighted trophic level and lifespan, mean length, the
+    large-fish share, record-era landings, their mean trophic level and the
+    fishing pressure they imply.
+    """
+    from shelfwatch.operators import series as se
+    t = Tables(spark, data_dir)
+    survey = jobs._survey_nafo(t)
+    keys = ["area", "year"]
+
+    def series(df: DataFrame, col: str, name: str) -> DataFrame:
+        return df.select(*keys, F.lit(name).alias("indicator"), F.col(col).cast("double").alias("value"))
+
+    g_bio = ind.group_biomass(survey, t.taxa)
+    shannon = ind.shannon_diversity(survey)
+    traits = ind.community_trait_means(survey, t.taxa)
+    by_len = jobs._by_length_nafo(t)
+    land = _record_landings_nafo(t)
+    g_land = ind.group_landings(land, t.taxa).filter(F.col("grp") == ind.ALL)
+    press = ind.fishing_pressure(g_land, g_bio.filter(F.col("grp") == ind.ALL))
+    ltl = ind.landings_trophic_level(land, t.taxa)
+    parts = [
+        g_bio.select(*keys, F.concat(F.lit("biomass_"), F.lower("grp")).alias("indicator"),
+                     F.col("biomass").alias("value")),
+        series(shannon, "h", "shannon"),
+        series(ind.margalef_richness(survey), "richness", "margalef"),
+        series(ind.heip_evenness(shannon), "evenness", "heip"),
+        series(traits, "trophic_level", "trophic_level"),
+        series(traits, "lifespan", "lifespan"),
+        series(ind.mean_length(by_len), "mean_length", "mean_length"),
+        series(ind.large_fish_indicator(by_len), "lfi", "large_fish"),
+        series(g_land, "catch_t", "landings_all"),
+        series(ltl, "mtl", "landings_tl"),
+        series(press, "pressure", "fishing_pressure"),
+    ]
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
+    return se.status_report(long)
+
+
+DESIGN_TABLE_SQL = f"""
+WITH a AS (SELECT * FROM ({sv.TOWS_BY_AREA_SQL}) WHERE scale = 'nafo' AND area IS NOT NULL),
+t AS (SELECT DISTINCT ON (mission, set_no) mission, set_no, bottom_temp FROM tows),
+bt AS (SELECT a.area, a.year, AVG(t.bottom_temp) AS bottom_temp
+       FROM a JOIN t ON t.mission = a.mission AND t.set_no = a.set_no GROUP BY a.area, a.year),
+s AS ({ind.SHANNON_DIVERSITY_SQL}), r AS ({ind.MARGALEF_RICHNESS_SQL}),
+tl AS ({ind.COMMUNITY_TROPHIC_LEVEL_SQL}),
+gl AS (SELECT * FROM ({ind.GROUP_LANDINGS_SQL}) WHERE grp = 'ALL'),
+fp AS (SELECT * FROM ({ind.FISHING_PRESSURE_SQL}) WHERE grp = 'ALL')
+SELECT s.area, s.year, bt.bottom_temp, gl.catch_t AS landings_all, fp.pressure AS pressure_all,
+       s.h, r.richness, tl.trophic_level
+FROM s LEFT JOIN bt ON bt.area = s.area AND bt.year = s.year
+LEFT JOIN gl ON gl.area = s.area AND gl.year = s.year
+LEFT JOIN fp ON fp.area = s.area AND fp.year = s.year
+LEFT JOIN r ON r.area = s.area AND r.year = s.year
+LEFT JOIN tl ON tl.area = s.area AND tl.year = s.year
+"""
+
+FOREST_MAX_LEVEL_SQL = f"""
+SELECT area, COUNT(*) AS n,
+       CASE WHEN COUNT(*) * 0.368 / 2 >= 1 THEN CAST(floor(log2(COUNT(*) * 0.368 / 2)) AS INTEGER) END AS max_level
+FROM ({DESIGN_TABLE_SQL})
+WHERE bottom_temp IS NOT NULL AND landings_all IS NOT NULL AND pressure_all IS NOT NULL
+GROUP BY area
+"""
