@@ -25,13 +25,14 @@ def density_stats(df: DataFrame, keys: list[str], x: str = "x", quartiles: str =
 
     `quartiles="exact"` interpolates linearly between order statistics;
     `"approx"` uses a bounded-memory sketch for groups too large to hold.
+    NaN counts as missing, like NULL.
     """
     v = F.col(x)
     if quartiles == "exact":
         q1, q3 = F.percentile(v, 0.25), F.percentile(v, 0.75)
     else:
         q1, q3 = F.percentile_approx(v, 0.25, 100000), F.percentile_approx(v, 0.75, 100000)
-    st = (df.filter(v.isNotNull()).groupBy(*keys)
+    st = (df.filter(v.isNotNull() & ~F.isnan(v)).groupBy(*keys)
           .agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"),
                F.stddev_samp(v).alias("sd"), (q3 - q1).alias("iqr")))
     rule = 0.9 * F.least(F.col("sd"), F.col("iqr") / 1.34) * F.pow(F.col("n").cast("double"), -0.2)
@@ -52,7 +53,7 @@ def kernel_density(df: DataFrame, keys: list[str], x: str = "x", weight: str | N
     st = stats if stats is not None else density_stats(df, keys, x, quartiles)
     step = (F.col("hi") - F.col("lo")) / (grid - 1)
     w = F.col(weight) if weight else F.lit(1.0)
-    pts = (df.filter(F.col(x).isNotNull() & w.isNotNull()).select(*keys, F.col(x).alias("_x"), w.alias("_w"))
+    pts = (df.filter(F.col(x).isNotNull() & ~F.isnan(F.col(x)) & w.isNotNull()).select(*keys, F.col(x).alias("_x"), w.alias("_w"))
            .join(F.broadcast(st), keys)
            .filter(F.col("_x").between(F.col("lo"), F.col("hi")))
            .withColumn("_p", (F.col("_x") - F.col("lo")) / step))
