@@ -54,7 +54,7 @@ def kernel_density(df: DataFrame, keys: list[str], x: str = "x", weight: str | N
     step = (F.col("hi") - F.col("lo")) / (grid - 1)
     w = F.col(weight) if weight else F.lit(1.0)
     pts = (df.filter(F.col(x).isNotNull() & ~F.isnan(F.col(x)) & w.isNotNull()).select(*keys, F.col(x).alias("_x"), w.alias("_w"))
-           .join(F.broadcast(st), keys)
+           .join(st, keys)
            .filter(F.col("_x").between(F.col("lo"), F.col("hi")))
            .withColumn("_p", (F.col("_x") - F.col("lo")) / step))
     k = F.least(F.floor("_p"), F.lit(grid - 2)).cast("int")
@@ -66,7 +66,7 @@ def kernel_density(df: DataFrame, keys: list[str], x: str = "x", weight: str | N
     total = Window.partitionBy(*keys)
     binned = binned.withColumn("w", F.col("w") / F.sum("w").over(total))
     span = F.least(F.ceil(F.lit(reach) * F.col("bw") / step), F.lit(grid - 1)).cast("int")
-    spread = (binned.join(F.broadcast(st), keys)
+    spread = (binned.join(st, keys)
               .select(*keys, "k", "w", "bw", "lo", "hi",
                       F.explode(F.sequence(F.greatest(F.col("k") - span, F.lit(0)),
                                            F.least(F.col("k") + span, F.lit(grid - 1)))).alias("j"))
@@ -74,7 +74,7 @@ def kernel_density(df: DataFrame, keys: list[str], x: str = "x", weight: str | N
                                    / F.col("bw")).alias("d")))
     zeros = st.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("j"), F.lit(0.0).alias("d"))
     dens = spread.unionByName(zeros).groupBy(*keys, "j").agg(F.sum("d").alias("density"))
-    return (dens.join(F.broadcast(st), keys)
+    return (dens.join(st, keys)
             .select(*keys, (F.col("j") + 1).alias("idx"),
                     (F.col("lo") + F.col("j") * step).alias("x"), "density", "bw"))
 

@@ -21,7 +21,7 @@ def at_scale(df: DataFrame, scale: str = "nafo") -> DataFrame:
 
 
 def _by_group(df: DataFrame, taxa: DataFrame, value: str, out: str) -> DataFrame:
-    guild = F.broadcast(taxa.select("species", "guild"))
+    guild = taxa.select("species", "guild")
     return (df.join(guild, "species", "left")
             .select("area", "year", value, F.explode(F.array(F.lit(ALL), F.col("guild"))).alias("grp"))
             .filter(F.col("grp").isNotNull())
@@ -85,7 +85,7 @@ def _weighted_mean(value: str, weight: str, cond=None) -> F.Column:
 
 def community_trait_means(survey: DataFrame, taxa: DataFrame) -> DataFrame:
     """Biomass-weighted mean trophic level and lifespan per (area, year)."""
-    traits = F.broadcast(taxa.select("species", "trophic_level", "lifespan_yr"))
+    traits = taxa.select("species", "trophic_level", "lifespan_yr")
     return (survey.join(traits, "species", "left").groupBy("area", "year")
             .agg(_weighted_mean("trophic_level", "biomass").alias("trophic_level"),
                  _weighted_mean("lifespan_yr", "biomass").alias("lifespan")))
@@ -93,7 +93,7 @@ def community_trait_means(survey: DataFrame, taxa: DataFrame) -> DataFrame:
 
 def landings_trophic_level(landings: DataFrame, taxa: DataFrame, min_tl: float = 3.25) -> DataFrame:
     """Landings-weighted mean trophic level, over all species and over TL >= min_tl."""
-    traits = F.broadcast(taxa.select("species", "trophic_level"))
+    traits = taxa.select("species", "trophic_level")
     rows = landings.join(traits, "species").filter(
         F.col("catch_t").isNotNull() & F.col("trophic_level").isNotNull())
     return rows.groupBy("area", "year").agg(
@@ -148,7 +148,7 @@ def community_condition(by_length: DataFrame, lw_fits: DataFrame, taxa: DataFram
     """
     fits = lw_fits.filter(F.col("a").isNotNull() & F.col("b").isNotNull()) \
         .select("species", "year", "a", "b")
-    guild = F.broadcast(taxa.select("species", "guild"))
+    guild = taxa.select("species", "guild")
     rows = (by_length.filter(F.col("length") > 0).join(fits, ["species", "year"])
             .join(guild, "species").filter(F.col("guild").isNotNull())
             .withColumn("k", 100.0 * F.exp(F.col("a") + (F.col("b") - 3.0) * F.log("length"))))

@@ -24,8 +24,8 @@ ERA_COLUMNS = ("year", "unit", "code", "catch_t")
 
 
 def _code_map(code_maps: DataFrame, era: str) -> DataFrame:
-    return F.broadcast(code_maps.filter(F.col("era") == era)
-                       .select("source_code", "code").dropDuplicates(["source_code"]))
+    return (code_maps.filter(F.col("era") == era)
+            .select("source_code", "code").dropDuplicates(["source_code"]))
 
 
 def summary_era(landings_summary: DataFrame, years=K.SUMMARY_YEARS,
@@ -132,7 +132,7 @@ def harmonize(eras: list[DataFrame], commercial_codes: DataFrame | None,
                        code.alias("code"), "catch_t"))
     if commercial_codes is None:
         return cleaned
-    groups = F.broadcast(commercial_codes.select("code", "name", *GROUP_FLAGS))
+    groups = commercial_codes.select("code", "name", *GROUP_FLAGS)
     return cleaned.join(groups, "code").select("year", "unit", "code", "catch_t", "name",
                                                *GROUP_FLAGS)
 
@@ -158,7 +158,7 @@ FROM c JOIN commercial_codes g ON g.code = c.code
 
 def apportion_species(harmonized: DataFrame, taxa: DataFrame) -> DataFrame:
     """Fan each landings code out to the survey species it covers, catch x share."""
-    shares = F.broadcast(taxa.filter(F.col("land_code").isNotNull())
+    shares = (taxa.filter(F.col("land_code").isNotNull())
                          .select(F.col("land_code").alias("code"), "species", "land_share"))
     return (harmonized.join(shares, "code")
             .select("year", "unit", "code", "species",
@@ -177,7 +177,7 @@ LANDINGS_SCALES = ("nafo", "esswss", "shelf")
 def landings_by_area(apportioned: DataFrame, unit_areas: DataFrame,
                      scales=LANDINGS_SCALES) -> DataFrame:
     """Landings per (scale, area, year, species); units without an area row drop."""
-    ua = F.broadcast(unit_areas.select("unit", *scales))
+    ua = unit_areas.select("unit", *scales)
     areas = F.array(*[F.struct(F.lit(s).alias("scale"), F.col(s).alias("area")) for s in scales])
     return (apportioned.join(ua, "unit")
             .select("year", "species", "catch_t", F.explode(areas).alias("_sa"))
@@ -200,7 +200,7 @@ GROUP BY scale, area, year, species
 def landings_by_commercial_group(harmonized: DataFrame, unit_areas: DataFrame,
                                  flags=GROUP_FLAGS, all_label: str = "ALL") -> DataFrame:
     """Landings per (division, year, commercial group); groups overlap, ALL holds every row."""
-    ua = F.broadcast(unit_areas.select("unit", F.col("nafo").alias("area")))
+    ua = unit_areas.select("unit", F.col("nafo").alias("area"))
     grps = F.array(F.lit(all_label), *[F.when(F.col(f) == 1, F.lit(f)) for f in flags])
     return (harmonized.join(ua, "unit")
             .select("area", "year", "catch_t", F.explode(grps).alias("grp"))

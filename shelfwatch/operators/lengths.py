@@ -21,7 +21,7 @@ MAX_LENGTH = 500
 def summer_unit_tows(tows: DataFrame, strata: DataFrame, unit: str = K.SURVEY_UNIT,
                      months=K.SUMMER_MONTHS) -> DataFrame:
     """Distinct summer tows in strata of the management unit, any set type or year."""
-    reg = F.broadcast(strata.filter(F.col("unit") == unit).select(F.col("stratum").alias("_reg")).distinct())
+    reg = strata.filter(F.col("unit") == unit).select(F.col("stratum").alias("_reg")).distinct()
     t = (tows.filter(F.month("tow_date").isin(*months))
          .select("mission", "set_no", "tow_date", "set_type", "tow_dist", F.trim("stratum").alias("_st")))
     return (t.join(reg, t["_st"] == reg["_reg"], "left_semi")
@@ -155,7 +155,7 @@ def catchability_rules(taxa: DataFrame, groups=None) -> DataFrame:
 
 def apply_catchability(at_length: DataFrame, taxa: DataFrame, groups=None) -> DataFrame:
     """Catchability q per row and q_abundance = abundance / q; species without a rule drop."""
-    rules = F.broadcast(catchability_rules(taxa, groups).filter(F.col("rule") != "no_rule"))
+    rules = catchability_rules(taxa, groups).filter(F.col("rule") != "no_rule")
     logistic = logistic_q(F.col("fun_group"), F.col("length").cast("double"),
                           F.coalesce("len_corr", F.lit(1.0)), groups)
     return (at_length.join(rules.withColumnRenamed("q", "_q0"), "species")

@@ -34,7 +34,7 @@ def valid_tows(tows: DataFrame, strata: DataFrame, s_strat: int = K.STRATUM_MIN,
          .select("mission", "set_no", "tow_date", F.trim("stratum").alias("_st"), "tow_dist")
          .withColumn("stratum", trimmed_stratum_int("_st"))
          .filter(F.col("stratum").between(s_strat, e_strat)))
-    t = t.join(F.broadcast(registered), t["_st"] == registered["_reg"], "left_semi")
+    t = t.join(registered, t["_st"] == registered["_reg"], "left_semi")
     return (t.select("mission", "set_no", F.year("tow_date").alias("year"), "stratum", "tow_dist")
             .dropDuplicates(["mission", "set_no"]))
 
@@ -244,7 +244,7 @@ def stratum_totals(means: DataFrame, units: DataFrame, measures=("abundance", "b
                    by=(), keep="nonzero") -> DataFrame:
     """Mean catch per tow expanded by trawlable units; keep biomass != 0 (or > 0)."""
     keys = ["year", "stratum", "species", *by]
-    out = (means.join(F.broadcast(units), ["stratum", "year"])
+    out = (means.join(units, ["stratum", "year"])
            .select(*keys, *[(F.col(f"mean_{m}") * F.col("units")).alias(f"total_{m}")
                             for m in measures]))
     bio = F.col("total_biomass") if "biomass" in measures else F.col(f"total_{measures[-1]}")

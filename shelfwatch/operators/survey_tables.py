@@ -36,10 +36,9 @@ def set_length_estimates(numbers: DataFrame, eligible: DataFrame, taxa: DataFram
                          fits: DataFrame) -> DataFrame:
     """Numbers and biomass at length, raw and catchability-adjusted, for gated species.
 
-    `eligible` is bounded by the number of species codes, so it is broadcast.
     Biomass is NULL where the species has no length-weight fit for the year.
     """
-    gated = numbers.join(F.broadcast(eligible.select("species").distinct()), "species", "left_semi")
+    gated = numbers.join(eligible.select("species"), "species", "left_semi")
     with_q = ln.apply_catchability(gated, taxa)
     return (ln.biomass_at_length(with_q, fits)
             .select("mission", "set_no", "year", "stratum", "species", "length", "q",
@@ -148,7 +147,7 @@ def survey_table(sparse: DataFrame, length_rows: DataFrame, valid: DataFrame, un
         F.count(F.when(F.col("tow_dist").isNotNull(), 1)).alias("n_len"))
     n = F.when(F.col("by_length") & (F.col("length") != PLACEHOLDER_LENGTH), F.col("n_len")) \
         .otherwise(F.col("n_all"))
-    u = F.broadcast(units.select("stratum", "year", "units"))
+    u = units.select("stratum", "year", "units")
     totals = (sums.join(n_sets, ["year", "stratum"]).join(u, ["stratum", "year"])
               .select("variant", *keys,
                       (F.col("biomass") / n * F.col("units")).alias("total_biomass"),

@@ -22,6 +22,7 @@ from shelfwatch.operators import indicators as ind
 from shelfwatch.operators import landings as ld
 from shelfwatch.operators import survey as sv
 from shelfwatch.plans import jobs
+from shelfwatch.session import shared_dir
 from shelfwatch.sources.tables import Tables
 
 PREDICTORS = ["bottom_temp", "landings_all", "pressure_all"]
@@ -31,7 +32,7 @@ RECENT_FROM = 1999
 
 
 def _bottom_temp(t: Tables) -> DataFrame:
-    valid = sv.valid_tows(t.tows, t.strata)
+    valid = jobs._valid(t)
     temps = t.tows.dropDuplicates(["mission", "set_no"]).select("mission", "set_no", "bottom_temp")
     areas = sv.tows_by_area(valid, ("nafo",)).filter(F.col("area").isNotNull())
     return (areas.join(temps, ["mission", "set_no"])
@@ -91,7 +92,8 @@ class Forest:
     def __init__(self, design: DataFrame, predictors=PREDICTORS, responses=RESPONSES,
                  n_trees: int = 500, seed: int = 627):
         # The design is small (one row per model row) but costly to derive and
-        # read several times: materialise it once.
+        # read several times: materialise it once in the shared folder.
+        shared_dir(design.sparkSession)
         self.design = design = design.checkpoint()
         self.predictors, self.responses = list(predictors), list(responses)
         self.long = fr.long_design(design, ["area"], "year", self.predictors, self.responses)

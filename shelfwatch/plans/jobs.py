@@ -26,6 +26,26 @@ from shelfwatch.sources.stages import materialize, write_csv
 from shelfwatch.sources.tables import Tables
 
 
+# ---------------------------------------------------------------- stages
+
+def staged(t: Tables, name: str, build) -> DataFrame:
+    """Build an intermediate table once per job, write it under the shared folder, read it back.
+
+    Survey jobs use the tow frame, corrected catch, length-weight fits and
+    length estimates several times each; writing them once keeps the large
+    raw tables (specimens above all) to one scan per job, cuts the lineage,
+    and lets later reads prune columns and push filters into the stage.
+    """
+    key = f"stage:{name}"
+    if key not in t._seen:
+        t._seen[key] = materialize(t.spark, build(), run_dir(t.spark, name))
+    return t._seen[key]
+
+
+def _valid(t: Tables) -> DataFrame:
+    return staged(t, "valid_tows", lambda: sv.valid_tows(t.tows, t.strata))
+
+
 # ---------------------------------------------------------------- survey frame
 
 def valid_tows(spark: SparkSession, data_dir: str, s_strat: int = K.STRATUM_MIN,
@@ -62,25 +82,26 @@ def corrected_set_catch(spark: SparkSession, data_dir: str, repair_years=K.REPAI
     return saved.filter(F.col("status") == "clean").drop("status", "reject_reason")
 
 
-def _corrected(t: Tables, valid: DataFrame) -> DataFrame:
-    return sv.corrected_set_catch(valid, t.catches, t.taxa)
+def _corrected(t: Tables, valid: DataFrame | None = None) -> DataFrame:
+    return staged(t, "corrected_set_catch",
+                  lambda: sv.corrected_set_catch(_valid(t) if valid is None else valid, t.catches, t.taxa))
 
 
 def zero_filled_set_catch(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    valid = sv.valid_tows(t.tows, t.strata)
+    valid = _valid(t)
     return sv.zero_filled_set_catch(_corrected(t, valid), valid)
 
 
 def stratum_means(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    valid = sv.valid_tows(t.tows, t.strata)
+    valid = _valid(t)
     return sv.stratum_means(_corrected(t, valid), valid)
 
 
 def stratum_totals(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
     t = Tables(spark, data_dir)
-    valid = sv.valid_tows(t.tows, t.strata)
+    valid = _valid(t)
     means = sv.stratum_means(_corrected(t, valid), valid)
     return sv.stratum_totals(means, sv.trawlable_units(t.strata, end_year=end_year))
 
@@ -144,15 +165,19 @@ def landings_by_group(spark: SparkSession, data_dir: str, end_year: int = 2022)
 # ------------------------------------------------------------------ indicators
 
 def _survey_nafo(t: Tables) -> DataFrame:
-    valid = sv.valid_tows(t.tows, t.strata)
-    means = sv.stratum_means(_corrected(t, valid), valid)
-    totals = sv.stratum_totals(means, sv.trawlable_units(t.strata))
-    return sv.stratified_by_area(totals, scales=("nafo",)).drop("scale")
+    def build():
+        valid = _valid(t)
+        means = sv.stratum_means(_corrected(t, valid), valid)
+        totals = sv.stratum_totals(means, sv.trawlable_units(t.strata))
+        return sv.stratified_by_area(totals, scales=("nafo",)).drop("scale")
+    return staged(t, "survey_nafo", build)
 
 
 def _landings_nafo(t: Tables) -> DataFrame:
-    apportioned = ld.apportion_species(_harmonized(t), t.taxa)
-    return ld.landings_by_area(apportioned, t.unit_areas, scales=("nafo",)).drop("scale")
+    def build():
+        apportioned = ld.apportion_species(_harmonized(t), t.taxa)
+        return ld.landings_by_area(apportioned, t.unit_areas, scales=("nafo",)).drop("scale")
+    return staged(t, "landings_nafo", build)
 
 
 def _group_biomass(t: Tables) -> DataFrame:
@@ -261,7 +286,7 @@ def regime_shifts(spark: SparkSession, data_dir: str, cutoff: int = 10, p: float
 # --------------------------------------------------------------------- lengths
 
 def _unit_tows(t: Tables) -> DataFrame:
-    return ln.summer_unit_tows(t.tows, t.strata)
+    return staged(t, "unit_tows", lambda: ln.summer_unit_tows(t.tows, t.strata))
 
 
 def eligible_species(spark: SparkSession, data_dir: str, more_than: int = 30) -> DataFrame:
@@ -292,7 +317,8 @@ def catchability_at_length(spark: SparkSession, data_dir: str, write_report: boo
 
 
 def _fits(t: Tables) -> DataFrame:
-    return ln.length_weight_fits(ln.weight_basis(t.specimens, _unit_tows(t)))
+    return staged(t, "length_weight_fits",
+                  lambda: ln.length_weight_fits(ln.weight_basis(t.specimens, _unit_tows(t))))
 
 
 def length_weight_fits(spark: SparkSession, data_dir: str, min_n: int = 100, window: int = 5) -> DataFrame:
@@ -327,7 +353,7 @@ def vessel_corrected_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmeasured_species_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    valid = sv.valid_tows(t.tows, t.strata)
+    valid = _valid(t)
     return ln.unmeasured_species_rows(_corrected(t, valid), _vessel_corrected(t))
 
 
@@ -386,10 +412,12 @@ def normalized_density(spark: SparkSession, data_dir: str, integral: float = 1.0
 
 def _length_rows(t: Tables) -> DataFrame:
     """Vessel-corrected length estimates of gated species."""
-    unit = _unit_tows(t)
-    numbers = ln.numbers_at_length(ln.length_tows(unit), t.catches, t.specimens)
-    est = st.set_length_estimates(numbers, ln.eligible_species(t.specimens, unit), t.taxa, _fits(t))
-    return st.vessel_corrected_length_rows(est)
+    def build():
+        unit = _unit_tows(t)
+        numbers = ln.numbers_at_length(ln.length_tows(unit), t.catches, t.specimens)
+        est = st.set_length_estimates(numbers, ln.eligible_species(t.specimens, unit), t.taxa, _fits(t))
+        return st.vessel_corrected_length_rows(est)
+    return staged(t, "length_rows", build)
 
 
 def set_length_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,7 +429,7 @@ def set_length_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _set_parts(t: Tables):
-    valid = sv.valid_tows(t.tows, t.strata)
+    valid = _valid(t)
     observed = st.observed_set_catch(_corrected(t, valid))
     lengths = _length_rows(t)
     return valid, observed, lengths, st.overlay_length_totals(observed, valid, lengths)

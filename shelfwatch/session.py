@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,14 +38,20 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that must write tables (rejects, quarantines, saved stages, stream
     state) put them under this folder so every executor can reach them.
+    On a cluster the setting is required. In local mode, where the machine's
+    disk is shared by every task, a fresh temporary folder is used when the
+    setting is absent.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="shelfwatch-")
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an object-store prefix) before running jobs that write")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.session import shared_dir
 from shelfwatch.sources.upsert import _exists
 
 
@@ -32,6 +33,7 @@ def refresh_partitions(spark: SparkSession, df: DataFrame, path: str, by: str =
     Returns one row per partition value: status 'added', 'rebuilt',
     'unchanged', or 'absent' (saved, but no longer produced; left in place).
     """
+    shared_dir(spark)
     new = df.checkpoint()
     fp_new = fingerprints(new, by)
     if not _exists(spark, path):

@@ -7,24 +7,32 @@ from pyspark.sql import functions as F
 
 from shelfwatch.sources.schemas import LOOKUPS, SCHEMAS
 
+# Largest lookup (rows) that is broadcast to every task.
+LOOKUP_MAX_ROWS = 200_000
+
 
 class Tables:
     """Lazy accessor for the tables in one data folder.
 
     `Tables(spark, path).tows` reads `path/tows.parquet` with its declared
-    schema. Lookup tables (fixed, small) come back wrapped in a broadcast
-    hint so joins against them never shuffle the large side.
+    schema. A lookup table comes back with a broadcast hint once its row
+    count is checked against `lookup_max_rows`, so joins against it never
+    shuffle the large side; a lookup above the bound is left to the planner
+    (adaptive execution still broadcasts it if it turns out small).
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, lookup_max_rows: int = LOOKUP_MAX_ROWS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.lookup_max_rows = lookup_max_rows
         self._seen: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         if name not in self._seen:
             df = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
-            self._seen[name] = F.broadcast(df) if name in LOOKUPS else df
+            if name in LOOKUPS and df.limit(self.lookup_max_rows + 1).count() <= self.lookup_max_rows:
+                df = F.broadcast(df)
+            self._seen[name] = df
         return self._seen[name]
 
     def __getattr__(self, name: str) -> DataFrame:

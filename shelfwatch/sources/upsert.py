@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.session import shared_dir
+
 
 def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
@@ -33,6 +35,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame, key: str = "record_id",
                 order: str = "entered_at", buckets: int = 64) -> None:
     """Insert or update `batch` rows into the keyed table at `target`."""
+    shared_dir(spark)
     columns = batch.columns
     new = _bucketed(_latest_per_key(batch, key, order), key, buckets)
     if not _exists(spark, target):

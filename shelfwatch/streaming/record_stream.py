@@ -27,8 +27,8 @@ def record_era_rows(records: DataFrame, code_maps: DataFrame, end_year: int = 20
                     first_year: int = K.RECORD_FIRST_YEAR, divisions=K.RECORD_DIVISIONS,
                     excluded_category: str = "OTHER") -> DataFrame:
     """Record-era rows with their landings code and per-record tonnes (decimal)."""
-    codes = F.broadcast(code_maps.filter(F.col("era") == "record")
-                        .select("source_code", "code").dropDuplicates(["source_code"]))
+    codes = (code_maps.filter(F.col("era") == "record")
+             .select("source_code", "code").dropDuplicates(["source_code"]))
     kept = records.filter(F.col("year").between(first_year, end_year)
                           & F.upper("division").isin(*divisions)
                           & F.col("category").isNotNull() & (F.col("category") != excluded_category))
