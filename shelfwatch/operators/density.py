@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import normal_pdf
+from shelfwatch.session import shared_dir
 
 GRID = 512
 
@@ -23,18 +24,21 @@ def density_stats(df: DataFrame, keys: list[str], x: str = "x", quartiles: str =
                   bw_floor: bool = True) -> DataFrame:
     """Per group: n, min, max and bandwidth of the non-NULL values of `x`.
 
-    `quartiles="exact"` interpolates linearly between order statistics;
-    `"approx"` uses a bounded-memory sketch for groups too large to hold.
+    `quartiles="exact"` interpolates linearly between order statistics found
+    by distributed bucket counting (`exact_quantiles`); `"approx"` uses a
+    bounded-memory sketch in a single pass.
     NaN counts as missing, like NULL.
     """
     v = F.col(x)
+    ok = df.filter(v.isNotNull() & ~F.isnan(v))
+    st = ok.groupBy(*keys).agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"),
+                               F.stddev_samp(v).alias("sd"))
     if quartiles == "exact":
-        q1, q3 = F.percentile(v, 0.25), F.percentile(v, 0.75)
+        qs = exact_quantiles(ok, keys, x, (0.25, 0.75))
     else:
-        q1, q3 = F.percentile_approx(v, 0.25, 100000), F.percentile_approx(v, 0.75, 100000)
-    st = (df.filter(v.isNotNull() & ~F.isnan(v)).groupBy(*keys)
-          .agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"),
-               F.stddev_samp(v).alias("sd"), (q3 - q1).alias("iqr")))
+        qs = ok.groupBy(*keys).agg(F.percentile_approx(v, 0.25, 100000).alias("q25"),
+                                   F.percentile_approx(v, 0.75, 100000).alias("q75"))
+    st = st.join(qs, keys, "left").withColumn("iqr", F.col("q75") - F.col("q25"))
     rule = 0.9 * F.least(F.col("sd"), F.col("iqr") / 1.34) * F.pow(F.col("n").cast("double"), -0.2)
     bw = F.when(rule > 0, rule).otherwise((F.col("hi") - F.col("lo")) / 50.0) if bw_floor else rule
     return (st.filter((F.col("n") >= 2) & (F.col("hi") > F.col("lo")))
@@ -50,7 +54,9 @@ def kernel_density(df: DataFrame, keys: list[str], x: str = "x", weight: str | N
     normalised per group); the bandwidth stays unweighted. `stats` may supply
     (keys, n, lo, hi, bw) to evaluate over another range or bandwidth.
     """
-    st = stats if stats is not None else density_stats(df, keys, x, quartiles)
+    # One row per group, read three times below: materialise it once.
+    shared_dir(df.sparkSession)
+    st = (stats if stats is not None else density_stats(df, keys, x, quartiles)).checkpoint()
     step = (F.col("hi") - F.col("lo")) / (grid - 1)
     w = F.col(weight) if weight else F.lit(1.0)
     pts = (df.filter(F.col(x).isNotNull() & ~F.isnan(F.col(x)) & w.isNotNull()).select(*keys, F.col(x).alias("_x"), w.alias("_w"))
@@ -136,3 +142,78 @@ SELECT stratum, idx, x, density / SUM(seg) OVER (PARTITION BY stratum) AS densit
 FROM s
 """
 
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], x: str, probs=(0.25, 0.75), buckets: int = 4096,
+                    small: int = 50_000, max_passes: int = 16) -> DataFrame:
+    """Per group, the quantiles of `x` by linear interpolation between order statistics.
+
+    No group's values are ever gathered in one task. Each needed order
+    statistic is bracketed by repeated bucket counts: a pass splits the
+    current bracket of every target into `buckets` equal-width buckets,
+    counts them with a map-side-combined aggregate, and keeps the bucket
+    that holds the target rank (bounded by the actual min and max values
+    in it, so membership stays exact). Once a bracket holds at most
+    `small` values, or a single distinct value, those values are ranked.
+    Returns keys plus one column `q<p>` per probability (for example q25).
+    """
+    shared_dir(df.sparkSession)
+    v = F.col(x)
+    vals = df.filter(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_x"))
+    base = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"),
+                                   F.max("_x").alias("_hi"))
+    parts = []
+    for i, p in enumerate(probs):
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        r = F.floor(h).cast("long") + 1
+        parts.append(base.select(*keys, F.lit(i).alias("_pi"), F.lit(0).alias("_side"), r.alias("_r"),
+                                 (h - F.floor(h)).alias("_f"), "_n", "_lo", "_hi"))
+        parts.append(base.select(*keys, F.lit(i).alias("_pi"), F.lit(1).alias("_side"),
+                                 F.least(r + 1, F.col("_n")).alias("_r"), (h - F.floor(h)).alias("_f"),
+                                 "_n", "_lo", "_hi"))
+    targets = parts[0]
+    for t in parts[1:]:
+        targets = targets.unionByName(t)
+    # _below: values strictly below the bracket; _cnt: values inside it.
+    targets = targets.withColumn("_below", F.lit(0).cast("long")).withColumn("_cnt", F.col("_n"))
+    tk = [*keys, "_pi", "_side"]
+    targets = targets.checkpoint()
+    for _ in range(max_passes):
+        open_ = targets.filter((F.col("_cnt") > small) & (F.col("_hi") > F.col("_lo")))
+        if open_.limit(1).count() == 0:
+            break
+        width = (F.col("_hi") - F.col("_lo")) / buckets
+        b = F.least(F.floor((F.col("_x") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+        counts = (vals.join(open_.select(*tk, "_lo", "_hi"), keys)
+                  .filter(F.col("_x").between(F.col("_lo"), F.col("_hi")))
+                  .withColumn("_b", b)
+                  .groupBy(*tk, "_b").agg(F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_blo"),
+                                          F.max("_x").alias("_bhi")))
+        run = Window.partitionBy(*tk).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+        chosen = (counts.join(open_.select(*tk, "_r", "_below"), tk)
+                  .withColumn("_cum", F.sum("_c").over(run))
+                  .filter((F.col("_below") + F.col("_cum") >= F.col("_r"))
+                          & (F.col("_below") + F.col("_cum") - F.col("_c") < F.col("_r")))
+                  .select(*tk, (F.col("_below") + F.col("_cum") - F.col("_c")).alias("_nb"),
+                          F.col("_c").alias("_nc"), F.col("_blo").alias("_nlo"), F.col("_bhi").alias("_nhi")))
+        targets = (targets.join(chosen, tk, "left")
+                   .select(*[c for c in targets.columns if c not in ("_below", "_cnt", "_lo", "_hi")],
+                           F.coalesce("_nb", "_below").alias("_below"), F.coalesce("_nc", "_cnt").alias("_cnt"),
+                           F.coalesce("_nlo", "_lo").alias("_lo"), F.coalesce("_nhi", "_hi").alias("_hi"))
+                   .checkpoint())
+    # Rank the few values left in each bracket (a bracket with one distinct value is its own answer).
+    rest = targets.filter(F.col("_hi") > F.col("_lo"))
+    inside = (vals.join(rest.select(*tk, "_lo", "_hi", "_r", "_below"), keys)
+              .filter(F.col("_x").between(F.col("_lo"), F.col("_hi"))))
+    w = Window.partitionBy(*tk).orderBy("_x")
+    picked = (inside.withColumn("_rn", F.row_number().over(w))
+              .filter(F.col("_below") + F.col("_rn") == F.col("_r")).select(*tk, F.col("_x").alias("_v")))
+    stats = (targets.join(picked, tk, "left")
+             .select(*tk, "_f", F.when(F.col("_hi") > F.col("_lo"), F.col("_v")).otherwise(F.col("_lo"))
+                     .alias("_v")))
+    lo = stats.filter(F.col("_side") == 0).select(*keys, "_pi", "_f", F.col("_v").alias("_a"))
+    hi = stats.filter(F.col("_side") == 1).select(*keys, "_pi", F.col("_v").alias("_b"))
+    q = lo.join(hi, [*keys, "_pi"]).select(*keys, "_pi", (F.col("_a") + F.col("_f") * (F.col("_b") - F.col("_a")))
+                                           .alias("_q"))
+    out = q.groupBy(*keys).pivot("_pi", list(range(len(probs)))).agg(F.first("_q")).checkpoint()
+    return out.select(*keys, *[F.col(str(i)).alias(f"q{int(round(p * 100))}") for i, p in enumerate(probs)])
