@@ -192,24 +192,51 @@ def weight_basis(specimens: DataFrame, unit_tows: DataFrame) -> DataFrame:
             .join(unit_tows.select("mission", "set_no", "year"), ["mission", "set_no"]))
 
 
+def _positive_pair() -> F.Column:
+    return (F.col("length_cm") > 0) & (F.col("weight_g") > 0)
+
+
+def weight_moments(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Moments of (ln length, ln weight) per key: rows n, positive pairs k, sums, length range."""
+    x, y = F.log(F.col("length_cm").cast("double")), F.log(F.col("weight_g"))
+    pos = _positive_pair()
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(pos, 1).otherwise(0)).cast("long").alias("k"),
+        F.sum(F.when(pos, x)).alias("sx"), F.sum(F.when(pos, y)).alias("sy"),
+        F.sum(F.when(pos, x * x)).alias("sxx"), F.sum(F.when(pos, x * y)).alias("sxy"),
+        F.min(F.when(pos, F.col("length_cm"))).alias("lmin"),
+        F.max(F.when(pos, F.col("length_cm"))).alias("lmax"))
+
+
+def tow_weight_moments(specimens: DataFrame, unit_tows: DataFrame) -> DataFrame:
+    """Fit moments per (species, year), summed per tow before the join to tows.
+
+    Weighed fish are reduced to one row per (tow, species) first, so a tow or
+    species holding a large share of all fish never lands whole in one task
+    and the join moves one row per tow and species.
+    """
+    per_tow = weight_moments(specimens.filter(F.col("weight_g").isNotNull()),
+                             ["mission", "set_no", "species"])
+    sums = [F.sum(c).alias(c) for c in ("n", "k", "sx", "sy", "sxx", "sxy")]
+    return (per_tow.join(unit_tows.select("mission", "set_no", "year"), ["mission", "set_no"])
+            .groupBy("species", "year")
+            .agg(*sums, F.min("lmin").alias("lmin"), F.max("lmax").alias("lmax")))
+
+
 def length_weight_fits(basis: DataFrame, start_year: int = K.FIRST_SERIES_YEAR, end_year: int = 2022,
                        min_n: int = 100, window: int = 5) -> DataFrame:
     """Least squares ln(weight) = a + b ln(length) per species and year, from summed moments.
 
+    `basis` is either weighed-fish rows (species, year, length_cm, weight_g)
+    or their moments per (species, year) from `tow_weight_moments`.
+
     Tier 'year' uses that year's fish if there are at least `min_n`;
     otherwise 'window' uses years y-window..y+window if they hold `min_n`;
     otherwise 'all' uses every year. Moments per (species, year) are summed
     over a range window, so each fish is read once whatever the tier.
     """
-    pos = (F.col("length_cm") > 0) & (F.col("weight_g") > 0)
-    x, y = F.log(F.col("length_cm").cast("double")), F.log(F.col("weight_g"))
-    m = basis.groupBy("species", "year").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(pos, 1).otherwise(0)).cast("long").alias("k"),
-        F.sum(F.when(pos, x)).alias("sx"), F.sum(F.when(pos, y)).alias("sy"),
-        F.sum(F.when(pos, x * x)).alias("sxx"), F.sum(F.when(pos, x * y)).alias("sxy"),
-        F.min(F.when(pos, F.col("length_cm"))).alias("lmin"),
-        F.max(F.when(pos, F.col("length_cm"))).alias("lmax"))
+    m = basis if "sxy" in basis.columns else weight_moments(basis, ["species", "year"])
     grid = (m.select("species").distinct()
             .select("species", F.explode(F.sequence(F.lit(start_year), F.lit(end_year))).alias("year")))
     full = grid.join(m, ["species", "year"], "full")

@@ -318,12 +318,12 @@ def catchability_at_length(spark: SparkSession, data_dir: str, write_report: boo
 
 def _fits(t: Tables) -> DataFrame:
     return staged(t, "length_weight_fits",
-                  lambda: ln.length_weight_fits(ln.weight_basis(t.specimens, _unit_tows(t))))
+                  lambda: ln.length_weight_fits(ln.tow_weight_moments(t.specimens, _unit_tows(t))))
 
 
 def length_weight_fits(spark: SparkSession, data_dir: str, min_n: int = 100, window: int = 5) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ln.length_weight_fits(ln.weight_basis(t.specimens, _unit_tows(t)), min_n=min_n, window=window)
+    return ln.length_weight_fits(ln.tow_weight_moments(t.specimens, _unit_tows(t)), min_n=min_n, window=window)
 
 
 def length_weight_curve(spark: SparkSession, data_dir: str) -> DataFrame:
