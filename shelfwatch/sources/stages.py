@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_stage(df: DataFrame, path: str, partition_by=(), mode: str = "errorifexists") -> None:
-    """Write a table as Parquet, optionally partitioned (for example by year or scale)."""
+    """Write a table as Parquet, optionally partitioned (for example by year or scale).
+
+    A partitioned write is rebalanced on its partition columns first:
+    adaptive execution then splits large partition values across tasks and
+    merges small ones, so each folder gets a few well-sized files instead of
+    one small file per task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -25,6 +33,8 @@ def materialize(spark: SparkSession, df: DataFrame, path: str, partition_by=())
 
 def write_csv(df: DataFrame, path: str, partition_by=(), mode: str = "errorifexists") -> None:
     """Headered CSV export without row names, one folder per partition value."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode).option("header", True)
     if partition_by:
         w = w.partitionBy(*partition_by)
