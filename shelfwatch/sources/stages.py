@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_stage(df: DataFrame, path: str, partition_by=(), mode: str = "errorifexists") -> None:
@@ -39,3 +40,37 @@ def write_csv(df: DataFrame, path: str, partition_by=(), mode: str = "errorifexi
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
+
+
+def read_stage(spark: SparkSession, path: str, years: tuple[int, int] | None = None,
+               year_col: str = "year") -> DataFrame:
+    """Read a saved stage; with `years`, only the partitions of that inclusive range are listed."""
+    df = spark.read.parquet(path)
+    if years is not None:
+        df = df.filter(F.col(year_col).between(*years))
+    return df
+
+
+def order_output(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Order rows for export by `keys`, NULLs last (only where a file must be ordered)."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def to_long(df: DataFrame, keys: list[str], cols: list[str] | None = None, name: str = "indicator",
+            value: str = "value") -> DataFrame:
+    """Wide to long: one row per key and column, NULL values kept."""
+    cols = cols or [c for c in df.columns if c not in keys]
+    return df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols]) \
+        .unpivot(keys, cols, name, value)
+
+
+def select_series(df: DataFrame, where: dict | None = None, years: tuple[int, int] | None = None,
+                  columns: dict[str, str] | None = None) -> DataFrame:
+    """Filter by column values (each a value or a list) and a year range; select and rename columns."""
+    for c, v in (where or {}).items():
+        df = df.filter(F.col(c).isin(*v) if isinstance(v, (list, tuple, set)) else F.col(c) == v)
+    if years is not None:
+        df = df.filter(F.col("year").between(*years))
+    if columns:
+        df = df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
+    return df
