@@ -1,4 +1,4 @@
-"""Domain constants of the Scotian Shelf survey and landings.
+"""Domain constants of the continental-shelf survey and landings.
 
 These are default parameter values; every operator that uses one takes it as
 an argument, so another survey can supply its own.
@@ -60,7 +60,7 @@ DIVISION_STRATA = {
     "4W": tuple(range(453, 467)),
     "4X": tuple(range(470, 479)) + tuple(range(480, 486)) + tuple(range(490, 496)),
 }
-# Eastern (ESS) and western (WSS) Scotian Shelf, by division.
+# Eastern (ESS) and western (WSS) shelf, by division.
 DIVISION_REGION = {"4VN": "ESS", "4VS": "ESS", "4W": "ESS", "4X": "WSS"}
 SHELF = "SHELF"
 AREA_SCALES = ("strat", "nafo", "esswss", "shelf")

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a folder of Parquet tables and compare row sets."""
+"""Run expected-result SQL in DuckDB over a folder of Parquet tables and compare row sets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same Parquet tables.
+"""Each job against SQL stating its expected result, run by DuckDB over the same Parquet tables.
 
 The SQL is written in the dense, row-by-row form of the original method, so
 it checks the sparse rewrites (no zero rows, moments instead of refits).
