@@ -28,6 +28,9 @@ from shelfwatch.sources.tables import Tables
 PREDICTORS = ["bottom_temp", "landings_all", "pressure_all"]
 RESPONSES = ["h", "richness", "trophic_level"]
 LENGTH_RESPONSES = ["mean_length", "lfi"]
+# The threshold runs also use landings composition as fishing pressures and two more community responses.
+EXTRA_PREDICTORS = ["landings_tl", "landings_mti", "target_species"]
+EXTRA_RESPONSES = ["evenness", "lifespan"]
 RECENT_FROM = 1999
 
 
@@ -47,8 +50,13 @@ def _record_landings_nafo(t: Tables, end_year: int = 2022) -> DataFrame:
 
 
 def build_design(t: Tables, landings: str = "all_eras", period: str = "all",
-                 length_responses: bool = False) -> DataFrame:
-    """Predictors and responses per (area, year) for years with a diversity value."""
+                 length_responses: bool = False, extended: bool = False) -> DataFrame:
+    """Predictors and responses per (area, year) for years with a diversity value.
+
+    `extended` adds the landings-weighted trophic level (all species, and
+    those at trophic level 3.25 or more), the number of species landed,
+    Heip evenness and biomass-weighted lifespan.
+    """
     survey = jobs._survey_nafo(t)
     shannon = ind.shannon_diversity(survey)
     richness = ind.margalef_richness(survey)
@@ -65,6 +73,15 @@ def build_design(t: Tables, landings: str = "all_eras", period: str = "all",
          .join(richness.select(*keys, "richness"), keys, "left")
          .join(traits.select(*keys, "trophic_level"), keys, "left"))
     cols = [*keys, *PREDICTORS, *RESPONSES]
+    if extended:
+        ltl = ind.landings_trophic_level(land_nafo, t.taxa)
+        d = (d.join(ltl.select(*keys, F.col("mtl").alias("landings_tl"), F.col("mtl_325").alias("landings_mti")),
+                    keys, "left")
+             .join(ind.target_species_count(land_nafo).select(*keys, F.col("n_species").cast("double")
+                                                              .alias("target_species")), keys, "left")
+             .join(ind.heip_evenness(shannon), keys, "left")
+             .join(traits.select(*keys, "lifespan"), keys, "left"))
+        cols += [*EXTRA_PREDICTORS, *EXTRA_RESPONSES]
     if length_responses:
         by_len = jobs._by_length_nafo(t)
         d = (d.join(ind.mean_length(by_len), keys, "left")
@@ -109,9 +126,10 @@ class Forest:
 def _forest(spark: SparkSession, data_dir: str, landings: str = "record", period: str = "all",
             n_trees: int = 500, length_responses: bool = False) -> Forest:
     t = Tables(spark, data_dir)
-    design = build_design(t, landings, period, length_responses)
-    responses = RESPONSES + (LENGTH_RESPONSES if length_responses else [])
-    return Forest(design, PREDICTORS, responses, n_trees)
+    design = build_design(t, landings, period, length_responses, extended=True)
+    predictors = PREDICTORS + EXTRA_PREDICTORS
+    responses = RESPONSES + EXTRA_RESPONSES + (LENGTH_RESPONSES if length_responses else [])
+    return Forest(design, predictors, responses, n_trees)
 
 
 def fit_forests(spark: SparkSession, data_dir: str, n_trees: int = 500) -> DataFrame:
