@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.columns import safe_div, signif
 from shelfwatch.operators import density as dn
 from shelfwatch.operators.series import box_summary
+from shelfwatch.session import shared_dir
 
 GRID = 512
 NBIN = 101
@@ -439,6 +440,8 @@ def principal_components(transformed: DataFrame) -> DataFrame:
 
 def biplot_table(pca: DataFrame, scale: float = 0.7) -> DataFrame:
     """Scores on the first two components, and loading arrows scaled to the score range."""
+    shared_dir(pca.sparkSession)
+    pca = pca.filter(F.col("component").isin(1, 2)).checkpoint()
     def wide(part: str, label: str) -> DataFrame:
         return (pca.filter((F.col("part") == part) & F.col("component").isin(1, 2))
                 .groupBy("model", F.col(label).cast("string").alias("label"))

@@ -10,6 +10,11 @@ from shelfwatch.sources.schemas import LOOKUPS, SCHEMAS
 # Largest lookup (rows) that is broadcast to every task.
 LOOKUP_MAX_ROWS = 200_000
 
+# Size checks already made in this process: (application, path, bound) -> within bound.
+# Only the broadcast decision is remembered, never data, so a stale entry can
+# cost speed but cannot change a result.
+_CHECKED: dict[tuple[str, str, int], bool] = {}
+
 
 class Tables:
     """Lazy accessor for the tables in one data folder.
@@ -30,11 +35,17 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         if name not in self._seen:
             df = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
-            if name in LOOKUPS and df.limit(self.lookup_max_rows + 1).count() <= self.lookup_max_rows:
+            if name in LOOKUPS and self._small(df, f"{self.root}/{name}.parquet"):
                 df = F.broadcast(df)
             self._seen[name] = df
         return self._seen[name]
 
+    def _small(self, df: DataFrame, path: str) -> bool:
+        key = (self.spark.sparkContext.applicationId, path, self.lookup_max_rows)
+        if key not in _CHECKED:
+            _CHECKED[key] = df.limit(self.lookup_max_rows + 1).count() <= self.lookup_max_rows
+        return _CHECKED[key]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.read(name)
