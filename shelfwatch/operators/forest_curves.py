@@ -295,10 +295,11 @@ def pooled_forests(obs: DataFrame, imp: DataFrame, fits: DataFrame, n: int = NBI
                .groupBy("predictor").agg(F.sort_array(F.collect_set("model")).alias("models"),
                                          F.sum(F.coalesce("n_responses", F.lit(0))).alias("n_responses")))
     shares = imp.groupBy("predictor").agg(F.sum("r2_share").alias("r2_share_total"))
-    rsq = fits.filter(F.col("r2") > 0).groupBy(F.lit(1).alias("_one")).agg(F.sum("r2").alias("r2_total"))
-    grid = common_grid(obs, ["predictor"], n).withColumn("_one", F.lit(1))
-    return (grid.join(members, "predictor").join(shares, "predictor", "left")
-            .join(F.broadcast(rsq), "_one", "left")
+    pairs = obs.select("model", "predictor").distinct()
+    rsq = (fits.filter(F.col("r2") > 0).join(pairs, "model")
+           .groupBy("predictor").agg(F.sum("r2").alias("r2_total")))
+    grid = common_grid(obs, ["predictor"], n)
+    return (grid.join(members, "predictor").join(shares, "predictor", "left").join(rsq, "predictor", "left")
             .select("predictor", "models", "n_responses", "r2_share_total", "r2_total", "idx", "x"))
 
 
@@ -357,10 +358,10 @@ def combined_curves(curves: DataFrame, obs: DataFrame, imp: DataFrame, fits: Dat
     out = agg.select("predictor", "scheme", "idx", "x", step.alias("dy")) \
         .withColumn("y", F.sum("dy").over(run))
     if method == 1:
-        nr = fits.filter(F.col("r2") > 0).groupBy(F.lit(1).alias("_one")).agg(F.count(F.lit(1)).alias("_nr"))
-        pooled = imp.groupBy("predictor").agg(F.sum("r2_share").alias("_s")).withColumn("_one", F.lit(1)) \
-            .join(F.broadcast(nr), "_one") \
-            .select("predictor", (F.col("_s") / F.col("_nr")).alias("_imp"))
+        nr = (fits.filter(F.col("r2") > 0).join(models, "model")
+              .groupBy("predictor").agg(F.count(F.lit(1)).alias("_nr")))
+        pooled = (imp.groupBy("predictor").agg(F.sum("r2_share").alias("_s")).join(nr, "predictor")
+                  .select("predictor", (F.col("_s") / F.col("_nr")).alias("_imp")))
         end = F.last("y").over(Window.partitionBy("predictor", "scheme").orderBy("idx")
                                .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         out = (out.join(pooled, "predictor").withColumn("_f", F.when(end != 0, F.col("_imp") / end))
@@ -474,9 +475,10 @@ def forest_summary(obs: DataFrame, fits: DataFrame) -> DataFrame:
 
 def model_performance(obs: DataFrame, fits: DataFrame) -> DataFrame:
     """Box-plot numbers of R-squared across models, and of each predictor's values per model."""
-    r2 = box_summary(fits.filter(F.col("r2").isNotNull()).select(F.lit("r2").alias("what"),
-                                                                  F.lit("all").alias("model"),
-                                                                  F.lit("r2").alias("name"), "r2"),
+    # Keys derived from the data (not literals), so the box-number joins stay keyed equi-joins.
+    known = F.col("r2").isNotNull()
+    r2 = box_summary(fits.filter(known).select(F.when(known, "r2").alias("what"), F.when(known, "all").alias("model"),
+                                               F.when(known, "r2").alias("name"), "r2"),
                      key=("what", "model", "name"), value="r2")
     ranges = box_summary(obs.select(F.lit("predictor").alias("what"), "model",
                                     F.col("predictor").alias("name"), F.col("x").alias("r2")),

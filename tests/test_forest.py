@@ -141,3 +141,18 @@ def test_transform_and_pca(forest):
         score = pca[(pca.model == m) & (pca.part == "score") & (pca.component == 1)] \
             .set_index("row_id").loc[mat.index, "value"].to_numpy()
         assert np.allclose(score, centred @ load, atol=1e-9)
+
+
+def test_combined_curves_methods(forest):
+    curves = fc.cumulative_importance(forest["splits"], forest["fits"])
+    m2 = fc.combined_curves(curves, forest["obs"], forest["imp"], forest["fits"], method=2).toPandas()
+    assert set(m2["scheme"]) == set(fc.SCHEMES)
+    for _, g in m2.groupby(["predictor", "scheme"]):
+        assert (g.sort_values("idx")["y"].diff().dropna() >= -1e-12).all()
+    m1 = fc.combined_curves(curves, forest["obs"], forest["imp"], forest["fits"], method=1).toPandas()
+    nr = forest["fits"].filter(F.col("r2") > 0).count()
+    shares = forest["imp"].groupBy("predictor").agg(F.sum("r2_share").alias("s")).toPandas()
+    for _, r in shares.iterrows():
+        ends = m1[(m1.predictor == r.predictor)].sort_values("idx").groupby("scheme")["y"].last()
+        ends = ends.dropna()
+        assert np.allclose(ends.to_numpy(), r.s / nr)
