@@ -155,11 +155,27 @@ def exact_quantiles(df: DataFrame, keys: list[str], x: str, probs=(0.25, 0.75),
     that holds the target rank (bounded by the actual min and max values
     in it, so membership stays exact). Once a bracket holds at most
     `small` values, or a single distinct value, those values are ranked.
-    Returns keys plus one column `q<p>` per probability (for example q25).
+    Groups of at most `small` values take Spark's exact percentile directly
+    (its buffer is then bounded); when no group is larger, that is the whole
+    computation. Returns keys plus one column `q<p>` per probability (for
+    example q25).
     """
     shared_dir(df.sparkSession)
     v = F.col(x)
     vals = df.filter(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_x"))
+    names = [f"q{int(round(p * 100))}" for p in probs]
+
+    def direct(rows: DataFrame) -> DataFrame:
+        q = rows.groupBy(*keys).agg(F.percentile("_x", [float(p) for p in probs]).alias("_q"))
+        return q.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    largest = sizes.agg(F.max("_n")).first()[0]
+    if largest is None or largest <= small:
+        return direct(vals)
+    little = direct(vals.join(sizes.filter(F.col("_n") <= small).select(*keys), keys, "left_semi"))
+    big_keys = sizes.filter(F.col("_n") > small).select(*keys)
+    vals = vals.join(big_keys, keys, "left_semi")
     base = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"),
                                    F.max("_x").alias("_hi"))
     parts = []
@@ -216,4 +232,5 @@ def exact_quantiles(df: DataFrame, keys: list[str], x: str, probs=(0.25, 0.75),
     q = lo.join(hi, [*keys, "_pi"]).select(*keys, "_pi", (F.col("_a") + F.col("_f") * (F.col("_b") - F.col("_a")))
                                            .alias("_q"))
     out = q.groupBy(*keys).pivot("_pi", list(range(len(probs)))).agg(F.first("_q")).checkpoint()
-    return out.select(*keys, *[F.col(str(i)).alias(f"q{int(round(p * 100))}") for i, p in enumerate(probs)])
+    big = out.select(*keys, *[F.col(str(i)).alias(n) for i, n in enumerate(names)])
+    return little.unionByName(big)
