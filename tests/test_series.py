@@ -41,3 +41,44 @@ def test_observed_vessel_percent_fills_fixed_gear_only(spark):
     got = {(r.fleet, r.year): r.percent for r in se.observed_vessel_percent(df).collect()}
     assert got == {("fixed", 2001): 20.0, ("fixed", 2002): 0.0, ("fixed", 2003): 0.0,
                    ("mobile", 2001): 75.0, ("mobile", 2002): None}
+
+
+def _t_p_numeric(t, df):
+    # Two-sided p by integrating Student's t density numerically (independent of the library's method).
+    from math import gamma, pi, sqrt
+    xs = np.linspace(abs(t), abs(t) + 400, 400001)
+    c = gamma((df + 1) / 2) / (sqrt(df * pi) * gamma(df / 2))
+    dens = c * (1 + xs * xs / df) ** (-(df + 1) / 2)
+    return float(2 * np.trapezoid(dens, xs))
+
+
+def test_series_correlations_against_numeric_p(spark):
+    rng = np.random.default_rng(4)
+    years = list(range(1990, 2010))
+    a = rng.normal(size=20)
+    rows = [("4X", "g1", y, float(v)) for y, v in zip(years, a)]
+    rows += [("4X", "g2", y, float(v + rng.normal(scale=0.8))) for y, v in zip(years, a)]
+    rows += [("4X", "g3", y, 5.0) for y in years]                      # constant series
+    rows += [("4W", "g1", 2000, 1.0), ("4W", "g2", 2000, 2.0)]          # n < 3
+    df = spark.createDataFrame(rows, "area string, grp string, year int, biomass double")
+    got = {(r.area, r.g1, r.g2): r for r in se.series_correlations(df).collect()}
+    r12 = got[("4X", "g1", "g2")]
+    x, y = a, np.array([v for (ar, g, _, v) in rows if g == "g2" and ar == "4X"])
+    r = abs(np.corrcoef(x, y)[0, 1])
+    assert r12.r == pytest.approx(r) and r12.n == 20
+    t = r * np.sqrt(18) / np.sqrt(1 - r * r)
+    assert r12.p == pytest.approx(_t_p_numeric(t, 18), rel=1e-4, abs=1e-12)
+    assert got[("4X", "g1", "g3")].r is None and got[("4X", "g1", "g3")].stars == ""
+    assert got[("4W", "g1", "g2")].p is None and got[("4W", "g1", "g2")].stars == ""
+
+
+def test_regime_shift_found_at_planted_step(spark):
+    rng = np.random.default_rng(8)
+    vals = np.r_[rng.normal(0, 0.3, 20), rng.normal(5, 0.3, 20)]
+    rows = [("4X", 1980 + i, float(v)) for i, v in enumerate(vals)]
+    rows += [("4W", 1980 + i, 1.0) for i in range(30)]                  # flat series: no shift
+    df = spark.createDataFrame(rows, "area string, year int, total double")
+    got = se.regime_shifts(df, cutoff=10, p=0.05).collect()
+    fwd = [r for r in got if r.area == "4X" and r["pass"] == "forward"]
+    assert [(r.year, r.direction) for r in fwd] == [(2000, "up")]
+    assert not [r for r in got if r.area == "4W"]
