@@ -462,3 +462,64 @@ SELECT z.mission, z.set_no, z.year, z.stratum, z.species, -99 AS length,
 FROM z WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.year = z.year AND m.species = z.species)
 """.format(corrected=CORRECTED_SET_CATCH_SQL, numbers=NUMBERS_AT_LENGTH_SQL,
            vessel=VESSEL_CORRECTED_LENGTHS_SQL)
+
+
+# ------------------------------------------------ one pass over the specimens
+
+def specimen_summary(specimens: DataFrame) -> DataFrame:
+    """Specimens reduced to one row per (tow, species, length) in a single scan.
+
+    Carries what every length-based estimate needs: the summed fish count
+    (NULL counts as 0), the number of distinct fish, and the moments of
+    weighed fish for length-weight fits (every weighed row counts, copies
+    included, as in the row-level fits). Rows equal in (tow, species,
+    fish_no) are copies, so distinct fish add up across lengths and tows.
+    """
+    weighed = F.col("weight_g").isNotNull()
+    pos = weighed & _positive_pair()
+    x, y = F.log(F.col("length_cm").cast("double")), F.log(F.col("weight_g"))
+    return (specimens.groupBy("mission", "set_no", "species", "length_cm").agg(
+        F.sum(F.coalesce("count", F.lit(0.0))).alias("c"),
+        F.count_distinct("fish_no").alias("n_fish"),
+        F.sum(F.when(weighed, 1).otherwise(0)).cast("long").alias("n"),
+        F.sum(F.when(pos, 1).otherwise(0)).cast("long").alias("k"),
+        F.sum(F.when(pos, x)).alias("sx"), F.sum(F.when(pos, y)).alias("sy"),
+        F.sum(F.when(pos, x * x)).alias("sxx"), F.sum(F.when(pos, x * y)).alias("sxy")))
+
+
+def eligible_from_summary(summary: DataFrame, unit_tows: DataFrame, more_than: int = 30) -> DataFrame:
+    """`eligible_species` from the specimen summary."""
+    return (summary.join(unit_tows.select("mission", "set_no"), ["mission", "set_no"], "left_semi")
+            .groupBy("species").agg(F.sum("n_fish").alias("n_fish"))
+            .filter(F.col("n_fish") > more_than))
+
+
+def numbers_from_summary(tows: DataFrame, catches: DataFrame, summary: DataFrame,
+                         tow: float = K.STANDARD_TOW_NM, max_length: int = MAX_LENGTH) -> DataFrame:
+    """`numbers_at_length` from the specimen summary."""
+    counts = (summary.filter(F.col("length_cm").between(1, max_length))
+              .select("mission", "set_no", "species", F.col("length_cm").alias("length"), F.col("c").alias("_c")))
+    t = tows.select("mission", "set_no", "year", "stratum", "tow_dist")
+    out = (counts.join(t, ["mission", "set_no"])
+           .join(subsample_ratio(catches), ["mission", "set_no", "species"], "left")
+           .select("mission", "set_no", "year", "stratum", "species", "length",
+                   (F.col("_c") * F.lit(tow) / F.col("tow_dist")
+                    * F.coalesce("ratio", F.lit(1.0))).alias("abundance")))
+    return out.filter(F.col("abundance") > 0)
+
+
+def longest_from_summary(summary: DataFrame, tows: DataFrame, months=K.SUMMER_MONTHS) -> DataFrame:
+    """`longest_by_year` from the specimen summary."""
+    t = (tows.filter((F.col("set_type") == 1) & F.month("tow_date").isin(*months))
+         .select("mission", "set_no", F.year("tow_date").alias("year")).dropDuplicates(["mission", "set_no"]))
+    return (summary.filter(F.col("length_cm").isNotNull()).select("mission", "set_no", "species", "length_cm")
+            .join(t, ["mission", "set_no"]).groupBy("species", "year").agg(F.max("length_cm").alias("longest")))
+
+
+def moments_from_summary(summary: DataFrame, unit_tows: DataFrame) -> DataFrame:
+    """Length-weight fit moments per (species, year) from the specimen summary."""
+    lens = F.when(F.col("k") > 0, F.col("length_cm"))
+    sums = [F.sum(c).alias(c) for c in ("n", "k", "sx", "sy", "sxx", "sxy")]
+    return (summary.filter(F.col("n") > 0)
+            .join(unit_tows.select("mission", "set_no", "year"), ["mission", "set_no"])
+            .groupBy("species", "year").agg(*sums, F.min(lens).alias("lmin"), F.max(lens).alias("lmax")))

@@ -43,10 +43,12 @@ def _bottom_temp(t: Tables) -> DataFrame:
 
 
 def _record_landings_nafo(t: Tables, end_year: int = 2022) -> DataFrame:
-    """Record-era landings, codes cleaned, apportioned to species, per division."""
-    cleaned = ld.harmonize([ld.record_era(t.catch_records, t.code_maps, end_year)], None)
-    return (ld.landings_by_area(ld.apportion_species(cleaned, t.taxa), t.unit_areas, scales=("nafo",))
-            .drop("scale"))
+    """Record-era landings, codes cleaned, apportioned to species, per division (staged once per job)."""
+    def build():
+        cleaned = ld.harmonize([ld.record_era(t.catch_records, t.code_maps, end_year)], None)
+        return (ld.landings_by_area(ld.apportion_species(cleaned, t.taxa), t.unit_areas, scales=("nafo",))
+                .drop("scale"))
+    return jobs.staged(t, f"record_landings_nafo_{end_year}", build)
 
 
 def build_design(t: Tables, landings: str = "all_eras", period: str = "all",

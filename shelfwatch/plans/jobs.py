@@ -285,17 +285,22 @@ def regime_shifts(spark: SparkSession, data_dir: str, cutoff: int = 10, p: float
 
 # --------------------------------------------------------------------- lengths
 
+def _summary(t: Tables) -> DataFrame:
+    """Specimens reduced once per job to (tow, species, length) counts and weight moments."""
+    return staged(t, "specimen_summary", lambda: ln.specimen_summary(t.specimens))
+
+
 def _unit_tows(t: Tables) -> DataFrame:
     return staged(t, "unit_tows", lambda: ln.summer_unit_tows(t.tows, t.strata))
 
 
 def eligible_species(spark: SparkSession, data_dir: str, more_than: int = 30) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ln.eligible_species(t.specimens, _unit_tows(t), more_than)
+    return ln.eligible_from_summary(_summary(t), _unit_tows(t), more_than)
 
 
 def _numbers(t: Tables) -> DataFrame:
-    return ln.numbers_at_length(ln.length_tows(_unit_tows(t)), t.catches, t.specimens)
+    return ln.numbers_from_summary(ln.length_tows(_unit_tows(t)), t.catches, _summary(t))
 
 
 def numbers_at_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,7 +309,7 @@ def numbers_at_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ln.length_grid(ln.length_tows(_unit_tows(t)), ln.longest_by_year(t.specimens, t.tows))
+    return ln.length_grid(ln.length_tows(_unit_tows(t)), ln.longest_from_summary(_summary(t), t.tows))
 
 
 def catchability_at_length(spark: SparkSession, data_dir: str, write_report: bool = True) -> DataFrame:
@@ -318,17 +323,18 @@ def catchability_at_length(spark: SparkSession, data_dir: str, write_report: boo
 
 def _fits(t: Tables) -> DataFrame:
     return staged(t, "length_weight_fits",
-                  lambda: ln.length_weight_fits(ln.tow_weight_moments(t.specimens, _unit_tows(t))))
+                  lambda: ln.length_weight_fits(ln.moments_from_summary(_summary(t), _unit_tows(t))))
 
 
 def length_weight_fits(spark: SparkSession, data_dir: str, min_n: int = 100, window: int = 5) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ln.length_weight_fits(ln.tow_weight_moments(t.specimens, _unit_tows(t)), min_n=min_n, window=window)
+    return ln.length_weight_fits(ln.moments_from_summary(_summary(t), _unit_tows(t)), min_n=min_n, window=window)
 
 
 def length_weight_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    basis = ln.weight_basis(t.specimens, _unit_tows(t))
+    # Weighed fish are read three times below (fits, their years, the points): stage them once.
+    basis = staged(t, "weight_basis", lambda: ln.weight_basis(t.specimens, _unit_tows(t)))
     return ln.length_weight_curve(ln.length_weight_fits(basis), basis)
 
 
@@ -414,8 +420,8 @@ def _length_rows(t: Tables) -> DataFrame:
     """Vessel-corrected length estimates of gated species."""
     def build():
         unit = _unit_tows(t)
-        numbers = ln.numbers_at_length(ln.length_tows(unit), t.catches, t.specimens)
-        est = st.set_length_estimates(numbers, ln.eligible_species(t.specimens, unit), t.taxa, _fits(t))
+        numbers = ln.numbers_from_summary(ln.length_tows(unit), t.catches, _summary(t))
+        est = st.set_length_estimates(numbers, ln.eligible_from_summary(_summary(t), unit), t.taxa, _fits(t))
         return st.vessel_corrected_length_rows(est)
     return staged(t, "length_rows", build)
 
@@ -424,8 +430,8 @@ def set_length_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers and biomass at length (raw and q-adjusted) per tow, species and length."""
     t = Tables(spark, data_dir)
     unit = _unit_tows(t)
-    numbers = ln.numbers_at_length(ln.length_tows(unit), t.catches, t.specimens)
-    return st.set_length_estimates(numbers, ln.eligible_species(t.specimens, unit), t.taxa, _fits(t))
+    numbers = ln.numbers_from_summary(ln.length_tows(unit), t.catches, _summary(t))
+    return st.set_length_estimates(numbers, ln.eligible_from_summary(_summary(t), unit), t.taxa, _fits(t))
 
 
 def _set_parts(t: Tables):
