@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwatch.functions import constants as K
 from shelfwatch.operators import density as dn
@@ -543,7 +544,9 @@ def survey_export_csv(spark: SparkSession, data_dir: str, end_year: int = 2022)
     frames, parts = {}, {}
     for name, (df, by) in _outputs(t, end_year).items():
         write_csv(df, f"{out}/{name}", list(by))
-        frames[name] = spark.read.option("header", True).csv(f"{out}/{name}")
+        # The written columns are known: read back with them rather than inferring from the header.
+        data_cols = StructType([f for f in df.schema.fields if f.name not in by])
+        frames[name] = spark.read.schema(data_cols).option("header", True).csv(f"{out}/{name}")
         parts[name] = by
     return _manifest(frames, parts)
 
