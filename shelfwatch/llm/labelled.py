@@ -19,6 +19,6 @@ def balanced_sample(rows: DataFrame, label: str, key: str, per_label: int) -> Da
     counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()
     chosen = F.lit(False)
     for value, n in counts:
-        bound = int(min(1.0, per_label / n) * ((1 << 63) - 1))
-        chosen = chosen | ((F.col(label) == value) & (F.xxhash64(key).bitwiseAND((1 << 63) - 1) <= bound))
+        bound = int(min(1.0, per_label / n) * (1 << 30))
+        chosen = chosen | ((F.col(label) == value) & (F.pmod(F.xxhash64(key), F.lit(1 << 30)) < bound))
     return rows.where(chosen)
