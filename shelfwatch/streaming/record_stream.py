@@ -1,9 +1,8 @@
 """Running record-era landings from a stream of landing records.
 
 Records arrive as Parquet files in entry order. Each micro-batch is
-de-duplicated on record_id (state kept only within an event-time watermark on
-`entered_at`, since repeats of a record are exact copies with the same entry
-time), filtered by the record-era rules, mapped to landings codes through a
+de-duplicated on record_id (every id seen stays in the state, so files may come
+in any order; see `build_session` for the store that keeps it on disk), filtered by the record-era rules, mapped to landings codes through a
 broadcast lookup, and reduced to partial sums per (year, unit, code) in exact
 decimals. Every batch attempt writes its partial sums to its own folder; a
 batch replayed after a restart writes identical sums, and readers keep one
@@ -37,13 +36,13 @@ def record_era_rows(records: DataFrame, code_maps: DataFrame, end_year: int = 20
 
 def start_record_stream(spark: SparkSession, source_dir: str, code_maps: DataFrame, state_dir: str,
                         end_year: int = 2022, files_per_batch: int = 1,
-                        watermark: str = "1 day", available_now: bool = True,
+                        available_now: bool = True,
                         max_batches: int | None = None):
     """Start the stream; returns the StreamingQuery. Sums land in `state_dir/sums`."""
     sums_dir = f"{state_dir}/sums"
     stream = (spark.readStream.schema(CATCH_RECORDS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    unique = stream.withWatermark("entered_at", watermark).dropDuplicatesWithinWatermark(["record_id"])
+    unique = stream.dropDuplicates(["record_id"])
     rows = record_era_rows(unique, code_maps, end_year)
     seen = {"n": 0}
 
