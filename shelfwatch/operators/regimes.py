@@ -31,7 +31,7 @@ def t_critical(p: float, df: int) -> float:
 def stars_shifts(x: np.ndarray, cutoff: int, p: float) -> list[tuple[int, float, float, float]]:
     """Indices where a new regime starts, with means before/after and the RSI."""
     n = len(x)
-    if n < 2 * cutoff or cutoff < 2:
+    if n <= cutoff or cutoff < 2:
         return []
     windows = [np.var(x[i:i + cutoff], ddof=1) for i in range(n - cutoff + 1)]
     sigma2 = float(np.mean(windows))
@@ -70,6 +70,9 @@ def detect_shifts_frame(pdf: pd.DataFrame, keys: list[str], cutoff: int, p: floa
     rows = []
     for direction, xs, ys in (("forward", x, years), ("backward", x[::-1], years[::-1])):
         for i, before, after, rsi in stars_shifts(xs, cutoff, p):
+            if direction == "backward":
+                # Read backwards, what comes first is later: report means in the order of time.
+                i, before, after = i - 1, after, before
             rows.append({"pass": direction, "year": int(ys[i]),
                          "direction": "up" if after > before else "down",
                          "mean_before": before, "mean_after": after, "rsi": rsi})

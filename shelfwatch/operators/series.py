@@ -132,50 +132,22 @@ def box_summary(series: DataFrame, key=("area",), value: str = "total") -> DataF
                         "median", "hinge_high", "whisker_high", "n_out")
 
 
-def _betacf(a, b, x, iters=300):
-    """Continued fraction of the regularised incomplete beta (Lentz's method), vectorised."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h = h * d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        delta = d * c
-        h = h * delta
-        if np.all(np.abs(delta - 1.0) < 1e-15):
-            break
-    return h
-
-
 def t_two_sided_p(t: np.ndarray, df: np.ndarray) -> np.ndarray:
-    """Two-sided p-value of Student's t: I_{df/(df+t^2)}(df/2, 1/2)."""
-    t = np.asarray(t, dtype=float)
-    df = np.asarray(df, dtype=float)
-    x = df / (df + t * t)
-    a, b = df / 2.0, np.full_like(df, 0.5)
-    lbeta = np.array([math.lgamma(ai) + math.lgamma(bi) - math.lgamma(ai + bi) for ai, bi in zip(a, b)])
-    front = np.exp(np.log(np.clip(x, 1e-300, 1)) * a + np.log(np.clip(1 - x, 1e-300, 1)) * b - lbeta)
-    use_direct = x < (a + 1.0) / (a + b + 2.0)
-    direct = front * _betacf(a, b, x) / a
-    swapped = 1.0 - front * _betacf(b, a, 1.0 - x) / b
-    p = np.where(use_direct, direct, swapped)
-    return np.clip(p, 0.0, 1.0)
+    """Two-sided p-value of Student's t for whole degrees of freedom.
+
+    With angle = atan(t / sqrt(df)) the probability of a smaller |t| is a finite sum of powers of its
+    cosine: even powers for even df, odd powers and the angle itself for odd df.
+    """
+    t, df = np.abs(np.asarray(t, dtype=float)), np.asarray(df, dtype=int)
+    angle = np.arctan2(t, np.sqrt(df))
+    cos = np.cos(angle)
+    odd = df % 2 == 1
+    term, total = np.where(odd, cos, 1.0), np.zeros_like(t)
+    for k in range(int(df.max(initial=0)) // 2):
+        total += np.where(k < df // 2, term, 0.0)
+        term = term * cos ** 2 * np.where(odd, (2 * k + 2) / (2 * k + 3), (2 * k + 1) / (2 * k + 2))
+    inside = np.where(odd, 2 / np.pi * (angle + np.sin(angle) * total), np.sin(angle) * total)
+    return np.clip(1.0 - inside, 0.0, 1.0)
 
 
 def _t_pvalue_batch(t: pd.Series, df: pd.Series) -> pd.Series:

@@ -81,4 +81,15 @@ def test_regime_shift_found_at_planted_step(spark):
     got = se.regime_shifts(df, cutoff=10, p=0.05).collect()
     fwd = [r for r in got if r.area == "4X" and r["pass"] == "forward"]
     assert [(r.year, r.direction) for r in fwd] == [(2000, "up")]
+    back = [r for r in got if r.area == "4X" and r["pass"] == "backward"]
+    assert [(r.year, r.direction) for r in back] == [(2000, "up")]
+    assert all(r.mean_before < 1 and r.mean_after > 4 for r in fwd + back)
     assert not [r for r in got if r.area == "4W"]
+
+
+def test_regime_shift_in_a_short_series(spark):
+    rows = [("4X", 2000 + i, float(i % 2) / 10 + 9 * (i > 8)) for i in range(18)]
+    df = spark.createDataFrame(rows, "area string, year int, total double")
+    got = se.regime_shifts(df, cutoff=6, p=0.05).collect()
+    assert {(r["pass"], r.year, r.direction) for r in got} == {("forward", 2009, "up"), ("backward", 2009, "up")}
+    assert se.regime_shifts(df.where("year < 2015"), cutoff=10, p=0.05).count() > 0
