@@ -144,93 +144,26 @@ FROM s
 
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], x: str, probs=(0.25, 0.75), buckets: int = 4096,
-                    small: int = 50_000, max_passes: int = 16) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], x: str, probs=(0.25, 0.75)) -> DataFrame:
     """Per group, the quantiles of `x` by linear interpolation between order statistics.
 
-    No group's values are ever gathered in one task. Each needed order
-    statistic is bracketed by repeated bucket counts: a pass splits the
-    current bracket of every target into `buckets` equal-width buckets,
-    counts them with a map-side-combined aggregate, and keeps the bucket
-    that holds the target rank (bounded by the actual min and max values
-    in it, so membership stays exact). Once a bracket holds at most
-    `small` values, or a single distinct value, those values are ranked.
-    Groups of at most `small` values take Spark's exact percentile directly
-    (its buffer is then bounded); when no group is larger, that is the whole
-    computation. Returns keys plus one column `q<p>` per probability (for
-    example q25).
+    Equal values are counted before anything is put in order, and a running count then tells
+    which value holds each rank. Returns keys plus one column `q<p>` per probability (for
+    example q25). NULL and NaN are left out.
     """
-    shared_dir(df.sparkSession)
-    v = F.col(x)
-    vals = df.filter(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_x"))
-    names = [f"q{int(round(p * 100))}" for p in probs]
-
-    def direct(rows: DataFrame) -> DataFrame:
-        q = rows.groupBy(*keys).agg(F.percentile("_x", [float(p) for p in probs]).alias("_q"))
-        return q.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
-    largest = sizes.agg(F.max("_n")).first()[0]
-    if largest is None or largest <= small:
-        return direct(vals)
-    little = direct(vals.join(sizes.filter(F.col("_n") <= small).select(*keys), keys, "left_semi"))
-    big_keys = sizes.filter(F.col("_n") > small).select(*keys)
-    vals = vals.join(big_keys, keys, "left_semi")
-    base = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"),
-                                   F.max("_x").alias("_hi"))
-    parts = []
-    for i, p in enumerate(probs):
-        h = (F.col("_n") - 1) * F.lit(float(p))
-        r = F.floor(h).cast("long") + 1
-        parts.append(base.select(*keys, F.lit(i).alias("_pi"), F.lit(0).alias("_side"), r.alias("_r"),
-                                 (h - F.floor(h)).alias("_f"), "_n", "_lo", "_hi"))
-        parts.append(base.select(*keys, F.lit(i).alias("_pi"), F.lit(1).alias("_side"),
-                                 F.least(r + 1, F.col("_n")).alias("_r"), (h - F.floor(h)).alias("_f"),
-                                 "_n", "_lo", "_hi"))
-    targets = parts[0]
-    for t in parts[1:]:
-        targets = targets.unionByName(t)
-    # _below: values strictly below the bracket; _cnt: values inside it.
-    targets = targets.withColumn("_below", F.lit(0).cast("long")).withColumn("_cnt", F.col("_n"))
-    tk = [*keys, "_pi", "_side"]
-    targets = targets.checkpoint()
-    for _ in range(max_passes):
-        open_ = targets.filter((F.col("_cnt") > small) & (F.col("_hi") > F.col("_lo")))
-        if open_.limit(1).count() == 0:
-            break
-        width = (F.col("_hi") - F.col("_lo")) / buckets
-        b = F.least(F.floor((F.col("_x") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
-        counts = (vals.join(open_.select(*tk, "_lo", "_hi"), keys)
-                  .filter(F.col("_x").between(F.col("_lo"), F.col("_hi")))
-                  .withColumn("_b", b)
-                  .groupBy(*tk, "_b").agg(F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_blo"),
-                                          F.max("_x").alias("_bhi")))
-        run = Window.partitionBy(*tk).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-        chosen = (counts.join(open_.select(*tk, "_r", "_below"), tk)
-                  .withColumn("_cum", F.sum("_c").over(run))
-                  .filter((F.col("_below") + F.col("_cum") >= F.col("_r"))
-                          & (F.col("_below") + F.col("_cum") - F.col("_c") < F.col("_r")))
-                  .select(*tk, (F.col("_below") + F.col("_cum") - F.col("_c")).alias("_nb"),
-                          F.col("_c").alias("_nc"), F.col("_blo").alias("_nlo"), F.col("_bhi").alias("_nhi")))
-        targets = (targets.join(chosen, tk, "left")
-                   .select(*[c for c in targets.columns if c not in ("_below", "_cnt", "_lo", "_hi")],
-                           F.coalesce("_nb", "_below").alias("_below"), F.coalesce("_nc", "_cnt").alias("_cnt"),
-                           F.coalesce("_nlo", "_lo").alias("_lo"), F.coalesce("_nhi", "_hi").alias("_hi"))
-                   .checkpoint())
-    # Rank the few values left in each bracket (a bracket with one distinct value is its own answer).
-    rest = targets.filter(F.col("_hi") > F.col("_lo"))
-    inside = (vals.join(rest.select(*tk, "_lo", "_hi", "_r", "_below"), keys)
-              .filter(F.col("_x").between(F.col("_lo"), F.col("_hi"))))
-    w = Window.partitionBy(*tk).orderBy("_x")
-    picked = (inside.withColumn("_rn", F.row_number().over(w))
-              .filter(F.col("_below") + F.col("_rn") == F.col("_r")).select(*tk, F.col("_x").alias("_v")))
-    stats = (targets.join(picked, tk, "left")
-             .select(*tk, "_f", F.when(F.col("_hi") > F.col("_lo"), F.col("_v")).otherwise(F.col("_lo"))
-                     .alias("_v")))
-    lo = stats.filter(F.col("_side") == 0).select(*keys, "_pi", "_f", F.col("_v").alias("_a"))
-    hi = stats.filter(F.col("_side") == 1).select(*keys, "_pi", F.col("_v").alias("_b"))
-    q = lo.join(hi, [*keys, "_pi"]).select(*keys, "_pi", (F.col("_a") + F.col("_f") * (F.col("_b") - F.col("_a")))
-                                           .alias("_q"))
-    out = q.groupBy(*keys).pivot("_pi", list(range(len(probs)))).agg(F.first("_q")).checkpoint()
-    big = out.select(*keys, *[F.col(str(i)).alias(n) for i, n in enumerate(names)])
-    return little.unionByName(big)
+    value = F.col(x)
+    counts = df.filter(value.isNotNull() & ~F.isnan(value)).groupBy(*keys, value.alias("_x")) \
+        .agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select(*keys, "_x", F.sum("_c").over(upto).alias("_upto"), F.sum("_c").over(group).alias("_n"))
+
+    def at(rank: F.Column) -> F.Column:
+        return F.min(F.when(F.col("_upto") > rank, F.col("_x")))
+
+    out = []
+    for p in probs:
+        place = (F.col("_n") - 1) * F.lit(float(p))
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        out.append((low + F.max(place - F.floor(place)) * (high - low)).alias(f"q{int(round(p * 100))}"))
+    return ranked.groupBy(*keys).agg(*out)

@@ -261,8 +261,11 @@ def interpolate(points: DataFrame, grid: DataFrame, keys: list[str], outside: st
         single = lo.x == hi.x
         left = F.when(single, F.lit(0.0)).otherwise(lo.y)
         right = hi.y
+    # The last point of a grid may miss the end of the range by a rounding error.
+    at_end = F.col("x") - hi.x <= 1e-9 * (hi.x - lo.x)
     y = (F.when(a.isNotNull() & b.isNotNull(), lin)
-         .when(a.isNull() & b.isNotNull(), left).when(b.isNull() & a.isNotNull(), right))
+         .when(a.isNull() & b.isNotNull(), left)
+         .when(b.isNull() & at_end, hi.y).when(b.isNull() & a.isNotNull(), right))
     return u.select(*keys, "idx", "x", y.alias("y"))
 
 

@@ -82,3 +82,11 @@ def test_combination_weights_by_hand(spark):
     assert w[("A", "rsq.total")] == pytest.approx(0.4) and w[("A", "rsq.mean")] == pytest.approx(0.2)
     assert w[("A", "site.rsq.total")] == pytest.approx(0.8) and w[("B", "site")] == 1
     assert len(w) == 16
+
+
+def test_density_holds_at_the_end_of_its_range(spark):
+    points = spark.createDataFrame([("m", 0.0, 1.0), ("m", 1.0, 3.0)], "k string, x double, y double")
+    grid = spark.createDataFrame([("m", 1, 0.5), ("m", 2, 1.0), ("m", 3, 1.0 + 1e-12), ("m", 4, 1.1)],
+                                 "k string, idx int, x double")
+    got = {r.idx: r.y for r in fc.interpolate(points, grid, ["k"], "zero").collect()}
+    assert got == {1: 2.0, 2: 3.0, 3: 3.0, 4: 0.0}

@@ -39,14 +39,14 @@ def test_binned_density_within_one_percent(spark):
         assert np.max(np.abs(mine["density"].to_numpy() - d)) <= 0.01 * d.max()
 
 
-def test_exact_quantiles_match_numpy_through_refinement(spark):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(9)
     # A hot group holding most rows, heavy duplicates, a tight cluster, and tiny groups.
     hot = np.r_[rng.normal(0, 1, 20000), np.full(5000, 0.25), rng.uniform(1e6, 1e6 + 1e-6, 300)]
     groups = {"hot": hot, "two": np.array([3.0, 7.0]), "one": np.array([4.0]), "same": np.full(50, 2.0)}
     pdf = pd.DataFrame([(k, float(v)) for k, vals in groups.items() for v in vals], columns=["g", "x"])
     df = spark.createDataFrame(pdf, "g string, x double").repartition(7)
-    got = dn.exact_quantiles(df, ["g"], "x", (0.0, 0.25, 0.5, 0.75, 1.0), buckets=8, small=40)
+    got = dn.exact_quantiles(df, ["g"], "x", (0.0, 0.25, 0.5, 0.75, 1.0))
     got = {r.g: r for r in got.collect()}
     for k, vals in groups.items():
         exp = np.percentile(vals, [0, 25, 50, 75, 100])
