@@ -135,3 +135,8 @@ def log2(c) -> Column:
 
 def normal_pdf(z: Column) -> Column:
     return F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
+
+
+def utc_date(timestamp: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))

@@ -470,30 +470,21 @@ def specimen_summary(specimens: DataFrame) -> DataFrame:
     """Specimens reduced to one row per (tow, species, length) in a single scan.
 
     Carries what every length-based estimate needs: the summed fish count
-    (NULL counts as 0), the number of distinct fish, and the moments of
+    (NULL counts as 0) and the moments of
     weighed fish for length-weight fits (every weighed row counts, copies
-    included, as in the row-level fits). Rows equal in (tow, species,
-    fish_no) are copies, so distinct fish add up across lengths and tows.
+    included, as in the row-level fits).
     """
     weighed = F.col("weight_g").isNotNull()
     pos = weighed & _positive_pair()
     x, y = F.log(F.col("length_cm").cast("double")), F.log(F.col("weight_g"))
     return (specimens.groupBy("mission", "set_no", "species", "length_cm").agg(
         F.sum(F.coalesce("count", F.lit(0.0))).alias("c"),
-        F.count_distinct("fish_no").alias("n_fish"),
         F.sum(F.when(weighed, 1).otherwise(0)).cast("long").alias("n"),
         F.sum(F.when(pos, 1).otherwise(0)).cast("long").alias("k"),
         F.sum(F.when(pos, x)).alias("sx"), F.sum(F.when(pos, y)).alias("sy"),
         F.sum(F.when(pos, x * x)).alias("sxx"), F.sum(F.when(pos, x * y)).alias("sxy")))
 
 
-def eligible_from_summary(summary: DataFrame, unit_tows: DataFrame, more_than: int = 30) -> DataFrame:
-    """`eligible_species` from the specimen summary."""
-    return (summary.join(unit_tows.select("mission", "set_no"), ["mission", "set_no"], "left_semi")
-            .groupBy("species").agg(F.sum("n_fish").alias("n_fish"))
-            .filter(F.col("n_fish") > more_than))
-
-
 def numbers_from_summary(tows: DataFrame, catches: DataFrame, summary: DataFrame,
                          tow: float = K.STANDARD_TOW_NM, max_length: int = MAX_LENGTH) -> DataFrame:
     """`numbers_at_length` from the specimen summary."""

@@ -42,13 +42,13 @@ def _bottom_temp(t: Tables) -> DataFrame:
             .groupBy("area", "year").agg(F.avg("bottom_temp").alias("bottom_temp")))
 
 
-def _record_landings_nafo(t: Tables, end_year: int = 2022) -> DataFrame:
+def _record_landings_nafo(t: Tables) -> DataFrame:
     """Record-era landings, codes cleaned, apportioned to species, per division (staged once per job)."""
     def build():
-        cleaned = ld.harmonize([ld.record_era(t.catch_records, t.code_maps, end_year)], None)
+        cleaned = ld.harmonize([ld.record_era(t.catch_records, t.code_maps, t.end_year)], None)
         return (ld.landings_by_area(ld.apportion_species(cleaned, t.taxa), t.unit_areas, scales=("nafo",))
                 .drop("scale"))
-    return jobs.staged(t, f"record_landings_nafo_{end_year}", build)
+    return jobs.staged(t, "record_landings_nafo", build)
 
 
 def build_design(t: Tables, landings: str = "all_eras", period: str = "all",
@@ -109,7 +109,7 @@ class Forest:
     """The tables of one forest run, built lazily from one design."""
 
     def __init__(self, design: DataFrame, predictors=PREDICTORS, responses=RESPONSES,
-                 n_trees: int = 500, seed: int = 627):
+                 n_trees: int = 1500, seed: int = 627):
         # The design is small (one row per model row) but costly to derive and
         # read several times: materialise it once in the shared folder.
         shared_dir(design.sparkSession)
@@ -126,7 +126,7 @@ class Forest:
 
 
 def _forest(spark: SparkSession, data_dir: str, landings: str = "record", period: str = "all",
-            n_trees: int = 500, length_responses: bool = False) -> Forest:
+            n_trees: int = 1500, length_responses: bool = False) -> Forest:
     t = Tables(spark, data_dir)
     design = build_design(t, landings, period, length_responses, extended=True)
     predictors = PREDICTORS + EXTRA_PREDICTORS
@@ -134,14 +134,14 @@ def _forest(spark: SparkSession, data_dir: str, landings: str = "record", period
     return Forest(design, predictors, responses, n_trees)
 
 
-def fit_forests(spark: SparkSession, data_dir: str, n_trees: int = 500) -> DataFrame:
+def fit_forests(spark: SparkSession, data_dir: str, n_trees: int = 1500) -> DataFrame:
     """Every split of every tree, with the response's out-of-bag R-squared (all-era design)."""
     f = _forest(spark, data_dir, landings="all_eras", n_trees=n_trees)
     s = f.raw.filter(F.col("kind") == "split").select("model", "response", "tree", "predictor", "split", "gain")
     return s.join(f.fit.select("model", "response", "r2"), ["model", "response"], "left")
 
 
-def partition_r2(spark: SparkSession, data_dir: str, n_trees: int = 500) -> DataFrame:
+def partition_r2(spark: SparkSession, data_dir: str, n_trees: int = 1500) -> DataFrame:
     """Per (model, response, predictor): R-squared, permutation importance, share, and gain scale."""
     f = _forest(spark, data_dir, landings="all_eras", n_trees=n_trees)
     gains = f.splits.groupBy("model", "response", "predictor").agg(
@@ -264,7 +264,7 @@ def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fc().model_performance(f.obs, f.fit)
 
 
-def gradient_forest_thresholds(spark: SparkSession, data_dir: str, n_trees: int = 500) -> DataFrame:
+def gradient_forest_thresholds(spark: SparkSession, data_dir: str, n_trees: int = 1500) -> DataFrame:
     """Forests per division on pressures, with length-based responses too, down to thresholds.
 
     Per (model, predictor): weighted importance, the predictor value where the

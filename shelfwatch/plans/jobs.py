@@ -61,7 +61,7 @@ def tows_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trawlable_units(spark: SparkSession, data_dir: str, start_year: int = K.FIRST_SERIES_YEAR,
                     end_year: int = 2022) -> DataFrame:
-    return sv.trawlable_units(Tables(spark, data_dir).strata, start_year, end_year)
+    return sv.trawlable_units(Tables(spark, data_dir, end_year=end_year).strata, start_year, end_year)
 
 
 def standardized_set_catch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,15 +101,15 @@ def stratum_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratum_totals(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, end_year=end_year)
     valid = _valid(t)
     means = sv.stratum_means(_corrected(t, valid), valid)
     return sv.stratum_totals(means, sv.trawlable_units(t.strata, end_year=end_year))
 
 
 def stratified_biomass_by_area(spark: SparkSession, data_dir: str,
-                               scales=K.AREA_SCALES) -> DataFrame:
-    return sv.stratified_by_area(stratum_totals(spark, data_dir), scales)
+                               scales=K.AREA_SCALES, end_year: int = 2022) -> DataFrame:
+    return sv.stratified_by_area(stratum_totals(spark, data_dir, end_year), scales)
 
 
 # -------------------------------------------------------------------- landings
@@ -124,34 +124,34 @@ def trip_era_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_era_landings(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, end_year=end_year)
     return ld.record_era(t.catch_records, t.code_maps, end_year)
 
 
-def _harmonized(t: Tables, end_year: int = 2022) -> DataFrame:
+def _harmonized(t: Tables, end_year: int | None = None) -> DataFrame:
     eras = [ld.summary_era(t.landings_summary),
             ld.trip_era(t.sub_trips, t.trip_catches, t.code_maps),
-            ld.record_era(t.catch_records, t.code_maps, end_year)]
+            ld.record_era(t.catch_records, t.code_maps, end_year or t.end_year)]
     return ld.harmonize(eras, t.commercial_codes)
 
 
 def harmonized_landings(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
-    return _harmonized(Tables(spark, data_dir), end_year)
+    return _harmonized(Tables(spark, data_dir, end_year=end_year), end_year)
 
 
 def apportioned_landings(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, end_year=end_year)
     return ld.apportion_species(_harmonized(t, end_year), t.taxa)
 
 
-def _landings_table(t: Tables, end_year: int = 2022) -> DataFrame:
+def _landings_table(t: Tables, end_year: int | None = None) -> DataFrame:
     return ld.landings_by_area(ld.apportion_species(_harmonized(t, end_year), t.taxa), t.unit_areas)
 
 
 def landings_table(spark: SparkSession, data_dir: str, end_year: int = 2022,
                    write: bool = True) -> DataFrame:
     """Landings per scale, area, year and species; saved partitioned by scale."""
-    df = _landings_table(Tables(spark, data_dir), end_year)
+    df = _landings_table(Tables(spark, data_dir, end_year=end_year), end_year)
     if not write:
         return df
     return materialize(spark, df, run_dir(spark, "landings_table"), ["scale"]) \
@@ -159,7 +159,7 @@ def landings_table(spark: SparkSession, data_dir: str, end_year: int = 2022,
 
 
 def landings_by_group(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, end_year=end_year)
     return ld.landings_by_commercial_group(_harmonized(t, end_year), t.unit_areas)
 
 
@@ -169,7 +169,7 @@ def _survey_nafo(t: Tables) -> DataFrame:
     def build():
         valid = _valid(t)
         means = sv.stratum_means(_corrected(t, valid), valid)
-        totals = sv.stratum_totals(means, sv.trawlable_units(t.strata))
+        totals = sv.stratum_totals(means, sv.trawlable_units(t.strata, end_year=t.end_year))
         return sv.stratified_by_area(totals, scales=("nafo",)).drop("scale")
     return staged(t, "survey_nafo", build)
 
@@ -189,52 +189,54 @@ def _group_landings(t: Tables) -> DataFrame:
     return ind.group_landings(_landings_nafo(t), t.taxa)
 
 
-def group_biomass(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _group_biomass(Tables(spark, data_dir))
+def group_biomass(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    return _group_biomass(Tables(spark, data_dir, end_year=end_year))
 
 
-def group_landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _group_landings(Tables(spark, data_dir))
+def group_landings(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    return _group_landings(Tables(spark, data_dir, end_year=end_year))
 
 
-def fishing_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
+def fishing_pressure(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    t = Tables(spark, data_dir, end_year=end_year)
     return ind.fishing_pressure(_group_landings(t), _group_biomass(t))
 
 
-def shannon_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.shannon_diversity(_survey_nafo(Tables(spark, data_dir)))
+def shannon_diversity(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    return ind.shannon_diversity(_survey_nafo(Tables(spark, data_dir, end_year=end_year)))
 
 
-def margalef_richness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.margalef_richness(_survey_nafo(Tables(spark, data_dir)))
+def margalef_richness(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    return ind.margalef_richness(_survey_nafo(Tables(spark, data_dir, end_year=end_year)))
 
 
 def heip_evenness(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.heip_evenness(shannon_diversity(spark, data_dir))
 
 
-def community_trophic_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
+def community_trophic_level(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    t = Tables(spark, data_dir, end_year=end_year)
     return ind.community_trait_means(_survey_nafo(t), t.taxa)
 
 
-def landings_trophic_level(spark: SparkSession, data_dir: str, min_tl: float = 3.25) -> DataFrame:
-    t = Tables(spark, data_dir)
+def landings_trophic_level(spark: SparkSession, data_dir: str, min_tl: float = 3.25,
+                           end_year: int = 2022) -> DataFrame:
+    t = Tables(spark, data_dir, end_year=end_year)
     return ind.landings_trophic_level(_landings_nafo(t), t.taxa, min_tl)
 
 
 def biomass_ratio(spark: SparkSession, data_dir: str, num: str = "invertebrate",
-                  den: str = "groundfish") -> DataFrame:
-    return ind.biomass_ratio(_group_biomass(Tables(spark, data_dir)), num, den)
+                  den: str = "groundfish", end_year: int = 2022) -> DataFrame:
+    return ind.biomass_ratio(_group_biomass(Tables(spark, data_dir, end_year=end_year)), num, den)
 
 
-def target_species_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.target_species_count(_landings_nafo(Tables(spark, data_dir)))
+def target_species_count(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    return ind.target_species_count(_landings_nafo(Tables(spark, data_dir, end_year=end_year)))
 
 
-def long_term_means(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    return ind.long_term_means(_group_biomass(Tables(spark, data_dir)), strict=strict)
+def long_term_means(spark: SparkSession, data_dir: str, strict: bool = False,
+                    end_year: int = 2022) -> DataFrame:
+    return ind.long_term_means(_group_biomass(Tables(spark, data_dir, end_year=end_year)), strict=strict)
 
 
 # ---------------------------------------------------------------------- series
@@ -243,45 +245,47 @@ def _totals(t: Tables) -> DataFrame:
     return se.area_totals(_survey_nafo(t))
 
 
-def biomass_cv(spark: SparkSession, data_dir: str, width: int = 5) -> DataFrame:
-    return se.moving_cv(_totals(Tables(spark, data_dir)), width)
+def biomass_cv(spark: SparkSession, data_dir: str, width: int = 5, end_year: int = 2022) -> DataFrame:
+    return se.moving_cv(_totals(Tables(spark, data_dir, end_year=end_year)), width)
 
 
-def running_mean(spark: SparkSession, data_dir: str, width: int = 5) -> DataFrame:
-    return se.running_mean(_totals(Tables(spark, data_dir)), width)
+def running_mean(spark: SparkSession, data_dir: str, width: int = 5, end_year: int = 2022) -> DataFrame:
+    return se.running_mean(_totals(Tables(spark, data_dir, end_year=end_year)), width)
 
 
-def linear_trend(spark: SparkSession, data_dir: str, per: float = 10.0) -> DataFrame:
-    return se.linear_trend(_totals(Tables(spark, data_dir)), per)
+def linear_trend(spark: SparkSession, data_dir: str, per: float = 10.0,
+                 end_year: int = 2022) -> DataFrame:
+    return se.linear_trend(_totals(Tables(spark, data_dir, end_year=end_year)), per)
 
 
 def anomalies(spark: SparkSession, data_dir: str, base_start: int = 1991,
-              base_end: int = 2020) -> DataFrame:
-    return se.anomalies(_totals(Tables(spark, data_dir)), base_start, base_end)
+              base_end: int = 2020, end_year: int = 2022) -> DataFrame:
+    return se.anomalies(_totals(Tables(spark, data_dir, end_year=end_year)), base_start, base_end)
 
 
-def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return se.box_summary(_totals(Tables(spark, data_dir)))
+def box_summary(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    return se.box_summary(_totals(Tables(spark, data_dir, end_year=end_year)))
 
 
-def shifted_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return se.shifted(_totals(Tables(spark, data_dir)))
+def shifted_series(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    return se.shifted(_totals(Tables(spark, data_dir, end_year=end_year)))
 
 
-def recent_status(spark: SparkSession, data_dir: str, last: int = 5) -> DataFrame:
-    return se.recent_status(_group_biomass(Tables(spark, data_dir)), last=last)
+def recent_status(spark: SparkSession, data_dir: str, last: int = 5, end_year: int = 2022) -> DataFrame:
+    return se.recent_status(_group_biomass(Tables(spark, data_dir, end_year=end_year)), last=last)
 
 
-def record_years(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    return se.record_years(_group_biomass(Tables(spark, data_dir)), k)
+def record_years(spark: SparkSession, data_dir: str, k: int = 3, end_year: int = 2022) -> DataFrame:
+    return se.record_years(_group_biomass(Tables(spark, data_dir, end_year=end_year)), k)
 
 
-def series_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return se.series_correlations(_group_biomass(Tables(spark, data_dir)))
+def series_correlations(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    return se.series_correlations(_group_biomass(Tables(spark, data_dir, end_year=end_year)))
 
 
-def regime_shifts(spark: SparkSession, data_dir: str, cutoff: int = 10, p: float = 0.05) -> DataFrame:
-    return se.regime_shifts(_totals(Tables(spark, data_dir)), cutoff=cutoff, p=p)
+def regime_shifts(spark: SparkSession, data_dir: str, cutoff: int = 10, p: float = 0.05,
+                  end_year: int = 2022) -> DataFrame:
+    return se.regime_shifts(_totals(Tables(spark, data_dir, end_year=end_year)), cutoff=cutoff, p=p)
 
 
 # --------------------------------------------------------------------- lengths
@@ -297,7 +301,7 @@ def _unit_tows(t: Tables) -> DataFrame:
 
 def eligible_species(spark: SparkSession, data_dir: str, more_than: int = 30) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ln.eligible_from_summary(_summary(t), _unit_tows(t), more_than)
+    return ln.eligible_species(t.specimens, _unit_tows(t), more_than)
 
 
 def _numbers(t: Tables) -> DataFrame:
@@ -324,16 +328,19 @@ def catchability_at_length(spark: SparkSession, data_dir: str, write_report: boo
 
 def _fits(t: Tables) -> DataFrame:
     return staged(t, "length_weight_fits",
-                  lambda: ln.length_weight_fits(ln.moments_from_summary(_summary(t), _unit_tows(t))))
+                  lambda: ln.length_weight_fits(ln.moments_from_summary(_summary(t), _unit_tows(t)),
+                                                end_year=t.end_year))
 
 
-def length_weight_fits(spark: SparkSession, data_dir: str, min_n: int = 100, window: int = 5) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return ln.length_weight_fits(ln.moments_from_summary(_summary(t), _unit_tows(t)), min_n=min_n, window=window)
+def length_weight_fits(spark: SparkSession, data_dir: str, min_n: int = 100, window: int = 5,
+                       end_year: int = 2022) -> DataFrame:
+    t = Tables(spark, data_dir, end_year=end_year)
+    return ln.length_weight_fits(ln.moments_from_summary(_summary(t), _unit_tows(t)), min_n=min_n, window=window,
+                                 end_year=t.end_year)
 
 
-def length_weight_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
+def length_weight_curve(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    t = Tables(spark, data_dir, end_year=end_year)
     # Weighed fish are read three times below (fits, their years, the points): stage them once.
     basis = staged(t, "weight_basis", lambda: ln.weight_basis(t.specimens, _unit_tows(t)))
     return ln.length_weight_curve(ln.length_weight_fits(basis), basis)
@@ -422,17 +429,17 @@ def _length_rows(t: Tables) -> DataFrame:
     def build():
         unit = _unit_tows(t)
         numbers = ln.numbers_from_summary(ln.length_tows(unit), t.catches, _summary(t))
-        est = st.set_length_estimates(numbers, ln.eligible_from_summary(_summary(t), unit), t.taxa, _fits(t))
+        est = st.set_length_estimates(numbers, ln.eligible_species(t.specimens, unit), t.taxa, _fits(t))
         return st.vessel_corrected_length_rows(est)
     return staged(t, "length_rows", build)
 
 
-def set_length_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def set_length_estimates(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
     """Numbers and biomass at length (raw and q-adjusted) per tow, species and length."""
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, end_year=end_year)
     unit = _unit_tows(t)
     numbers = ln.numbers_from_summary(ln.length_tows(unit), t.catches, _summary(t))
-    return st.set_length_estimates(numbers, ln.eligible_from_summary(_summary(t), unit), t.taxa, _fits(t))
+    return st.set_length_estimates(numbers, ln.eligible_species(t.specimens, unit), t.taxa, _fits(t))
 
 
 def _set_parts(t: Tables):
@@ -442,14 +449,14 @@ def _set_parts(t: Tables):
     return valid, observed, lengths, st.overlay_length_totals(observed, valid, lengths)
 
 
-def overlay_length_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlay_length_totals(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
     """Sparse set totals with length-derived totals in place of recorded catch where modelled."""
-    return _set_parts(Tables(spark, data_dir))[3]
+    return _set_parts(Tables(spark, data_dir, end_year=end_year))[3]
 
 
-def set_totals(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+def set_totals(spark: SparkSession, data_dir: str, write: bool = True, end_year: int = 2022) -> DataFrame:
     """Dense set totals, saved partitioned by year under the shared folder and read back."""
-    valid, observed, _, sparse = _set_parts(Tables(spark, data_dir))
+    valid, observed, _, sparse = _set_parts(Tables(spark, data_dir, end_year=end_year))
     df = st.set_totals(sparse, observed, valid)
     if not write:
         return df
@@ -458,12 +465,12 @@ def set_totals(spark: SparkSession, data_dir: str, write: bool = True) -> DataFr
 
 def _survey_table(t: Tables, scales=K.AREA_SCALES) -> DataFrame:
     valid, _, lengths, sparse = _set_parts(t)
-    return st.survey_table(sparse, lengths, valid, sv.trawlable_units(t.strata), scales=scales)
+    return st.survey_table(sparse, lengths, valid, sv.trawlable_units(t.strata, end_year=t.end_year), scales=scales)
 
 
-def survey_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_table(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
     """Stratified survey table in four variants (raw/q x set/length) at every scale."""
-    return _survey_table(Tables(spark, data_dir))
+    return _survey_table(Tables(spark, data_dir, end_year=end_year))
 
 
 def _by_length_nafo(t: Tables, variant: str = "raw") -> DataFrame:
@@ -472,16 +479,17 @@ def _by_length_nafo(t: Tables, variant: str = "raw") -> DataFrame:
         .select("area", "year", "species", "length", "biomass", "abundance")
 
 
-def mean_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.mean_length(_by_length_nafo(Tables(spark, data_dir)))
+def mean_length(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    return ind.mean_length(_by_length_nafo(Tables(spark, data_dir, end_year=end_year)))
 
 
-def large_fish_indicator(spark: SparkSession, data_dir: str, cutoff: int = 60) -> DataFrame:
-    return ind.large_fish_indicator(_by_length_nafo(Tables(spark, data_dir)), cutoff)
+def large_fish_indicator(spark: SparkSession, data_dir: str, cutoff: int = 60,
+                         end_year: int = 2022) -> DataFrame:
+    return ind.large_fish_indicator(_by_length_nafo(Tables(spark, data_dir, end_year=end_year)), cutoff)
 
 
-def community_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
+def community_condition(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    t = Tables(spark, data_dir, end_year=end_year)
     return ind.community_condition(_by_length_nafo(t), _fits(t), t.taxa)
 
 
@@ -522,7 +530,7 @@ def compile_survey_outputs(spark: SparkSession, data_dir: str, end_year: int = 2
     written from that Parquet. Returns rows per (table, variant, scale) read
     back from the written Parquet.
     """
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, end_year=end_year)
     out = run_dir(spark, "compile_survey_outputs")
     frames, parts = {}, {}
     for name, (df, by) in _outputs(t, end_year).items():
@@ -539,7 +547,7 @@ def survey_export_csv(spark: SparkSession, data_dir: str, end_year: int = 2022)
 
     Returns rows per (table, variant, scale) read back from the CSV files.
     """
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, end_year=end_year)
     out = run_dir(spark, "survey_export_csv")
     frames, parts = {}, {}
     for name, (df, by) in _outputs(t, end_year).items():
@@ -558,7 +566,7 @@ def refresh_yearly_outputs(spark: SparkSession, data_dir: str, saved_dir: str,
     `saved_dir` holds the tables from an earlier run (created if absent).
     Returns (table, year, status, rows) for every year of both tables.
     """
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, end_year=end_year)
     valid, observed, _, sparse = _set_parts(t)
     reports = []
     for name, df in (("set_totals", st.set_totals(sparse, observed, valid)),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.columns import utc_date
 from shelfwatch.sources.schemas import CATCH_RECORDS, TOWS
 from shelfwatch.sources.stages import write_stage
 
@@ -37,7 +38,7 @@ def check_catch_records(records: DataFrame) -> DataFrame:
         ("missing_weight", F.col("round_weight_kg").isNotNull()),
         ("negative_weight", F.col("round_weight_kg") >= 0),
         ("year_mismatch", F.col("year") == F.year("landed_date")),
-        ("entered_before_landing", F.col("entered_at") >= F.to_timestamp(F.col("landed_date"))),
+        ("entered_before_landing", utc_date("entered_at") >= F.col("landed_date")),
     ])
     return records.dropDuplicates(["record_id"]).select(*CATCH_RECORDS.fieldNames(), reason.alias("reason"))
 

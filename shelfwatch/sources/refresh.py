@@ -18,10 +18,15 @@ from shelfwatch.sources.upsert import _exists
 
 
 def fingerprints(df: DataFrame, by: str = "year") -> DataFrame:
-    """Per partition value: rows and two sums of row hashes (order does not matter)."""
-    cols = sorted(c for c in df.columns if c != by)
-    h = F.xxhash64(*[F.col(c) for c in cols])
-    h2 = F.xxhash64(F.lit("salt"), *[F.col(c) for c in cols])
+    """Per partition value: rows and two sums of row hashes (order does not matter).
+
+    Doubles are taken to nine significant digits: the last bits of a sum depend on the
+    order in which Spark adds up, and would make equal results look changed.
+    """
+    cols = [F.format_string("%.8e", c) if t == "double" else F.col(c)
+            for c, t in sorted(df.dtypes) if c != by]
+    h = F.xxhash64(*cols)
+    h2 = F.xxhash64(F.lit("salt"), *cols)
     return df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"),
                               F.sum(h.cast("decimal(38,0)")).alias("h1"),
                               F.sum(h2.cast("decimal(38,0)")).alias("h2"))

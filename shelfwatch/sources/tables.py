@@ -23,13 +23,16 @@ class Tables:
     schema. A lookup table comes back with a broadcast hint once its row
     count is checked against `lookup_max_rows`, so joins against it never
     shuffle the large side; a lookup above the bound is left to the planner
-    (adaptive execution still broadcasts it if it turns out small).
+    (adaptive execution still broadcasts it if it turns out small). `end_year`
+    is the last year that jobs on these tables report.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lookup_max_rows: int = LOOKUP_MAX_ROWS):
+    def __init__(self, spark: SparkSession, root: str, lookup_max_rows: int = LOOKUP_MAX_ROWS,
+                 end_year: int = 2022):
         self.spark = spark
         self.root = root.rstrip("/")
         self.lookup_max_rows = lookup_max_rows
+        self.end_year = end_year
         self._seen: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:

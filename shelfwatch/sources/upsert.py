@@ -2,9 +2,9 @@
 
 The table is partitioned by a hash bucket of the key. A merge rewrites only
 the buckets its batch touches (dynamic partition overwrite): existing rows
-of those buckets whose key is not in the batch, plus the batch rows. The
-merged rows are checkpointed first, so the write never reads the partitions
-it replaces. Re-running a batch gives the same rows.
+of those buckets and the batch rows, of which each key keeps the one entered
+last, so an old batch that comes again changes nothing. The merged rows are checkpointed first, so the write never reads the partitions
+it replaces.
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ def merge_batch(spark: SparkSession, target: str, batch: DataFrame, key: str = "
         return
     touched = F.broadcast(new.select("bucket").distinct())
     current = spark.read.parquet(target).join(touched, "bucket", "left_semi")
-    kept = current.join(new.select(key), key, "left_anti")
-    merged = kept.select(*columns, "bucket").unionByName(new.select(*columns, "bucket")).checkpoint()
+    both = current.select(*columns).unionByName(new.select(*columns))
+    merged = _bucketed(_latest_per_key(both, key, order), key, buckets).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(target))
 

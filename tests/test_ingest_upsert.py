@@ -7,7 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from shelfwatch.sources import ingest, upsert
+from shelfwatch.operators import lengths, records
+from shelfwatch.plans import jobs
+from shelfwatch.sources import ingest, refresh, upsert
 from shelfwatch.sources.schemas import CATCH_RECORDS
 
 
@@ -53,3 +55,43 @@ def test_upsert_is_idempotent_and_keeps_latest(spark):
     upsert.merge_batch(spark, target, newer, buckets=4)
     cur = {r.record_id: r.round_weight_kg for r in upsert.read_current(spark, target).collect()}
     assert cur[1] == 200.0 and len(cur) == 5
+
+    # An older batch that comes again changes nothing.
+    upsert.merge_batch(spark, target, recs, buckets=4)
+    assert {r.record_id: r.round_weight_kg for r in upsert.read_current(spark, target).collect()} == cur
+
+
+def test_dates_are_utc_in_any_session(spark):
+    """Entered at 01:00 UTC on the landing day, which is the evening before in Halifax."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    df = spark.sql("""SELECT 1L AS record_id, 2004 AS year, DATE'2004-05-01' AS landed_date,
+                      TIMESTAMP'2004-05-01T01:00:00Z' AS entered_at, 5D AS round_weight_kg,
+                      'MAIN' AS category, '4X' AS division, '4XM' AS unit, 10 AS source_code""")
+    late = spark.sql("SELECT 1L AS record_id, 2004 AS year, TIMESTAMP'2005-06-01T01:00:00Z' AS entered_at")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Halifax")
+        assert ingest.check_catch_records(df).first().reason is None
+        assert records.late_records(late).first().days_late == 152
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_null_fish_number_counts_once(spark):
+    rows = [("NED2004001", 1, 10, None), ("NED2004001", 1, 10, None), ("NED2004001", 1, 10, 7)]
+    fish = spark.createDataFrame(rows, "mission string, set_no long, species int, fish_no long")
+    tows = fish.select("mission", "set_no").distinct()
+    assert lengths.eligible_species(fish, tows, more_than=0).first().n_fish == 2
+
+
+def test_fingerprints_ignore_the_last_bits_of_sums(spark):
+    a, b = ([(2004, x, "a")] for x in (0.1 + 0.2, 0.3))
+    one, two = (refresh.fingerprints(spark.createDataFrame(x, "year int, v double, k string")).first() for x in (a, b))
+    assert one == two
+    assert refresh.fingerprints(spark.createDataFrame([(2004, 0.3001, "a")], "year int, v double, k string")).first() != one
+
+
+def test_jobs_report_to_the_given_end_year(spark, small_dir):
+    years = {r.year for r in jobs.stratum_totals(spark, small_dir, end_year=2010).select("year").distinct().collect()}
+    assert max(years) <= 2010
+    fits = jobs.length_weight_fits(spark, small_dir, end_year=2024)
+    assert fits.agg({"year": "max"}).first()[0] == 2024
