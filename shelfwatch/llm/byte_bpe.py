@@ -30,7 +30,7 @@ _unusual = re.compile(r"[^\t-\r -\x7f\u00c0-\u024f]").search
 _split_latin = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+").findall
 
 _BYTE_CHARS = {b: 256 + b for b in range(256)}
-_REMEMBERED = 1 << 19
+_REMEMBERED = 1 << 17
 _PARTS_AT_ONCE = 100_000
 
 
@@ -114,14 +114,15 @@ def encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
-def encode_documents(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add `token_ids` (binary: little-endian unsigned 32-bit ids, no special tokens) and `n_tokens` (long).
 
     Every whole text is encoded, each match of the split pattern by itself. Null and
-    empty texts have no tokens. Columns of those two names are replaced.
+    empty texts have no tokens. Columns of those two names are replaced. Without `keep_text` the
+    result has no texts, which then needn't come back from the tasks that encode.
     """
     return add_columns(docs, text, "token_ids binary",
-                       lambda: lambda texts: [encoder(model)(texts)]) \
+                       lambda: lambda texts: [encoder(model)(texts)], keep_text) \
         .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
@@ -142,7 +143,8 @@ def vocabulary_model(folder: str | None = None, name: str = "byte_bpe_50k.tiktok
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and digest of what they decode to."""
     model = vocabulary_model()
-    encoded = encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return decode_documents(encoded.drop("text"), model).select(
+    encoded = encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), model,
+                               keep_text=False)
+    return decode_documents(encoded, model).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

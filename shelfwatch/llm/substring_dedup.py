@@ -225,7 +225,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     joined = docs.withColumn("__place", place).join(unique, "__place", "left") \
         .withColumn("__both", F.struct(F.col(text).alias("text"), F.col("__unique").alias("unique")))
     made = add_columns(joined.drop("__place", "__unique"), "__both",
-                       f"`{text}` string, n_words long, n_removed long, kept_sha256 string", start).drop("__both")
+                       f"`{text}` string, n_words long, n_removed long, kept_sha256 string", start, keep_input=False)
     return made.select(*[f"`{c}`" for c in docs.columns if c.lower() not in ("n_words", "n_removed", "kept_sha256")],
                        "n_words", "n_removed", "kept_sha256")
 
