@@ -47,12 +47,13 @@ def density_stats(df: DataFrame, keys: list[str], x: str = "x", quartiles: str =
 
 def kernel_density(df: DataFrame, keys: list[str], x: str = "x", weight: str | None = None,
                    grid: int = GRID, reach: float = 6.0, stats: DataFrame | None = None,
-                   quartiles: str = "exact") -> DataFrame:
+                   quartiles: str = "exact", beyond: bool = False) -> DataFrame:
     """Density of `x` per group on `grid` points from min to max (idx 1..grid).
 
     With `weight`, each value counts in proportion to its weight (weights are
     normalised per group); the bandwidth stays unweighted. `stats` may supply
-    (keys, n, lo, hi, bw) to evaluate over another range or bandwidth.
+    (keys, n, lo, hi, bw) to evaluate over another range or bandwidth. Values outside
+    that range are left out; with `beyond` they count, and reach into it.
     """
     # One row per group, read three times below: materialise it once.
     shared_dir(df.sparkSession)
@@ -61,9 +62,15 @@ def kernel_density(df: DataFrame, keys: list[str], x: str = "x", weight: str | N
     w = F.col(weight) if weight else F.lit(1.0)
     pts = (df.filter(F.col(x).isNotNull() & ~F.isnan(F.col(x)) & w.isNotNull()).select(*keys, F.col(x).alias("_x"), w.alias("_w"))
            .join(st, keys)
-           .filter(F.col("_x").between(F.col("lo"), F.col("hi")))
            .withColumn("_p", (F.col("_x") - F.col("lo")) / step))
-    k = F.least(F.floor("_p"), F.lit(grid - 2)).cast("int")
+    inside = F.col("_x").between(F.col("lo"), F.col("hi"))
+    if beyond:
+        # From more than a grid's width away nothing reaches the grid.
+        pts = pts.withColumn("_p", F.greatest(F.least("_p", F.lit(3.0 * grid)), F.lit(-2.0 * grid)))
+        k = F.when(inside, F.least(F.floor("_p"), F.lit(grid - 2))).otherwise(F.floor("_p")).cast("int")
+    else:
+        pts = pts.filter(inside)
+        k = F.least(F.floor("_p"), F.lit(grid - 2)).cast("int")
     frac = F.col("_p") - k
     binned = (pts.select(*keys, F.explode(F.array(
         F.struct(k.alias("k"), (F.col("_w") * (1 - frac)).alias("w")),
@@ -72,7 +79,7 @@ def kernel_density(df: DataFrame, keys: list[str], x: str = "x", weight: str | N
     total = Window.partitionBy(*keys)
     binned = binned.withColumn("w", F.col("w") / F.sum("w").over(total))
     span = F.least(F.ceil(F.lit(reach) * F.col("bw") / step), F.lit(grid - 1)).cast("int")
-    spread = (binned.join(st, keys)
+    spread = (binned.join(st, keys).filter((F.col("k") + span >= 0) & (F.col("k") - span <= grid - 1))
               .select(*keys, "k", "w", "bw", "lo", "hi",
                       F.explode(F.sequence(F.greatest(F.col("k") - span, F.lit(0)),
                                            F.least(F.col("k") + span, F.lit(grid - 1)))).alias("j"))

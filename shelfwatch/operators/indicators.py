@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions import constants as K
 from shelfwatch.functions.columns import safe_div
 from shelfwatch.operators.landings import LANDINGS_TABLE_SQL
-from shelfwatch.operators.survey import STRATIFIED_BIOMASS_BY_AREA_SQL
+from shelfwatch.operators.survey import (CORRECTED_SET_CATCH_SQL, STRATIFIED_BIOMASS_BY_AREA_SQL, STRATUM_MEANS_SQL,
+                                         TRAWLABLE_UNITS_SQL)
 
 ALL = "ALL"
 
@@ -45,18 +47,18 @@ def fishing_pressure(group_land: DataFrame, group_bio: DataFrame, kg_per_t: floa
                     safe_div(F.col("catch_t") * kg_per_t, F.col("biomass")).alias("pressure")))
 
 
-def _diversity_moments(survey: DataFrame) -> DataFrame:
-    pos = survey.filter(F.col("abundance") > 0)
-    return pos.groupBy("area", "year").agg(
+def _diversity_moments(species_rows: DataFrame, by=("area", "year"), weight: str = "abundance") -> DataFrame:
+    pos = species_rows.filter(F.col(weight) > 0)
+    return pos.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_species"),
-        F.sum("abundance").alias("_n"),
-        F.sum(F.col("abundance") * F.log(F.col("abundance"))).alias("_nlogn"))
+        F.sum(weight).alias("_n"),
+        F.sum(F.col(weight) * F.log(F.col(weight))).alias("_nlogn"))
 
 
-def shannon_diversity(survey: DataFrame) -> DataFrame:
-    """H = -sum p ln p over species with abundance > 0, as ln N - sum(n ln n) / N."""
-    m = _diversity_moments(survey)
-    return m.select("area", "year", "n_species",
+def shannon_diversity(species_rows: DataFrame, by=("area", "year"), weight: str = "abundance") -> DataFrame:
+    """H = -sum p ln p over species with `weight` > 0, as ln N - sum(n ln n) / N, per `by`."""
+    m = _diversity_moments(species_rows, by, weight)
+    return m.select(*by, "n_species",
                     (F.log("_n") - F.col("_nlogn") / F.col("_n")).alias("h"))
 
 
@@ -127,6 +129,27 @@ def long_term_means(series: DataFrame, value: str = "biomass", key: str = "grp",
                     F.when(F.col("n_years") == F.col("_span"), F.col("mean")).alias("mean")))
 
 
+def distribution_shift(corrected: DataFrame, sets: DataFrame, units: DataFrame, tows: DataFrame,
+                       first_year: int = K.FIRST_SERIES_YEAR) -> DataFrame:
+    """Change per decade of each species' biomass-weighted position, depth and temperature.
+
+    A tow weighs as much as the biomass that it stands for in its stratum: its catch times the
+    stratum's trawlable units, over the number of `sets` there. Strata without units are left out.
+    """
+    columns = {"lat": "lat", "lon": "lon", "depth_m": "depth", "bottom_temp": "temp"}
+    places = tows.dropDuplicates(["mission", "set_no"]).select("mission", "set_no", *columns)
+    rows = (corrected.filter(F.col("year") >= first_year)
+            .select("mission", "set_no", "year", "stratum", "species", "biomass")
+            .join(sets.join(units, ["year", "stratum"]), ["year", "stratum"])
+            .withColumn("_w", F.col("biomass") * F.col("units") / F.col("n_sets"))
+            .join(places, ["mission", "set_no"]))
+    yearly = rows.groupBy("species", "year").agg(*[_weighted_mean(c, "_w").alias(c) for c in columns])
+    return yearly.groupBy("species").agg(
+        F.count(F.lit(1)).alias("n_years"),
+        *[(F.regr_slope(F.col(c), F.col("year").cast("double")) * 10).alias(f"{name}_per_decade")
+          for c, name in columns.items()])
+
+
 def large_fish_indicator(by_length: DataFrame, cutoff: int = 60) -> DataFrame:
     """Share of biomass in fish longer than `cutoff` cm; placeholder lengths (-99) excluded."""
     rows = by_length.filter(F.col("length") > 0)
@@ -240,3 +263,23 @@ LONG_TERM_MEANS_SQL = f"""
 SELECT area, grp, COUNT(*) AS n_years, AVG(biomass) AS mean FROM ({GROUP_BIOMASS_SQL})
 GROUP BY area, grp
 """
+
+DISTRIBUTION_SHIFT_SQL = f"""
+WITH z AS ({CORRECTED_SET_CATCH_SQL}), u AS ({TRAWLABLE_UNITS_SQL}),
+m AS (SELECT DISTINCT year, stratum, n_sets FROM ({STRATUM_MEANS_SQL})),
+t AS (SELECT DISTINCT ON (mission, set_no) mission, set_no, lat, lon, depth_m, bottom_temp FROM tows),
+w AS (SELECT z.species, z.year, z.biomass * u.units / m.n_sets AS w, t.lat, t.lon, t.depth_m, t.bottom_temp
+      FROM z JOIN m ON m.year = z.year AND m.stratum = z.stratum JOIN u ON u.year = z.year AND u.stratum = z.stratum
+      JOIN t ON t.mission = z.mission AND t.set_no = z.set_no WHERE z.year >= 1970),
+y AS (SELECT species, year,
+             SUM(w * lat) / NULLIF(SUM(w) FILTER (lat IS NOT NULL), 0) AS lat,
+             SUM(w * lon) / NULLIF(SUM(w) FILTER (lon IS NOT NULL), 0) AS lon,
+             SUM(w * depth_m) / NULLIF(SUM(w) FILTER (depth_m IS NOT NULL), 0) AS depth,
+             SUM(w * bottom_temp) / NULLIF(SUM(w) FILTER (bottom_temp IS NOT NULL), 0) AS temp
+      FROM w GROUP BY species, year)
+SELECT species, COUNT(*) AS n_years, CASE WHEN COUNT(lat) > 1 THEN regr_slope(lat, year) * 10 END AS lat_per_decade,
+       CASE WHEN COUNT(lon) > 1 THEN regr_slope(lon, year) * 10 END AS lon_per_decade,
+       CASE WHEN COUNT(depth) > 1 THEN regr_slope(depth, year) * 10 END AS depth_per_decade,
+       CASE WHEN COUNT(temp) > 1 THEN regr_slope(temp, year) * 10 END AS temp_per_decade
+FROM y GROUP BY species
+"""

@@ -286,6 +286,31 @@ def stratified_by_area(totals: DataFrame, scales=K.AREA_SCALES, by=(),
             .agg(*[F.sum(f"total_{m}").alias(m) for m in measures]))
 
 
+def biomass_standard_errors(corrected: DataFrame, valid: DataFrame, units: DataFrame, scale: str = "nafo",
+                            first_year: int = K.FIRST_SERIES_YEAR) -> DataFrame:
+    """Stratified biomass per area, year and species with its standard error.
+
+    Tows without the species count as 0 but aren't written out: a stratum's squared deviations follow
+    from the mean and variance of the tows that have it. A stratum with a single tow (n_single)
+    adds to the biomass, not to the error.
+    """
+    sampled = sets_per_stratum(valid).filter(F.col("year") >= first_year).join(units, ["stratum", "year"])
+    strata = areas_from_strata(sampled, (scale,)).groupBy("area", "year").agg(
+        F.count(F.lit(1)).alias("n_strata"), F.count_if(F.col("n_sets") == 1).alias("n_single"))
+    caught = corrected.groupBy("year", "stratum", "species").agg(
+        F.count("biomass").alias("_k"), F.avg("biomass").alias("_m"), F.var_pop("biomass").alias("_v"))
+    n, k, m = F.col("n_sets"), F.col("_k"), F.col("_m")
+    squares = k * F.col("_v") + k * (n - k) / n * m * m
+    parts = caught.join(sampled, ["year", "stratum"]).select(
+        "year", "stratum", "species", (F.col("units") * k * m / n).alias("biomass"),
+        F.when(n >= 2, F.col("units") * F.col("units") * squares / (F.greatest(n - 1, F.lit(1)) * n)).alias("_var"))
+    sums = areas_from_strata(parts, (scale,)).groupBy("area", "year", "species").agg(
+        F.sum("biomass").alias("biomass"), F.sum("_var").alias("_var")).filter("biomass <> 0")
+    se = F.when(F.col("n_strata") > F.col("n_single"), F.sqrt(F.coalesce("_var", F.lit(0.0))))
+    return sums.join(strata, ["area", "year"]).select(
+        "area", "year", "species", "biomass", se.alias("se"), (se / F.col("biomass")).alias("cv"), "n_strata", "n_single")
+
+
 _NAFO_CASE = """CASE WHEN stratum BETWEEN 440 AND 442 THEN '4VN'
   WHEN stratum BETWEEN 443 AND 452 THEN '4VS' WHEN stratum BETWEEN 453 AND 466 THEN '4W'
   WHEN stratum BETWEEN 470 AND 478 OR stratum BETWEEN 480 AND 485 OR stratum BETWEEN 490 AND 495
@@ -323,3 +348,15 @@ SELECT g.*, COALESCE(z.abundance, 0.0) AS abundance, COALESCE(z.biomass, 0.0) AS
        COALESCE(z.q_abundance, 0.0) AS q_abundance, COALESCE(z.q_biomass, 0.0) AS q_biomass
 FROM g LEFT JOIN z ON z.mission = g.mission AND z.set_no = g.set_no AND z.species = g.species
 """
+
+BIOMASS_STANDARD_ERRORS_SQL = f"""
+WITH z AS ({ZERO_FILLED_SET_CATCH_SQL}), u AS ({TRAWLABLE_UNITS_SQL}),
+s AS (SELECT z.year, z.stratum, z.species, u.units, COUNT(*) AS n, AVG(z.biomass) AS m, var_samp(z.biomass) AS v
+      FROM z JOIN u ON u.year = z.year AND u.stratum = z.stratum WHERE z.year >= 1970
+      GROUP BY z.year, z.stratum, z.species, u.units),
+l AS (SELECT *, {_NAFO_CASE} AS area FROM s),
+e AS (SELECT area, year, species, SUM(units * m) AS biomass, sqrt(SUM(units * units * v / n) FILTER (n >= 2)) AS se,
+             COUNT(*) AS n_strata, COUNT(*) FILTER (n = 1) AS n_single
+      FROM l WHERE area IS NOT NULL GROUP BY area, year, species)
+SELECT area, year, species, biomass, se, se / biomass AS cv, n_strata, n_single FROM e WHERE biomass <> 0
+"""

@@ -13,13 +13,18 @@ is fitted per division and period. Two designs are offered:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import constants as K
+from shelfwatch.functions.columns import safe_div
 from shelfwatch.operators import forest as fr
 from shelfwatch.operators import indicators as ind
 from shelfwatch.operators import landings as ld
+from shelfwatch.operators import saved_forests as sf
 from shelfwatch.operators import survey as sv
 from shelfwatch.plans import jobs
 from shelfwatch.session import shared_dir
@@ -32,6 +37,9 @@ LENGTH_RESPONSES = ["mean_length", "lfi"]
 EXTRA_PREDICTORS = ["landings_tl", "landings_mti", "target_species"]
 EXTRA_RESPONSES = ["evenness", "lifespan"]
 RECENT_FROM = 1999
+# Climate series that cover all years, and those that begin with the recent period.
+CLIMATE = ["air_temperature", "amo", "cil_volume", "ice_volume", "nao_winter", "salinity", "stratification"]
+RECENT_CLIMATE = ["nitrate", "chlorophyll", "zooplankton_biomass", "bloom_start"]
 
 
 def _bottom_temp(t: Tables) -> DataFrame:
@@ -99,6 +107,48 @@ def design_table(spark: SparkSession, data_dir: str, period: str = "all") -> Dat
     return build_design(Tables(spark, data_dir), "all_eras", period)
 
 
+def with_climate(design: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add the yearly mean of each climate series to an (area, year) table.
+
+    Readings without an area hold for every area. A repeated reading_id counts once.
+    """
+    names = CLIMATE + RECENT_CLIMATE
+    series = F.lower(F.trim("series"))
+    sums = [f(F.when(series == c, F.col("value"))).alias(f"{c}_{kind}")
+            for c in names for kind, f in (("sum", F.sum), ("n", F.count))]
+    yearly = readings.dropDuplicates(["reading_id"]).groupBy("area", "year").agg(*sums)
+    everywhere = yearly.filter("area is null").drop("area")
+    everywhere = everywhere.select("year", *[F.col(c).alias(f"all_{c}") for c in everywhere.columns if c != "year"])
+    both = design.join(yearly, ["area", "year"], "left").join(everywhere, "year", "left")
+    total = lambda c: F.coalesce(c, F.lit(0)) + F.coalesce(f"all_{c}", F.lit(0))
+    return both.select(*design.columns, *[safe_div(total(f"{c}_sum"), total(f"{c}_n")).alias(c) for c in names])
+
+
+def climate_threshold_design(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Design rows with climate series, once for all years and once from 1999 on, when more series exist.
+
+    `complete` marks rows that have every predictor of their period.
+    """
+    t = Tables(spark, data_dir)
+    rows = with_climate(build_design(t), t.climate_readings).withColumn("period", F.explode(
+        F.when(F.col("year") >= RECENT_FROM, F.array(F.lit("all"), F.lit("recent"))).otherwise(F.array(F.lit("all")))))
+    recent = F.col("period") == "recent"
+    rows = rows.withColumns({c: F.when(recent, F.col(c)) for c in RECENT_CLIMATE})
+    has = lambda names: reduce(and_, [F.col(c).isNotNull() for c in names])
+    return rows.select("period", "area", "year", *PREDICTORS, *CLIMATE, *RECENT_CLIMATE, *RESPONSES,
+                       (has(PREDICTORS + CLIMATE) & (~recent | has(RECENT_CLIMATE))).alias("complete"))
+
+
+def saved_forest_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sf.saved_forest_curves(t.saved_shares, t.saved_sites)
+
+
+def saved_forest_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sf.saved_forest_densities(t.saved_shares, t.saved_sites)
+
+
 def forest_max_level(spark: SparkSession, data_dir: str) -> DataFrame:
     d = design_table(spark, data_dir).dropna(subset=PREDICTORS)
     return d.groupBy("area").agg(F.count(F.lit(1)).alias("n")) \
@@ -345,3 +395,20 @@ FROM ({DESIGN_TABLE_SQL})
 WHERE bottom_temp IS NOT NULL AND landings_all IS NOT NULL AND pressure_all IS NOT NULL
 GROUP BY area
 """
+
+CLIMATE_THRESHOLD_DESIGN_SQL = f"""
+WITH d AS ({DESIGN_TABLE_SQL}),
+r AS (SELECT DISTINCT ON (reading_id) lower(trim(series)) AS series, area, year, value FROM climate_readings),
+c AS (SELECT d.area, d.year, r.series, AVG(r.value) AS v
+      FROM d JOIN r ON r.year = d.year AND (r.area = d.area OR r.area IS NULL) GROUP BY d.area, d.year, r.series),
+w AS (SELECT area, year, {", ".join(f"MAX(v) FILTER (series = '{c}') AS {c}" for c in CLIMATE + RECENT_CLIMATE)}
+      FROM c GROUP BY area, year),
+p AS (SELECT 'all' AS period, * FROM d UNION ALL SELECT 'recent', * FROM d WHERE year >= 1999),
+j AS (SELECT p.*, {", ".join(f"w.{c}" for c in CLIMATE)},
+             {", ".join(f"CASE WHEN p.period = 'recent' THEN w.{c} END AS {c}" for c in RECENT_CLIMATE)}
+      FROM p LEFT JOIN w ON w.area = p.area AND w.year = p.year)
+SELECT period, area, year, {", ".join(PREDICTORS + CLIMATE + RECENT_CLIMATE + RESPONSES)},
+       {" AND ".join(f"{c} IS NOT NULL" for c in PREDICTORS + CLIMATE)}
+       AND (period = 'all' OR {" AND ".join(f"{c} IS NOT NULL" for c in RECENT_CLIMATE)}) AS complete
+FROM j
+"""

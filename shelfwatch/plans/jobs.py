@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwatch.functions import constants as K
+from shelfwatch.functions.columns import safe_div
 from shelfwatch.operators import density as dn
+from shelfwatch.operators import fleets as fl
 from shelfwatch.operators import indicators as ind
 from shelfwatch.operators import landings as ld
 from shelfwatch.operators import lengths as ln
@@ -493,6 +495,54 @@ def community_condition(spark: SparkSession, data_dir: str, end_year: int = 2022
     return ind.community_condition(_by_length_nafo(t), _fits(t), t.taxa)
 
 
+def ecosystem_indicators(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    """All indicators per scale, area and year, from survey rows corrected for catchability; saved by scale.
+
+    No area bears the name of another scale's, so (area, year) is the key throughout.
+    """
+    t, keys = Tables(spark, data_dir, end_year=end_year), ["area", "year"]
+    scales = ("nafo", "esswss", "shelf")
+    survey = staged(t, "adjusted_survey", lambda: _survey_table(t, scales).filter("variant = 'q' and not by_length")
+                    .select("scale", "area", "year", "species", "biomass", "abundance"))
+    landings = staged(t, "landings_rows", lambda: _landings_table(t).filter("catch_t is not null"))
+    shannon = ind.shannon_diversity(survey)
+    rows = survey.groupBy("scale", *keys).agg(F.sum("biomass").alias("biomass"))
+    for part in (landings.groupBy(*keys).agg(F.sum("catch_t").alias("landings")),
+                 shannon.select(*keys, "h"), ind.margalef_richness(survey), ind.heip_evenness(shannon),
+                 ind.community_trait_means(survey, t.taxa),
+                 ind.biomass_ratio(ind.group_biomass(survey, t.taxa)).withColumnRenamed("ratio", "invertebrate_ratio"),
+                 ind.landings_trophic_level(landings, t.taxa),
+                 ind.target_species_count(landings).withColumnRenamed("n_species", "n_target_species")):
+        rows = rows.join(part, keys, "left")
+    out = rows.withColumn("pressure", safe_div(F.col("landings") * 1000.0, "biomass")).select(
+        "scale", *keys, "biomass", "landings", "pressure", "h", "richness", "evenness", "trophic_level", "lifespan",
+        "invertebrate_ratio", "mtl", "mtl_325", "n_target_species")
+    return materialize(spark, out, run_dir(spark, "ecosystem_indicators"), ["scale"]).select(*out.columns)
+
+
+def biomass_standard_errors(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    t = Tables(spark, data_dir, end_year=end_year)
+    valid = _valid(t)
+    return sv.biomass_standard_errors(_corrected(t, valid), valid, sv.trawlable_units(t.strata, end_year=end_year))
+
+
+def distribution_shift(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    t = Tables(spark, data_dir, end_year=end_year)
+    valid = _valid(t)
+    return ind.distribution_shift(_corrected(t, valid), sv.sets_per_stratum(valid),
+                                  sv.trawlable_units(t.strata, end_year=end_year), t.tows)
+
+
+# ---------------------------------------------------------------------- fleets
+
+def discard_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fl.discard_diversity(Tables(spark, data_dir).fleet_trips)
+
+
+def observed_vessel_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.observed_vessel_percent(fl.observer_coverage(Tables(spark, data_dir).fleet_trips))
+
+
 # ----------------------------------------------------------- outputs, refresh
 
 SURVEY_PARTS = ("variant", "scale")

@@ -55,6 +55,18 @@ COMMERCIAL_CODES = _schema(("code", I), ("name", S), *[(f, I) for f in GROUP_FLA
 
 UNIT_AREAS = _schema(("unit", S), ("nafo", S), ("esswss", S), ("shelf", S))
 
+CLIMATE_READINGS = _schema(("reading_id", L), ("series", S), ("area", S), ("year", I), ("month", I), ("value", D))
+
+FLEET_TRIPS = _schema(("trip_id", L), ("vessel_id", L), ("fleet", S), ("landed_date", DATE),
+                      ("observed", T.BooleanType()),
+                      ("discards", T.ArrayType(_schema(("species", I), ("discard_kg", D)))))
+
+SAVED_SHARES = _schema(("forest_id", L), ("area", S), ("period", S), ("response", S), ("predictor", S),
+                       ("share_r2", D),
+                       ("splits", T.ArrayType(_schema(("tree", I), ("split_value", D), ("gain", D)))))
+
+SAVED_SITES = _schema(("forest_id", L), ("year", I), ("predictor", S), ("value", D))
+
 SCHEMAS: dict[str, T.StructType] = {
     "tows": TOWS,
     "catches": CATCHES,
@@ -68,6 +80,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "code_maps": CODE_MAPS,
     "commercial_codes": COMMERCIAL_CODES,
     "unit_areas": UNIT_AREAS,
+    "climate_readings": CLIMATE_READINGS,
+    "fleet_trips": FLEET_TRIPS,
+    "saved_shares": SAVED_SHARES,
+    "saved_sites": SAVED_SITES,
 }
 
 # Small lookup tables of constant size: safe to broadcast at any data scale.

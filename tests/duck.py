@@ -7,7 +7,8 @@ import math
 import duckdb
 
 TABLES = ("tows", "catches", "specimens", "strata", "taxa", "landings_summary", "sub_trips",
-          "trip_catches", "catch_records", "code_maps", "commercial_codes", "unit_areas")
+          "trip_catches", "catch_records", "code_maps", "commercial_codes", "unit_areas",
+          "climate_readings", "fleet_trips", "saved_shares", "saved_sites")
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import pytest
 
+from shelfwatch.operators import fleets as fl
 from shelfwatch.operators import indicators as ind
 from shelfwatch.operators import landings as ld
 from shelfwatch.operators import lengths as ln
 from shelfwatch.operators import records as rec
+from shelfwatch.operators import saved_forests as sf
 from shelfwatch.operators import series as se
 from shelfwatch.operators import survey as sv
+from shelfwatch.plans import forest_jobs as fj
 from shelfwatch.plans import jobs
 from shelfwatch.sources import ingest, upsert
 from tests.duck import connect, same_rows
@@ -69,6 +72,12 @@ CASES = [
     ("ingest_tows", jobs.ingest_tows, ingest.INGEST_TOWS_SQL),
     ("ingest_catch_records", jobs.ingest_catch_records, ingest.INGEST_CATCH_RECORDS_SQL),
     ("late_landing_records", jobs.late_landing_records, rec.LATE_LANDING_RECORDS_SQL),
+    ("biomass_standard_errors", jobs.biomass_standard_errors, sv.BIOMASS_STANDARD_ERRORS_SQL),
+    ("distribution_shift", jobs.distribution_shift, ind.DISTRIBUTION_SHIFT_SQL),
+    ("discard_diversity", jobs.discard_diversity, fl.DISCARD_DIVERSITY_SQL),
+    ("observed_vessel_percent", jobs.observed_vessel_percent, fl.OBSERVED_VESSEL_PERCENT_SQL),
+    ("climate_threshold_design", fj.climate_threshold_design, fj.CLIMATE_THRESHOLD_DESIGN_SQL),
+    ("saved_forest_curves", fj.saved_forest_curves, sf.SAVED_FOREST_CURVES_SQL),
     ("catch_record_upsert", jobs.catch_record_upsert, upsert.CATCH_RECORD_UPSERT_SQL),
 ]
 
