@@ -395,14 +395,13 @@ def late_landing_records(spark: SparkSession, data_dir: str, grace_days: int = 9
     return rec.late_records(Tables(spark, data_dir).catch_records, grace_days)
 
 
-def catch_record_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2015-01-01 00:00:00",
-                        buckets: int = 64) -> DataFrame:
+def catch_record_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2015-01-01 00:00:00") -> DataFrame:
     """Merge landing records into a keyed table in two batches split at `cutoff` (by entry time)."""
     records = Tables(spark, data_dir).catch_records
     target = f"{run_dir(spark, 'catch_record_upsert')}/records"
     at = F.to_timestamp(F.lit(cutoff))
     for batch in (records.filter(F.col("entered_at") <= at), records.filter(F.col("entered_at") > at)):
-        upsert.merge_batch(spark, target, batch, buckets=buckets)
+        upsert.merge_batch(spark, target, batch)
     return upsert.read_current(spark, target).select(*records.columns)
 
 

@@ -1,10 +1,11 @@
 """Keyed upsert of landing records into a Parquet table, one current row per key.
 
-The table is partitioned by a hash bucket of the key. A merge rewrites only
-the buckets its batch touches (dynamic partition overwrite): existing rows
-of those buckets and the batch rows, of which each key keeps the one entered
-last, so an old batch that comes again changes nothing. The merged rows are checkpointed first, so the write never reads the partitions
-it replaces.
+The table is partitioned by the year under which a key was first merged, its home, and a
+key stays in its home even if a correction changes the year; 0 stands for no year. A merge therefore rewrites
+only the homes that its batch touches (dynamic partition overwrite): a batch of new
+landings leaves the files of all earlier years as they are. Of the rows of a key the one
+entered last is kept, so an old batch that comes again changes nothing. The merged rows
+are checkpointed first, so the write never reads the partitions it replaces.
 """
 
 from __future__ import annotations
@@ -14,9 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.session import shared_dir
 
-
-def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+HOME = "home_year"
 
 
 def _latest_per_key(batch: DataFrame, key: str, order: str) -> DataFrame:
@@ -32,25 +31,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _write(df: DataFrame, target: str) -> None:
+    (df.hint("rebalance", HOME).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(HOME).parquet(target))
+
+
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame, key: str = "record_id",
-                order: str = "entered_at", buckets: int = 64) -> None:
-    """Insert or update `batch` rows into the keyed table at `target`."""
+                order: str = "entered_at", year: str = "year") -> None:
+    """Insert or update `batch` rows into the keyed table at `target`.
+
+    Looking up the homes of a batch reads only the keys of the table.
+    """
     shared_dir(spark)
     columns = batch.columns
-    new = _bucketed(_latest_per_key(batch, key, order), key, buckets)
+    new = _latest_per_key(batch, key, order)
     if not _exists(spark, target):
-        new.write.partitionBy("bucket").parquet(target)
+        _write(new.withColumn(HOME, F.coalesce(year, F.lit(0))), target)
+        return
+    current = spark.read.parquet(target)
+    placed = (new.join(current.select(key, HOME), key, "left")
+              .select(*columns, F.coalesce(HOME, year, F.lit(0)).alias(HOME)).checkpoint())
+    # One value per year, so that the scan below lists no other partitions.
+    touched = [r[0] for r in placed.select(HOME).distinct().collect()]
+    if not touched:
         return
-    touched = F.broadcast(new.select("bucket").distinct())
-    current = spark.read.parquet(target).join(touched, "bucket", "left_semi")
-    both = current.select(*columns).unionByName(new.select(*columns))
-    merged = _bucketed(_latest_per_key(both, key, order), key, buckets).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target))
+    both = current.where(F.col(HOME).isin(touched)).select(*columns, HOME).unionByName(placed)
+    _write(_latest_per_key(both, key, order).checkpoint(), target)
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop("bucket")
+    return spark.read.parquet(target).drop(HOME)
 
 
 CATCH_RECORD_UPSERT_SQL = "SELECT DISTINCT ON (record_id) * FROM catch_records"

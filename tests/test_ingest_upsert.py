@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -45,22 +47,41 @@ def test_ingest_splits_clean_and_quarantine(spark):
 def test_upsert_is_idempotent_and_keeps_latest(spark):
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
     recs = _records(spark).filter(F.col("record_id") != 2)
-    upsert.merge_batch(spark, target, recs, buckets=4)
+    upsert.merge_batch(spark, target, recs)
     first = sorted(tuple(r) for r in upsert.read_current(spark, target).select(*recs.columns).collect())
-    upsert.merge_batch(spark, target, recs, buckets=4)
+    upsert.merge_batch(spark, target, recs)
     again = sorted(tuple(r) for r in upsert.read_current(spark, target).select(*recs.columns).collect())
     assert first == again and len(first) == 5
     newer = spark.createDataFrame([(1, 2004, dt.date(2004, 5, 1), dt.datetime(2007, 1, 1), "4X", "4XM", 10, 200.0,
                                     "MAIN")], CATCH_RECORDS)
-    upsert.merge_batch(spark, target, newer, buckets=4)
+    upsert.merge_batch(spark, target, newer)
     cur = {r.record_id: r.round_weight_kg for r in upsert.read_current(spark, target).collect()}
     assert cur[1] == 200.0 and len(cur) == 5
 
     # An older batch that comes again changes nothing.
-    upsert.merge_batch(spark, target, recs, buckets=4)
+    upsert.merge_batch(spark, target, recs)
     assert {r.record_id: r.round_weight_kg for r in upsert.read_current(spark, target).collect()} == cur
 
 
+def test_upsert_leaves_other_years_alone(spark):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    recs = _records(spark)
+    upsert.merge_batch(spark, target, recs)
+    files = lambda year: {p: os.path.getmtime(p) for p in glob.glob(f"{target}/home_year={year}/*.parquet")}
+    before = {y: files(y) for y in (2004, 2005, 2006)}
+    assert all(before.values())
+    # A correction moves record 4 to 2004: it still has one row, and only its first year is written anew.
+    moved = spark.createDataFrame([(4, 2004, dt.date(2004, 6, 1), dt.datetime(2008, 1, 1), None, None, 10, 6.0, None)],
+                                  CATCH_RECORDS)
+    upsert.merge_batch(spark, target, moved)
+    rows = {r.record_id: r for r in upsert.read_current(spark, target).collect()}
+    assert upsert.read_current(spark, target).count() == len(rows) == 6
+    assert (rows[4].year, rows[4].round_weight_kg) == (2004, 6.0)
+    assert [files(y) == before[y] for y in (2004, 2005, 2006)] == [True, False, True]
+    upsert.merge_batch(spark, target, moved.limit(0))
+    assert upsert.read_current(spark, target).count() == 6
+
+
 def test_dates_are_utc_in_any_session(spark):
     """Entered at 01:00 UTC on the landing day, which is the evening before in Halifax."""
     zone = spark.conf.get("spark.sql.session.timeZone")
