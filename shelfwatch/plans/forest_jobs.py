@@ -24,6 +24,7 @@ from shelfwatch.functions.columns import safe_div
 from shelfwatch.operators import forest as fr
 from shelfwatch.operators import indicators as ind
 from shelfwatch.operators import landings as ld
+from shelfwatch.operators import model_store as ms
 from shelfwatch.operators import saved_forests as sf
 from shelfwatch.operators import survey as sv
 from shelfwatch.plans import jobs
@@ -139,6 +140,27 @@ def climate_threshold_design(spark: SparkSession, data_dir: str) -> DataFrame:
                        (has(PREDICTORS + CLIMATE) & (~recent | has(RECENT_CLIMATE))).alias("complete"))
 
 
+def threshold_model_store(spark: SparkSession, data_dir: str, store: str | None = None,
+                          n_trees: int = 1500) -> DataFrame:
+    """Fit and save a forest per period, division and indicator, on fishing and climate pressures.
+
+    Models whose training rows are as they were when saved in `store` are loaded, not trained again.
+    Without `store`, models are kept in the session's shared folder. Returns one row per model.
+    """
+    store = store or f"{shared_dir(spark)}/shelfwatch/threshold_models"
+    of_all = PREDICTORS + CLIMATE
+    rows = (climate_threshold_design(spark, data_dir).where("complete")
+            .select("period", "area", F.col("year").alias("row_id"),
+                    F.when(F.col("period") == "recent", F.array(*of_all, *RECENT_CLIMATE))
+                    .otherwise(F.array(*of_all)).alias("x"),
+                    F.explode(F.array(*[F.struct(F.lit(r).alias("response"), F.col(r).alias("y")) for r in RESPONSES]))
+                    .alias("_r"))
+            .select("period", "area", "_r.response", "row_id", "x", "_r.y").where("y is not null"))
+    return ms.train_changed(rows, ["period", "area", "response"], store.rstrip("/"), n_trees).select(
+        "period", "area", "response", F.col("n_rows").alias("n_years"), F.col("first_row").alias("first_year"),
+        F.col("last_row").alias("last_year"), "max_level", "r2")
+
+
 def saved_forest_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return sf.saved_forest_curves(t.saved_shares, t.saved_sites)

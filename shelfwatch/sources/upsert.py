@@ -1,11 +1,12 @@
 """Keyed upsert of landing records into a Parquet table, one current row per key.
 
-The table is partitioned by the year under which a key was first merged, its home, and a
-key stays in its home even if a correction changes the year; 0 stands for no year. A merge therefore rewrites
-only the homes that its batch touches (dynamic partition overwrite): a batch of new
-landings leaves the files of all earlier years as they are. Of the rows of a key the one
-entered last is kept, so an old batch that comes again changes nothing. The merged rows
-are checkpointed first, so the write never reads the partitions it replaces.
+The table is partitioned by the year under which a key was first merged, its home (0 if
+it has no year), and a key stays in its home even if a correction changes the year. A
+merge therefore rewrites only the homes that its batch touches (dynamic partition
+overwrite): a batch of new landings leaves the files of all earlier years as they are. Of
+the rows of a key the one entered last is kept, so an old batch that comes again changes
+nothing. The merged rows are checkpointed first, so the write never reads the partitions
+it replaces.
 """
 
 from __future__ import annotations
