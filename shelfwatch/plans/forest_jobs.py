@@ -16,7 +16,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import constants as K
@@ -336,16 +336,56 @@ def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fc().model_performance(f.obs, f.fit)
 
 
-def gradient_forest_thresholds(spark: SparkSession, data_dir: str, n_trees: int = 1500) -> DataFrame:
-    """Forests per division on pressures, with length-based responses too, down to thresholds.
+def with_lags(design: DataFrame, column: str, years: int) -> DataFrame:
+    """Add `column` as it was 1 to `years` years before, NULL where the table has no such year."""
+    before = lambda k: Window.partitionBy("area").orderBy("year").rangeBetween(-k, -k)
+    return design.withColumns({f"{column}_lag{k}": F.max(column).over(before(k)) for k in range(1, years + 1)})
 
-    Per (model, predictor): weighted importance, the predictor value where the
-    split-to-data density ratio peaks, the ratio there and its level of one.
+
+def threshold_curves(f: Forest) -> DataFrame:
+    """Per (model, predictor) on one grid: cumulative importance, densities and their ratio.
+
+    `is_threshold` marks the place where the ratio peaks. Densities and ratio are NULL for
+    predictors without importance; predictors that no tree splits on have no rows.
     """
-    fc = _fc()
-    f = _forest(spark, data_dir, n_trees=n_trees, length_responses=True)
-    w = _weighted(f)
-    return fc.thresholds(fc.density_ratio(f.splits, f.obs, w), w)
+    fc, keys = _fc(), ["model", "predictor"]
+    weighted = _weighted(f)
+    ratio = fc.density_ratio(f.splits, f.obs, weighted).checkpoint()
+    overall = _curves(f).filter(F.col("response").isNull()).select(*keys, "x", "y")
+    curve = fc.interpolate(overall, ratio.select(*keys, "idx", "x"), keys)
+    peak = fc.thresholds(ratio, weighted).select(*keys, "importance", "threshold")
+    number = lambda c: F.when(~F.isnan(c), F.col(c))
+    return (ratio.join(curve.select(*keys, "idx", "y"), [*keys, "idx"], "left").join(peak, keys)
+            .select(*keys, "importance", "idx", "x", F.coalesce("y", F.lit(0.0)).alias("cumulative_importance"),
+                    number("d_split").alias("split_density"), F.col("d_data").alias("data_density"),
+                    number("ratio_norm").alias("ratio"), number("level").alias("level"),
+                    (number("ratio_norm").isNotNull() & (F.col("x") == F.col("threshold"))).alias("is_threshold")))
+
+
+def gradient_forest_thresholds(spark: SparkSession, data_dir: str, n_trees: int = 1500,
+                               pressures: DataFrame | None = None) -> DataFrame:
+    """Forests per division and period, with length-based responses too, down to thresholds.
+
+    The period `all` has the predictors that cover every survey year: bottom temperature and its
+    values one and two years before. `recent`, from 1999 on, has those and the pressures of landing records.
+    `pressures` (area, year, one column per series) adds outside series to both. Returns the columns of
+    `threshold_curves`, with the model as area and period.
+    """
+    t = Tables(spark, data_dir)
+    design = with_lags(build_design(t, "record", length_responses=True, extended=True), "bottom_temp", 2)
+    long = ["bottom_temp", "bottom_temp_lag1", "bottom_temp_lag2"]
+    if pressures is not None:
+        design = design.join(pressures, ["area", "year"], "left")
+        long += [c for c in pressures.columns if c not in ("area", "year")]
+    shared_dir(spark)
+    design = design.checkpoint()
+    recent = long + [p for p in PREDICTORS + EXTRA_PREDICTORS if p not in long]
+    responses = RESPONSES + EXTRA_RESPONSES + LENGTH_RESPONSES
+    parts = [threshold_curves(Forest(rows, predictors, responses, n_trees)).withColumn("period", F.lit(period))
+             for period, rows, predictors in (("all", design, long),
+                                              ("recent", design.filter(F.col("year") >= RECENT_FROM), recent))]
+    both = parts[0].unionByName(parts[1])
+    return both.select(F.col("model").alias("area"), "period", *[c for c in both.columns if c not in ("model", "period")])
 
 
 def indicator_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
