@@ -10,6 +10,7 @@ import base64
 import os
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -114,24 +115,41 @@ def encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
-def encode_documents(docs: DataFrame, model: bytes, text: str = "text", keep_text: bool = True) -> DataFrame:
+def decoder(pieces: sentencepiece.SentencePieceProcessor) -> Callable[[bytes | None], bytes]:
+    """A function from little-endian unsigned 32-bit ids to the bytes that they stand for."""
+    token = [from_piece(pieces.id_to_piece(i)) for i in range(pieces.get_piece_size() - 1)].__getitem__
+    return lambda ids: b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
+def encode_documents(docs: DataFrame, model: bytes, text: str = "text", keep_text: bool = True,
+                     decode: bool = False) -> DataFrame:
     """Add `token_ids` (binary: little-endian unsigned 32-bit ids, no special tokens) and `n_tokens` (long).
 
     Every whole text is encoded, each match of the split pattern by itself. Null and
     empty texts have no tokens. Columns of those two names are replaced. Without `keep_text` the
-    result has no texts, which then needn't come back from the tasks that encode.
+    result has no texts, which then needn't come back from the tasks that encode. With `decode` it also has
+    `decoded`, as `decode_documents` adds it, made by the same worker processes.
     """
-    return add_columns(docs, text, "token_ids binary",
-                       lambda: lambda texts: [encoder(model)(texts)], keep_text) \
+    def start():
+        encode = encoder(model)
+        if not decode:
+            return lambda texts: [encode(texts)]
+        back = decoder(encode.pieces)
+
+        def both(texts: list) -> list:
+            ids = encode(texts)
+            return [ids, [back(x) for x in ids]]
+        return both
+
+    return add_columns(docs, text, "token_ids binary" + ", decoded binary" * decode, start, keep_text) \
         .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 def decode_documents(encoded: DataFrame, model: bytes, token_ids: str = "token_ids") -> DataFrame:
     """Add `decoded` (binary), the bytes that the ids stand for. Null ids give no bytes."""
     def start():
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        token = [from_piece(pieces.id_to_piece(i)) for i in range(pieces.get_piece_size() - 1)].__getitem__
-        return lambda rows: [[b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in rows]]
+        back = decoder(sentencepiece.SentencePieceProcessor(model_proto=model))
+        return lambda rows: [[back(ids) for ids in rows]]
     return add_columns(encoded, token_ids, "decoded binary", start)
 
 
@@ -142,9 +160,7 @@ def vocabulary_model(folder: str | None = None, name: str = "byte_bpe_50k.tiktok
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and digest of what they decode to."""
-    model = vocabulary_model()
-    encoded = encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), model,
-                               keep_text=False)
-    return decode_documents(encoded, model).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_documents(docs, vocabulary_model(), keep_text=False, decode=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
