@@ -94,6 +94,10 @@ def test_tokens_match_the_reference_encoder_and_decode(docs, spark, vocabulary):
         ids = expected.encode_ordinary(r.text or "")
         assert bytes(r.token_ids) == b"".join(i.to_bytes(4, "little") for i in ids) and r.n_tokens == len(ids)
         assert bytes(r.decoded) == (r.text or "").encode()
+    at_once = byte_bpe.encode_documents(both, model, keep_text=False, decode=True)
+    assert "text" not in at_once.columns
+    assert {r.doc_id: bytes(r.decoded) for r in at_once.collect()} == \
+        {r.doc_id: (r.text or "").encode() for r in both.collect()}
 
 
 def test_passages_are_found_within_the_edit_budget(spark):
