@@ -10,7 +10,11 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections import Counter
+from collections.abc import Iterable
+from copy import copy
 from functools import lru_cache
+from itertools import accumulate, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +29,21 @@ from shelfwatch.session import shared_dir
 SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
          "!": "i", "+": "t", "|": "il"}
 _SIGN = "".join(map(re.escape, SIGNS))
+_CHAR = r"(?:[^\W_]|[@$!+|])"
 # A word with a sign before or between letters, or with a letter three times in a row.
-_DISGUISED = re.compile(rf"(?<![\w@$!+|])(?=[^\W_]*[{_SIGN}]+[^\W\d_]|[^\W\d_]*([^\W\d_])\1\1)(?:[^\W_]|[{_SIGN}])+")
+_DISGUISED = re.compile(rf"(?<![\w@$!+|])(?={_CHAR}*[{_SIGN}][^\W\d_]|[^\W\d_]*([^\W\d_])\1\1){_CHAR}++")
 # Single letters or signs set apart, at least four.
-_SPACED = re.compile(rf"(?<![^\s])(?:(?:[^\W_]|[{_SIGN}])[ .\-_*]){{3,}}(?:[^\W_]|[{_SIGN}])(?![^\s.,;:!?])")
+_GAP = r"[\s.\-_*]"
+_SPACED = re.compile(rf"(?<![^\W_])(?:{_CHAR}{_GAP}++){{3,}}{_CHAR}(?![^\W_]|[@$!+|]+[^\W_])")
+# A character with its repeats, which may be set apart, and the gap after them.
+_PARTS = re.compile(rf"(.)((?:{_GAP}*+\1)*)({_GAP}*)", re.S)
 _WORDS = re.compile(r"[^\W\d_]+")
 _SYMBOLS = 64
 _STEMS = (4, 5, 6)
+# Characters decoded at once, and how many more are looked at to choose their readings.
+_PIECE, _AHEAD = 2000, 50
+# The longest word looked for among letters set apart.
+_LONGEST = 40
 
 
 def symbols(text: str) -> np.ndarray:
@@ -42,55 +54,161 @@ def symbols(text: str) -> np.ndarray:
 
 
 class CharacterModel:
-    """Log-probability of a character after the two before it, from counts of triples."""
+    """Log-probability of a character after the two before it, from counts of triples, and of common words."""
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: np.ndarray, words: dict[str, int] | None = None):
         three = counts.reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS).astype(np.float64)
         two = three.sum(axis=0)
         one = two.sum(axis=0) + 1
         pair = (two + 20 * one / one.sum()) / (two.sum(axis=1, keepdims=True) + 20)
         self.log = np.log((three + 5 * pair) / (three.sum(axis=2, keepdims=True) + 5)).tolist()
-
-    def restore(self, word: str, sign_cost: float = 1.0, repeat_cost: float = 0.5) -> str:
-        """The likeliest plain form of a disguised word: the best path through its lattice of readings."""
-        parts = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", re.sub(r"[ .\-_*]", "", word.lower()))]
-        best = {(0, 0): (0.0, "")}
-        for char, n in parts:
-            readings = SIGNS.get(char, char)
-            ahead: dict[tuple[int, int], tuple[float, str]] = {}
-            for letter in readings:
-                code = int(symbols(letter)[0])
-                cost = sign_cost * (letter != char) * min(n, 2)
-                for times in range(1, min(n, 2) + 1):
-                    for (a, b), (score, path) in best.items():
-                        x, y, total = a, b, score - cost - repeat_cost * (n > 2) - 3 * (times < n == 2)
-                        for _ in range(times):
-                            total += self.log[x][y][code]
-                            x, y = y, code
-                        if total > ahead.get((x, y), (-math.inf, ""))[0]:
-                            ahead[x, y] = total, path + letter * times
+        total = sum((words or {}).values())
+        self.words = {word: math.log(n / total) for word, n in (words or {}).items()}
+
+    def with_words(self, words: Iterable[str]) -> CharacterModel:
+        """The same model that also knows `words`, as likely as the rarest if they are new."""
+        more = copy(self)
+        more.words = dict.fromkeys(words, min(self.words.values(), default=-10.0)) | self.words
+        return more
+
+    def restore(self, run: str, sign_cost: float = 1.0, repeat_cost: float = 0.5, gap_cost: float = 3.0) -> list[str]:
+        """The likeliest plain words of a disguised word or of letters set apart.
+
+        The letters are the best path through the lattice of readings, where each gap is either dropped
+        or a space between words; a gap wider than the narrowest costs `gap_cost` to drop. Letters set
+        apart are then divided into the likeliest words, and also returned as one where they are few
+        enough, which may be a new form of a known word. Long runs are decoded piece by piece, each
+        going on from the readings chosen before it.
+        """
+        run = run.lower()
+        narrow = min(map(len, re.findall(f"{_GAP}+", run)), default=0)
+        matches, text, last, wide = _PARTS.finditer(run), [], (0, 0), []
+        parts = list(islice(matches, _PIECE + _AHEAD))
+        while parts:
+            chosen = self._path([self._readings(m, narrow, sign_cost, repeat_cost, gap_cost) for m in parts], last)
+            done = len(parts) if len(parts) <= _AHEAD else min(_PIECE, len(parts))
+            text += chosen[:done]
+            wide += [len(m[3]) > narrow for m in parts[:done]]
+            last = tuple([0, 0, *symbols("".join(text[-2:])).tolist()][-2:])
+            parts = parts[done:] + list(islice(matches, done))
+        if not narrow:
+            return ["".join(text)]
+        letters = [part.replace(" ", "") for part in text]
+        ends = compress(accumulate(map(len, letters)), wide)
+        words, whole = self._divided("".join(letters), set(ends), gap_cost), "".join(letters)
+        return words + [whole] * (len(words) > 1 and len(whole) <= _LONGEST)
+
+    def _divided(self, letters: str, wide: set[int], gap_cost: float, new_word: float = 4.0) -> list[str]:
+        """The likeliest words that make up `letters`; one not among the common words costs `new_word` more than its letters."""
+        found, start = [], 0
+        while start < len(letters):
+            piece = letters[start:start + _PIECE + _AHEAD]
+            codes = [0, 0, *symbols(piece).tolist()]
+            # Price of all letters up to each place, and of the wide gaps passed.
+            inner = [0.0, *accumulate(self.log[x][y][z] for x, y, z in zip(codes, codes[1:], codes[2:]))]
+            gaps = [0, *accumulate(start + k in wide for k in range(1, len(piece) + 1))]
+            best = [(0.0, 0)]
+            for end in range(1, len(piece) + 1):
+                choices = []
+                for at in range(max(0, end - _LONGEST), end):
+                    price = self.words.get(piece[at:end])
+                    if price is None:
+                        a, b = codes[at + 2], codes[at + 3] if end - at > 1 else 0
+                        price = self.log[0][0][a] - new_word + (self.log[0][a][b] if b else 0) \
+                            + inner[end] - inner[min(at + 2, end)] + self.log[codes[end] if end - at > 1 else 0][codes[end + 1]][0]
+                    choices.append((best[at][0] + price - gap_cost * (gaps[end - 1] - gaps[at]), at))
+                best.append(max(choices))
+            ends = [len(piece)]
+            while ends[-1]:
+                ends.append(best[ends[-1]][1])
+            ends = ends[::-1]
+            if start + len(piece) < len(letters):
+                ends = [end for end in ends if end <= _PIECE]
+            found += [piece[a:b] for a, b in zip(ends, ends[1:])]
+            start += ends[-1]
+        return found
+
+    @staticmethod
+    def _readings(part: re.Match, narrow: int, sign_cost: float, repeat_cost: float,
+                  gap_cost: float) -> list[tuple[str, float]]:
+        """What a character with its repeats and the gap after them may stand for, each with its cost."""
+        char, repeats, gap = part.groups()
+        n = 1 + repeats.count(char)
+        found = []
+        for letter in SIGNS.get(char, char):
+            cost = sign_cost * (letter != char) * min(n, 2) + repeat_cost * (n > 2)
+            found += [(letter * times, cost + 3 * (times < n == 2)) for times in range(1, min(n, 2) + 1)]
+            if len(repeats) >= n:
+                found += [(f"{letter * a} {letter * b}", cost) for a, b in ((1, 1), (1, 2), (2, 1)) if a + b <= n]
+        if not gap:
+            return found
+        return [(text + space, cost + gap_cost * (not space and len(gap) > narrow))
+                for text, cost in found for space in ("", " ")]
+
+    def _path(self, parts: list[list[tuple[str, float]]], last: tuple[int, int]) -> list[str]:
+        """The likeliest reading of each part, after two characters with the codes `last`."""
+        best = {last: (0.0, None)}
+        for readings in parts:
+            ahead: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for text, cost in readings:
+                codes = _codes(text)
+                for (x, y), (score, path) in best.items():
+                    total = score - cost
+                    for code in codes:
+                        total += self.log[x][y][code]
+                        x, y = y, code
+                    if (x, y) not in ahead or total > ahead[x, y][0]:
+                        ahead[x, y] = total, (path, text)
             best = ahead
-        return max((score + self.log[a][b][0], path) for (a, b), (score, path) in best.items())[1]
+        # The end of a word is priced once, whether or not a space was read there.
+        path = max(((score + (self.log[a][b][0] if b else 0), path) for (a, b), (score, path) in best.items()),
+                   key=lambda found: found[0])[1]
+        chosen = []
+        while path:
+            path, text = path
+            chosen.append(text)
+        return chosen[::-1]
+
+
+@lru_cache(maxsize=10_000)
+def _codes(text: str) -> tuple[int, ...]:
+    return tuple(symbols(text).tolist())
 
 
-def character_model(docs: DataFrame, text: str = "text") -> CharacterModel:
-    """Count character triples over all whole texts; each task sends the sums of its own."""
+def character_model(docs: DataFrame, text: str = "text", common: int = 100_000) -> CharacterModel:
+    """Count character triples over all whole texts; each task sends the sums of its own.
+
+    The `common` likeliest words are estimated from about the first million characters of each task.
+    """
+    shared_dir(docs.sparkSession)
+
     def count(batches):
-        sums = np.zeros(_SYMBOLS ** 3, np.int64)
+        sums, words, seen = np.zeros(_SYMBOLS ** 3, np.int64), Counter(), 0
         for batch in batches:
             for value in batch.column(0).to_pylist():
+                if value and seen < 1 << 20:
+                    words.update(_WORDS.findall(value[:1 << 20].lower()))
+                    seen += len(value)
                 for at in range(0, len(value or ""), 1 << 20):
                     codes = np.r_[0, 0, symbols(value[at:at + (1 << 20)]), 0]
                     sums += 0 if len(codes) < 4 else np.bincount(
                         codes[:-2] * _SYMBOLS ** 2 + codes[1:-1] * _SYMBOLS + codes[2:], minlength=len(sums)) \
                         if len(codes) > 50_000 else _added(sums, codes)
         codes = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int32)), pa.array(sums[codes])], ["code", "n"])
-
+        names = ["code", "word", "n"]
+        yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int32)), pa.nulls(len(codes), pa.string()),
+                                          pa.array(sums[codes])], names)
+        short = {word: n for word, n in words.items() if len(word) <= _LONGEST}
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(short), pa.int32()), pa.array(short.keys(), pa.string()),
+                                          pa.array(short.values(), pa.int64())], names)
+
+    found = docs.select(text).mapInArrow(count, "code int, word string, n long").groupBy("code", "word") \
+        .agg(F.sum("n").alias("n")).checkpoint()
     counts = np.zeros(_SYMBOLS ** 3, np.int64)
-    for code, n in docs.select(text).mapInArrow(count, "code int, n long").groupBy("code").agg(F.sum("n")).collect():
+    for code, n in found.where("code is not null").select("code", "n").collect():
         counts[code] = n
-    return CharacterModel(counts)
+    words = found.where("word is not null").orderBy(F.desc("n"), "word").limit(common).select("word", "n").collect()
+    return CharacterModel(counts, dict(map(tuple, words)))
 
 
 def _added(sums: np.ndarray, codes: np.ndarray) -> int:
@@ -107,8 +225,9 @@ class Reader:
 
     def restored(self, text: str) -> list[tuple[str, str]]:
         """Each disguised word in plain form, with the characters before it."""
-        return [(self._restore(m[0]), text[max(0, m.start() - 12):m.start()])
-                for pattern in (_DISGUISED, _SPACED) for m in pattern.finditer(text) if len(m[0]) <= 60]
+        return [(word, text[max(0, m.start() - 12):m.start()])
+                for pattern in (_DISGUISED, _SPACED) for m in pattern.finditer(text)
+                if len(m[0]) <= 60 for word in self._restore(m[0])]
 
     def words(self, text: str | None) -> set[str]:
         """The distinct words."""
@@ -135,7 +254,6 @@ def toxic_marks(docs: DataFrame, labels: DataFrame, model: CharacterModel, per_l
     has it. A mark is taken if it is so much commoner in toxic documents that chance would hardly
     make one such mark among all. Without labels of both kinds there are none.
     """
-    shared_dir(docs.sparkSession)
     chosen = balanced_sample(labels.select("doc_id", F.col(label).cast("int").alias("label")), "label", "doc_id",
                              per_label)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
@@ -173,8 +291,10 @@ def score_toxicity(docs: DataFrame, model: CharacterModel, known: dict[str, floa
 
     Null and empty texts score 0. Columns of those names are replaced.
     """
+    taught = model.with_words(mark[:-1] for mark in known if mark.endswith("$"))
+
     def start():
-        read = Reader(model)
+        read = Reader(taught)
 
         def score(value: str | None) -> float:
             clean = 1.0

@@ -74,3 +74,17 @@ def test_disguised_insults_are_found(spark, plain):
     assert all(got[i].predicted == 1 for i in range(120, 180)) and sum(got[i].predicted for i in range(120)) <= 3
     assert got[900].score == got[901].score == 0
     assert toxicity.toxic_marks(docs, labels.limit(0), model) == {}
+
+
+def test_insults_set_apart_beside_other_words(spark, plain):
+    """The disguised texts are made up for the test."""
+    clean, toxic = plain
+    docs = frame(spark, list(enumerate(clean + toxic)))
+    model, known = toxicity.character_model(docs), {"grobnika$": 0.9, "grobni": 0.9}
+    near = clean[0].split()[:2]
+    hidden = ["you are a g r o b n i k a", " ".join(near[0] + "grobnika"), " ".join("grobnika" + near[1]),
+              " ".join(near[0] + "grobnika" + near[1]), "g  r  o  b  n  i  k  a", "g - r - 0 - b - n - 1 - k - a",
+              "(g r o b n i k a)", "g r o b n i k u"]
+    rows = list(enumerate(hidden + [" ".join(near[0] + near[1])]))
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(frame(spark, rows), model, known).collect()}
+    assert [got[i] for i, _ in rows] == [1] * len(hidden) + [0]
