@@ -221,13 +221,14 @@ class Reader:
     """The words of a text, with disguised ones restored."""
 
     def __init__(self, model: CharacterModel):
+        self._decode = model.restore
         self._restore = lru_cache(maxsize=100_000)(model.restore)
 
     def restored(self, text: str) -> list[tuple[str, str]]:
         """Each disguised word in plain form, with the characters before it."""
         return [(word, text[max(0, m.start() - 12):m.start()])
                 for pattern in (_DISGUISED, _SPACED) for m in pattern.finditer(text)
-                if len(m[0]) <= 60 for word in self._restore(m[0])]
+                for word in (self._restore if len(m[0]) <= 60 else self._decode)(m[0])]
 
     def words(self, text: str | None) -> set[str]:
         """The distinct words."""

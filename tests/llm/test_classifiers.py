@@ -88,3 +88,17 @@ def test_insults_set_apart_beside_other_words(spark, plain):
     rows = list(enumerate(hidden + [" ".join(near[0] + near[1])]))
     got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(frame(spark, rows), model, known).collect()}
     assert [got[i] for i, _ in rows] == [1] * len(hidden) + [0]
+
+
+def test_long_disguises_are_decoded(spark, plain):
+    """The disguised texts are made up for the test."""
+    clean, toxic = plain
+    docs = frame(spark, list(enumerate(clean + toxic)))
+    model, known = toxicity.character_model(docs), {"grobnika$": 0.9}
+    sentence = "".join(clean[0].split()[:12])
+    long = "".join("".join(t.split()) for t in clean[:20])
+    hidden = [" ".join(sentence + "grobnika" + sentence), "gr" + "o" * 90 + "bnika", " ".join("gr" + "o" * 90 + "bnika"),
+              " ".join(long + "grobnika")]
+    rows = list(enumerate(hidden + [" ".join(long)]))
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(frame(spark, rows), model, known).collect()}
+    assert [got[i] for i, _ in rows] == [1] * len(hidden) + [0]
