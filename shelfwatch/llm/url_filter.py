@@ -54,34 +54,34 @@ def propagated(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolera
 
     Trust follows the links and distrust goes against them: who links to a blocked host is
     suspect, not whom it links to. Every `check_every` steps the ranks are checkpointed, and it
-    ends when they change by less than `tolerance` in all.
+    ends when no host's rank has changed by more than `tolerance` of itself, however small it is:
+    so all hosts that links connect with a seed are reached, in a graph of any size.
     """
     both = links.select(F.lit("trust").alias("kind"), "a", "b") \
         .unionByName(links.select(F.lit("distrust").alias("kind"), F.col("b").alias("a"), F.col("a").alias("b")))
     out = both.groupBy("kind", "a").agg(F.count("*").alias("n"))
     edges = both.join(out, ["kind", "a"]).select("kind", F.col("a").alias("host"), "b", "n").checkpoint()
     start = seeds.select("kind", "host", ((1 - damping) * F.col("share")).alias("rank")).checkpoint()
-    ranks, change = start, 1.0
-    while change > tolerance:
+    ranks, changed = start, True
+    while changed:
         before = ranks
         for _ in range(check_every):
             moved = ranks.join(edges, ["kind", "host"]).select(
                 "kind", F.col("b").alias("host"), (damping * F.col("rank") / F.col("n")).alias("rank"))
             ranks = start.unionByName(moved).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         ranks = ranks.checkpoint()
-        change = ranks.withColumnRenamed("rank", "new").join(before, ["kind", "host"], "left") \
-            .agg(F.coalesce(F.sum(F.abs(F.col("new") - F.coalesce("rank", F.lit(0.0)))), F.lit(0.0))).first()[0]
+        changed = not ranks.withColumnRenamed("rank", "new").join(before, ["kind", "host"], "left") \
+            .where(F.abs(F.col("new") - F.coalesce("rank", F.lit(0.0))) > tolerance * F.col("new")).isEmpty()
     return ranks
 
 
-def judge_pages(pages: DataFrame, rules=RULES, url: str = "url", html: str = "html",
-                least_distrust: float = 1e-6) -> DataFrame:
+def judge_pages(pages: DataFrame, rules=RULES, url: str = "url", html: str = "html") -> DataFrame:
     """Add host, path, rule (the longest that fits, or null) and verdict (allow or block) to each row of `pages`.
 
-    Where no rule fits, the host decides: it is blocked if more distrust than trust reaches it, and
-    at least `least_distrust`. Distrust starts at hosts that a rule blocks as a whole, trust at
-    hosts with pages that a rule allows. A host that no link connects with either is allowed, as
-    are pages without a host. Columns of the four names are replaced.
+    Where no rule fits, the host decides: it is blocked if more distrust than trust reaches it.
+    Distrust starts at hosts that a rule blocks as a whole, trust at hosts with pages that a rule
+    allows. A host that no link connects with either is allowed, as are pages without a host.
+    Columns of the four names are replaced.
     """
     shared_dir(pages.sparkSession)
     marked = with_address(pages, url).withColumn("__rule", matching_rule(rules))
@@ -95,7 +95,7 @@ def judge_pages(pages: DataFrame, rules=RULES, url: str = "url", html: str = "ht
     suspect = ranks.groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "distrust", F.col("rank")).otherwise(0)).alias("distrust"),
         F.sum(F.when(F.col("kind") == "trust", F.col("rank")).otherwise(0)).alias("trust")) \
-        .where(f"distrust > trust and distrust >= {least_distrust}").select("host", F.lit("block").alias("__host")).checkpoint()
+        .where("distrust > trust").select("host", F.lit("block").alias("__host")).checkpoint()
     return marked.drop("rule", "verdict").join(suspect, "host", "left") \
         .withColumns({"rule": F.col("__rule.rule"),
                       "verdict": F.coalesce("__rule.verdict", "__host", F.lit("allow"))}).drop("__rule", "__host")

@@ -57,3 +57,13 @@ def test_page_rules_and_link_graph(spark):
         8: ("notnet", "", None, "allow"), 9: ("pals.com", "/", None, "block"), 10: ("bad.net", "/a", "net/", "block"),
         11: ("good.com", "/", None, "allow"), 12: ("b.org", "/fr/2", "org/fr/", "allow"), 13: ("net", "", None, "block")}
     assert url_filter.judge_pages(df.limit(0)).count() == 0
+
+
+def test_distrust_reaches_far_hosts_among_many_blocked_ones(spark):
+    link = '<a href="http://{}/">there</a>'
+    chain = ["h0.net"] + [f"far{k}.com" for k in range(12)]
+    linked = [(f"http://{a}/", link.format(b)) for b, a in zip(chain, chain[1:])] + [("http://alone.com/", "")]
+    blocked = spark.range(200_000).selectExpr("concat('http://h', id, '.net/') url", "'' html")
+    got = url_filter.judge_pages(blocked.union(spark.createDataFrame(linked, "url string, html string"))) \
+        .where("rule is null").select("host", "verdict").collect()
+    assert dict(map(tuple, got)) == dict.fromkeys(chain[1:], "block") | {"alone.com": "allow"}
