@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.columns import read_table
+from shelfwatch.session import run_dir
+from shelfwatch.sources.stages import write_stage
 
 
 def lookup_table(shards: list[str], size: int = 65_537) -> list[int]:
@@ -43,6 +45,11 @@ def assign_shards(rows: DataFrame, key: str, shards: list[str], size: int = 65_5
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 64) -> DataFrame:
-    """The shard of every document, out of `shards`."""
-    return assign_shards(read_table(spark, data_dir, "documents").select("doc_id"), "doc_id",
-                         [f"shard-{k:05d}" for k in range(shards)])
+    """Write every document, whole, to the folder of its shard out of `shards`; return the shard of each.
+
+    The folders lie in a fresh one under the shared folder. Large shards are split over several files.
+    """
+    placed = assign_shards(read_table(spark, data_dir, "documents"), "doc_id", [f"shard-{k:05d}" for k in range(shards)])
+    path = run_dir(spark, "document_shards")
+    write_stage(placed, path, ["shard"])
+    return spark.read.schema(placed.schema).parquet(path).select("doc_id", "slot", "shard")

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from shelfwatch.llm.sharding import assign_shards, lookup_table
+from shelfwatch.llm.sharding import assign_shards, document_shards, lookup_table
 
 
 def test_table_is_even_and_stable():
@@ -21,3 +21,13 @@ def test_every_row_gets_the_shard_of_its_key(spark):
     assert len(got) == 2000 and all(r.shard == "abc"[table[r.slot]] for r in got)
     assert len({(r.k, r.shard) for r in got}) == 500
     assert assign_shards(rows.limit(0), "k", ["a"]).count() == 0
+
+
+def test_whole_documents_are_written_by_shard(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}" if i % 9 else None) for i in range(300)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = document_shards(spark, str(tmp_path), 5)
+    assert got.columns == ["doc_id", "slot", "shard"]
+    written = {r.doc_id: r.text for path in got.inputFiles() for r in spark.read.parquet(path).collect()}
+    assert written == {r.doc_id: r.text for r in docs.collect()}
+    assert all(f"/shard={r.shard}/" in r.path for r in got.selectExpr("shard", "input_file_name() path").collect())
