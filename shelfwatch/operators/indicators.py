@@ -18,10 +18,6 @@ from shelfwatch.operators.survey import (CORRECTED_SET_CATCH_SQL, STRATIFIED_BIO
 ALL = "ALL"
 
 
-def at_scale(df: DataFrame, scale: str = "nafo") -> DataFrame:
-    return df.filter(F.col("scale") == scale).drop("scale")
-
-
 def _by_group(df: DataFrame, taxa: DataFrame, value: str, out: str) -> DataFrame:
     guild = taxa.select("species", "guild")
     return (df.join(guild, "species", "left")

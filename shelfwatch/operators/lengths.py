@@ -30,13 +30,16 @@ def summer_unit_tows(tows: DataFrame, strata: DataFrame, unit: str = K.SURVEY_UN
             .dropDuplicates(["mission", "set_no"]))
 
 
+def measured_fish(specimens: DataFrame, unit_tows: DataFrame, by: list[str]) -> DataFrame:
+    """Number of distinct measured fish per `by` (species, or species and year)."""
+    fish = specimens.select("mission", "set_no", "species", "fish_no") \
+        .join(unit_tows.select("mission", "set_no", "year"), ["mission", "set_no"])
+    return fish.groupBy(*by).agg(F.count_distinct(F.struct("mission", "set_no", "fish_no")).alias("n_fish"))
+
+
 def eligible_species(specimens: DataFrame, unit_tows: DataFrame, more_than: int = 30) -> DataFrame:
     """Species with more than `more_than` distinct measured fish over all years."""
-    fish = specimens.select("mission", "set_no", "species", "fish_no") \
-        .join(unit_tows.select("mission", "set_no"), ["mission", "set_no"], "left_semi")
-    return (fish.groupBy("species")
-            .agg(F.count_distinct(F.struct("mission", "set_no", "fish_no")).alias("n_fish"))
-            .filter(F.col("n_fish") > more_than))
+    return measured_fish(specimens, unit_tows, ["species"]).filter(F.col("n_fish") > more_than)
 
 
 ELIGIBLE_SPECIES_SQL = """
@@ -108,15 +111,6 @@ SELECT * FROM a WHERE abundance > 0
 """
 
 
-def longest_by_year(specimens: DataFrame, tows: DataFrame, months=K.SUMMER_MONTHS) -> DataFrame:
-    """Longest fish per (species, year) in standard summer tows of any stratum."""
-    t = (tows.filter((F.col("set_type") == 1) & F.month("tow_date").isin(*months))
-         .select("mission", "set_no", F.year("tow_date").alias("year")).dropDuplicates(["mission", "set_no"]))
-    return (specimens.filter(F.col("length_cm").isNotNull())
-            .select("mission", "set_no", "species", "length_cm").join(t, ["mission", "set_no"])
-            .groupBy("species", "year").agg(F.max("length_cm").alias("longest")))
-
-
 def length_grid(tows_for_lengths: DataFrame, longest: DataFrame, cap: int = MAX_LENGTH) -> DataFrame:
     """Every tow x lengths 1..min(cap, longest + 1) for each species seen that year.
 
@@ -209,27 +203,12 @@ def weight_moments(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.max(F.when(pos, F.col("length_cm"))).alias("lmax"))
 
 
-def tow_weight_moments(specimens: DataFrame, unit_tows: DataFrame) -> DataFrame:
-    """Fit moments per (species, year), summed per tow before the join to tows.
-
-    Weighed fish are reduced to one row per (tow, species) first, so a tow or
-    species holding a large share of all fish never lands whole in one task
-    and the join moves one row per tow and species.
-    """
-    per_tow = weight_moments(specimens.filter(F.col("weight_g").isNotNull()),
-                             ["mission", "set_no", "species"])
-    sums = [F.sum(c).alias(c) for c in ("n", "k", "sx", "sy", "sxx", "sxy")]
-    return (per_tow.join(unit_tows.select("mission", "set_no", "year"), ["mission", "set_no"])
-            .groupBy("species", "year")
-            .agg(*sums, F.min("lmin").alias("lmin"), F.max("lmax").alias("lmax")))
-
-
 def length_weight_fits(basis: DataFrame, start_year: int = K.FIRST_SERIES_YEAR, end_year: int = 2022,
                        min_n: int = 100, window: int = 5) -> DataFrame:
     """Least squares ln(weight) = a + b ln(length) per species and year, from summed moments.
 
     `basis` is either weighed-fish rows (species, year, length_cm, weight_g)
-    or their moments per (species, year) from `tow_weight_moments`.
+    or their moments per (species, year) from `moments_from_summary`.
 
     Tier 'year' uses that year's fish if there are at least `min_n`;
     otherwise 'window' uses years y-window..y+window if they hold `min_n`;
@@ -353,28 +332,6 @@ def unmeasured_species_rows(set_rows: DataFrame, length_rows: DataFrame, placeho
                     "abundance", "biomass", "q_abundance", "q_biomass"))
 
 
-def overlay_length_totals(set_rows: DataFrame, length_rows: DataFrame) -> DataFrame:
-    """Replace recorded set totals by length-derived totals for species modelled that year.
-
-    A modelled species caught but not measured in a set gets 0; a NULL
-    length total (no length-weight fit) falls back to the recorded value.
-    """
-    ms = ("abundance", "biomass", "q_abundance", "q_biomass")
-    lt = length_rows.groupBy("mission", "set_no", "species").agg(
-        *[F.sum(m).alias(f"_l_{m}") for m in ms], F.lit(True).alias("_has"))
-    modelled = length_rows.select("year", "species").distinct().withColumn("_mod", F.lit(True))
-    j = (set_rows.join(modelled, ["year", "species"], "left")
-         .join(lt, ["mission", "set_no", "species"], "left"))
-    cols = []
-    for m in ms:
-        v = (F.when(F.col("_mod").isNull(), F.col(m))
-             .when(F.col("_has").isNull(), F.lit(0.0))
-             .otherwise(F.coalesce(F.col(f"_l_{m}"), F.col(m))))
-        cols.append(v.alias(m))
-    return j.select("mission", "set_no", "year", "stratum", "species", *cols,
-                    F.coalesce(F.col("_mod"), F.lit(False)).alias("modelled"))
-
-
 def length_weight_observations(specimens: DataFrame, tows: DataFrame, s_strat: int = K.STRATUM_MIN,
                                e_strat: int = K.STRATUM_MAX, months=K.SUMMER_MONTHS,
                                scales=K.AREA_SCALES) -> DataFrame:
@@ -500,7 +457,7 @@ def numbers_from_summary(tows: DataFrame, catches: DataFrame, summary: DataFrame
 
 
 def longest_from_summary(summary: DataFrame, tows: DataFrame, months=K.SUMMER_MONTHS) -> DataFrame:
-    """`longest_by_year` from the specimen summary."""
+    """Longest fish per (species, year) in standard summer tows of any stratum, from the specimen summary."""
     t = (tows.filter((F.col("set_type") == 1) & F.month("tow_date").isin(*months))
          .select("mission", "set_no", F.year("tow_date").alias("year")).dropDuplicates(["mission", "set_no"]))
     return (summary.filter(F.col("length_cm").isNotNull()).select("mission", "set_no", "species", "length_cm")

@@ -24,7 +24,6 @@ from shelfwatch.operators import survey as sv
 from shelfwatch.operators import survey_tables as st
 from shelfwatch.session import run_dir
 from shelfwatch.sources import ingest, upsert
-from shelfwatch.sources.refresh import refresh_partitions
 from shelfwatch.sources.stages import materialize, write_csv
 from shelfwatch.sources.tables import Tables
 
@@ -345,7 +344,7 @@ def length_weight_curve(spark: SparkSession, data_dir: str, end_year: int = 2022
     t = Tables(spark, data_dir, end_year=end_year)
     # Weighed fish are read three times below (fits, their years, the points): stage them once.
     basis = staged(t, "weight_basis", lambda: ln.weight_basis(t.specimens, _unit_tows(t)))
-    return ln.length_weight_curve(ln.length_weight_fits(basis), basis)
+    return ln.length_weight_curve(ln.length_weight_fits(basis, end_year=t.end_year), basis)
 
 
 def _biomass_at_length(t: Tables) -> DataFrame:
@@ -606,20 +605,3 @@ def survey_export_csv(spark: SparkSession, data_dir: str, end_year: int = 2022)
         frames[name] = spark.read.schema(data_cols).option("header", True).csv(f"{out}/{name}")
         parts[name] = by
     return _manifest(frames, parts)
-
-
-def refresh_yearly_outputs(spark: SparkSession, data_dir: str, saved_dir: str,
-                           end_year: int = 2022) -> DataFrame:
-    """Recompute yearly set totals and record-era landings; rewrite only changed years.
-
-    `saved_dir` holds the tables from an earlier run (created if absent).
-    Returns (table, year, status, rows) for every year of both tables.
-    """
-    t = Tables(spark, data_dir, end_year=end_year)
-    valid, observed, _, sparse = _set_parts(t)
-    reports = []
-    for name, df in (("set_totals", st.set_totals(sparse, observed, valid)),
-                     ("record_landings", ld.record_era(t.catch_records, t.code_maps, end_year))):
-        rep = refresh_partitions(spark, df, f"{saved_dir.rstrip('/')}/{name}", "year")
-        reports.append(rep.select(F.lit(name).alias("table"), "year", "status", "rows"))
-    return reports[0].unionByName(reports[1])

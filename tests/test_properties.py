@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,7 +36,9 @@ def test_summary_path_equals_row_path(spark, odd_dir):
     t = Tables(spark, odd_dir)
     unit = ln.summer_unit_tows(t.tows, t.strata)
     summary = ln.specimen_summary(t.specimens.repartition(7, F.rand(seed=3)))
-    assert _rows(ln.eligible_from_summary(summary, unit)) == _rows(ln.eligible_species(t.specimens, unit))
+    fish = {(r.species, r.mission, r.set_no, r.fish_no) for r in t.specimens.join(unit, ["mission", "set_no"]).collect()}
+    counts = Counter(species for species, *_ in fish)
+    assert dict(map(tuple, ln.eligible_species(t.specimens, unit).collect())) == {k: n for k, n in counts.items() if n > 30}
     lt = ln.length_tows(unit)
     assert _rows(ln.numbers_from_summary(lt, t.catches, summary)) == \
         _rows(ln.numbers_at_length(lt, t.catches, t.specimens))
