@@ -10,11 +10,11 @@ data against data. Bandwidth follows Silverman's rule of thumb:
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import normal_pdf
+from shelfwatch.operators.ranks import exact_quantiles
 from shelfwatch.session import shared_dir
 
 GRID = 512
@@ -24,8 +24,8 @@ def density_stats(df: DataFrame, keys: list[str], x: str = "x", quartiles: str =
                   bw_floor: bool = True) -> DataFrame:
     """Per group: n, min, max and bandwidth of the non-NULL values of `x`.
 
-    `quartiles="exact"` interpolates linearly between order statistics found
-    by distributed bucket counting (`exact_quantiles`); `"approx"` uses a
+    `quartiles="exact"` interpolates linearly between order statistics, which no
+    single task has to put in order (`exact_quantiles`); `"approx"` uses a
     bounded-memory sketch in a single pass.
     NaN counts as missing, like NULL.
     """
@@ -148,29 +148,3 @@ SELECT stratum, idx, x, density / SUM(seg) OVER (PARTITION BY stratum) AS densit
        density / AVG(density) OVER (PARTITION BY stratum) AS density_mean1
 FROM s
 """
-
-
-
-def exact_quantiles(df: DataFrame, keys: list[str], x: str, probs=(0.25, 0.75)) -> DataFrame:
-    """Per group, the quantiles of `x` by linear interpolation between order statistics.
-
-    Equal values are counted before anything is put in order, and a running count then tells
-    which value holds each rank. Returns keys plus one column `q<p>` per probability (for
-    example q25). NULL and NaN are left out.
-    """
-    value = F.col(x)
-    counts = df.filter(value.isNotNull() & ~F.isnan(value)).groupBy(*keys, value.alias("_x")) \
-        .agg(F.count(F.lit(1)).alias("_c"))
-    group = Window.partitionBy(*keys)
-    upto = group.orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select(*keys, "_x", F.sum("_c").over(upto).alias("_upto"), F.sum("_c").over(group).alias("_n"))
-
-    def at(rank: F.Column) -> F.Column:
-        return F.min(F.when(F.col("_upto") > rank, F.col("_x")))
-
-    out = []
-    for p in probs:
-        place = (F.col("_n") - 1) * F.lit(float(p))
-        low, high = at(F.floor(place)), at(F.ceil(place))
-        out.append((low + F.max(place - F.floor(place)) * (high - low)).alias(f"q{int(round(p * 100))}"))
-    return ranked.groupBy(*keys).agg(*out)

@@ -375,19 +375,58 @@ def combined_curves(curves: DataFrame, obs: DataFrame, imp: DataFrame, fits: Dat
 
 # ----------------------------------------------------------- transforms
 
-def transformed_predictors(obs: DataFrame, curves: DataFrame, extrapolate: bool = True) -> DataFrame:
-    """Each value mapped through its model's overall cumulative-importance curve.
+def refuse_unknown(values: DataFrame, known: DataFrame, keys: list[str]) -> None:
+    """Raise an error if `values` has predictors that aren't among the `known` ones of their model."""
+    unknown = values.select(*keys).distinct().join(known, keys, "left_anti").take(5)
+    if unknown:
+        raise ValueError("predictors unknown to their model: " + ", ".join(" ".join(map(str, r)) for r in unknown))
 
-    Inside the curve's range the curve is interpolated linearly; outside, the
-    end-to-end slope is followed (extrapolate) or the end value kept. A
-    predictor with no curve (no splits) maps to 0.
+
+def read_off(curves: DataFrame, values: DataFrame, keys: list[str], extrapolate: bool = True, buckets: int = 256) -> DataFrame:
+    """Add `y` to `values` (keys, x, ...), read off the curve (keys, x, y) of the same keys; 0 where there is none.
+
+    Between its points a curve is linear; beyond them the straight line through its first and last point goes on,
+    or the end value is kept. A curve of one point is 0 below it and its value from there on. The range of
+    each curve is cut into buckets, and a value meets only the segments that touch its bucket: the rows of a much-used
+    predictor spread over its buckets, or stay where they are if the segments are small enough to be broadcast.
+    """
+    points = curves.select(*keys, F.col("x").alias("x0"), F.col("y").alias("y0"))
+    ends = points.groupBy(*keys).agg(F.min("x0").alias("_lo"), F.max("x0").alias("_hi"), F.min_by("y0", "x0").alias("_first"),
+                                     F.max_by("y0", "x0").alias("_last"))
+    bucket = lambda x: F.least(F.floor((x - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets), F.lit(buckets - 1))
+    along = Window.partitionBy(*keys).orderBy("x0")
+    segments = (points.withColumns({"x1": F.lead("x0").over(along), "y1": F.lead("y0").over(along)})
+                .filter("x1 is not null").join(ends, keys)
+                .select(*keys, "x0", "y0", "x1", "y1", F.explode(F.sequence(bucket(F.col("x0")), bucket(F.col("x1")))).alias("_bucket")))
+    x = F.col("x")
+    placed = values.join(ends, keys, "left").withColumn(
+        "_bucket", F.when((F.col("_hi") > F.col("_lo")) & x.between(F.col("_lo"), F.col("_hi")), bucket(x)))
+    # A value on the border of two segments belongs to the later one, the last value to the last segment.
+    inside = (x >= F.col("x0")) & ((x < F.col("x1")) | ((x == F.col("x1")) & (x == F.col("_hi"))))
+    own = [*keys, "_bucket"]
+    segments = segments.withColumnsRenamed({k: f"_{k}" for k in own})
+    met = placed.join(segments, [*[F.col(k) == F.col(f"_{k}") for k in own], inside], "left")
+    slope = (F.col("_last") - F.col("_first")) / (F.col("_hi") - F.col("_lo")) if extrapolate else F.lit(0.0)
+    y = (F.when(F.col("_lo").isNull(), 0.0)
+         .when(F.col("_lo") == F.col("_hi"), F.when(x < F.col("_lo"), 0.0).otherwise(F.col("_last")))
+         .when(x < F.col("_lo"), F.col("_first") + (x - F.col("_lo")) * slope)
+         .when(x > F.col("_hi"), F.col("_last") + (x - F.col("_hi")) * slope)
+         .otherwise(F.col("y0") + (x - F.col("x0")) * (F.col("y1") - F.col("y0")) / (F.col("x1") - F.col("x0"))))
+    return met.select(*values.columns, y.alias("y"))
+
+
+def transformed_predictors(obs: DataFrame, curves: DataFrame, extrapolate: bool = True,
+                           known: DataFrame | None = None) -> DataFrame:
+    """Each value mapped through its model's overall cumulative-importance curve, as `read_off` does.
+
+    A predictor that no tree splits on maps to 0. For rows that the models weren't trained on, give the
+    (model, predictor) pairs that they were trained on as `known`: others are refused.
     """
     keys = ["model", "predictor"]
-    pts = curves.filter(F.col("response").isNull()).select(*keys, "x", "y")
-    grid = obs.select(*keys, "x", F.col("row_id").alias("idx"))
-    t = interpolate(pts, grid, keys, "extrapolate" if extrapolate else "clamp")
-    return (t.select(*keys, F.col("idx").alias("row_id"), "x", F.coalesce("y", F.lit(0.0)).alias("y"))
-            .dropDuplicates([*keys, "row_id"]))
+    if known is not None:
+        refuse_unknown(obs, known, keys)
+    overall = curves.filter(F.col("response").isNull()).select(*keys, "x", "y")
+    return read_off(overall, obs.select(*keys, "row_id", "x").dropDuplicates([*keys, "row_id"]), keys, extrapolate)
 
 
 PCA_SCHEMA = "model string, component int, predictor string, loading double, variance double"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import safe_div
 from shelfwatch.operators import density as dn
-from shelfwatch.operators.forest_curves import interpolate
+from shelfwatch.operators.forest_curves import interpolate, read_off, refuse_unknown
 
 KEYS = ["forest_id", "predictor"]
 
@@ -37,13 +37,38 @@ def scaled_splits(shares: DataFrame) -> DataFrame:
                     .alias("weight")))
 
 
-def saved_forest_curves(shares: DataFrame, sites: DataFrame, steps: int = 100) -> DataFrame:
-    """Cumulative importance of each model along each predictor, at `steps` + 1 places shared by all models."""
+def importance_curves(shares: DataFrame) -> DataFrame:
+    """Cumulative importance (forest_id, predictor, x, y) at every place where a model splits, averaged over its responses."""
     responses = shares.groupBy("forest_id").agg(F.count_distinct("response").alias("n"))
     upto = Window.partitionBy(*KEYS).orderBy("x")
-    curves = (scaled_splits(shares).filter("counts").groupBy(*KEYS, "x").agg(F.sum("weight").alias("weight"))
-              .join(responses, "forest_id")
-              .select(*KEYS, "x", (F.sum("weight").over(upto) / F.col("n")).alias("y")))
+    return (scaled_splits(shares).filter("counts").groupBy(*KEYS, "x").agg(F.sum("weight").alias("weight"))
+            .join(responses, "forest_id")
+            .select(*KEYS, "x", (F.sum("weight").over(upto) / F.col("n")).alias("y")))
+
+
+def expected_change(shares: DataFrame, sites: DataFrame) -> DataFrame:
+    """How much community change each model expects from one year of its data to the next.
+
+    Every pressure is mapped through its importance curve, which turns it into units of community change; the
+    change is the distance between two years over the pressures that both have. Pressures that a model
+    doesn't know are refused.
+    """
+    refuse_unknown(sites, shares.select(*KEYS).distinct(), KEYS)
+    mapped = read_off(importance_curves(shares), sites.filter("value is not null").select(
+        *KEYS, "year", F.col("value").alias("x")), KEYS)
+    years = sites.select("forest_id", "year").distinct().withColumn(
+        "previous_year", F.lag("year").over(Window.partitionBy("forest_id").orderBy("year"))).filter("previous_year is not null")
+    now = mapped.select(*KEYS, "year", "y")
+    before = mapped.select(*KEYS, F.col("year").alias("previous_year"), F.col("y").alias("_y"))
+    moved = (years.join(now, ["forest_id", "year"]).join(before, [*KEYS, "previous_year"])
+             .groupBy("forest_id", "year").agg(F.count("*").alias("n"), F.sum((F.col("y") - F.col("_y")) ** 2).alias("squares")))
+    return years.join(moved, ["forest_id", "year"], "left").select(
+        "forest_id", "year", "previous_year", F.coalesce("n", F.lit(0)).alias("n_predictors"), F.sqrt("squares").alias("change"))
+
+
+def saved_forest_curves(shares: DataFrame, sites: DataFrame, steps: int = 100) -> DataFrame:
+    """Cumulative importance of each model along each predictor, at `steps` + 1 places shared by all models."""
+    curves = importance_curves(shares)
     span = sites.filter(F.col("value").isNotNull()).groupBy("predictor") \
         .agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     grid = (curves.select(*KEYS).distinct().join(span, "predictor")
@@ -97,3 +122,32 @@ SELECT forest_id, predictor, point, x,
             ELSE y0 + (x - x0) * (y1 - y0) / (x1 - x0) END AS importance
 FROM b
 """
+
+EXPECTED_COMMUNITY_CHANGE_SQL = """
+WITH e AS (SELECT forest_id, response, predictor, share_r2, unnest(splits) AS s FROM saved_shares),
+g AS (SELECT forest_id, response, predictor, s.split_value AS x,
+             s.gain * share_r2 / SUM(s.gain) OVER (PARTITION BY forest_id, response, predictor) AS w
+      FROM e WHERE s.split_value IS NOT NULL AND s.gain > 0),
+n AS (SELECT forest_id, COUNT(DISTINCT response) AS n FROM saved_shares GROUP BY forest_id),
+c AS (SELECT DISTINCT g.forest_id, g.predictor, x,
+             SUM(w) OVER (PARTITION BY g.forest_id, g.predictor ORDER BY x) / n.n AS y
+      FROM g JOIN n ON n.forest_id = g.forest_id),
+b AS (SELECT s.forest_id, s.predictor, s.year, s.value AS v, COUNT(c.x) AS points,
+             MIN(c.x) AS lo, MAX(c.x) AS hi, arg_min(c.y, c.x) AS first, arg_max(c.y, c.x) AS last,
+             MAX(c.x) FILTER (c.x <= s.value) AS x0, arg_max(c.y, c.x) FILTER (c.x <= s.value) AS y0,
+             MIN(c.x) FILTER (c.x > s.value) AS x1, arg_min(c.y, c.x) FILTER (c.x > s.value) AS y1
+      FROM saved_sites s LEFT JOIN c ON c.forest_id = s.forest_id AND c.predictor = s.predictor
+      WHERE s.value IS NOT NULL GROUP BY ALL),
+m AS (SELECT forest_id, predictor, year,
+             CASE WHEN points = 0 THEN 0 WHEN points = 1 THEN CASE WHEN v < lo THEN 0 ELSE last END
+                  WHEN v < lo THEN first + (v - lo) * (last - first) / (hi - lo)
+                  WHEN v >= hi THEN last + (v - hi) * (last - first) / (hi - lo)
+                  ELSE y0 + (v - x0) * (y1 - y0) / (x1 - x0) END AS y
+      FROM b),
+p AS (SELECT * FROM (SELECT forest_id, year, lag(year) OVER (PARTITION BY forest_id ORDER BY year) AS previous_year
+                     FROM (SELECT DISTINCT forest_id, year FROM saved_sites)) WHERE previous_year IS NOT NULL)
+SELECT p.forest_id, p.year, p.previous_year, COUNT(k.y) AS n_predictors, sqrt(SUM(pow(m.y - k.y, 2))) AS change
+FROM p LEFT JOIN m ON m.forest_id = p.forest_id AND m.year = p.year
+LEFT JOIN m k ON k.forest_id = p.forest_id AND k.year = p.previous_year AND k.predictor = m.predictor
+GROUP BY p.forest_id, p.year, p.previous_year
+"""

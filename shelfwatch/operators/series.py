@@ -8,6 +8,7 @@ parallel, one partition per series key.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,19 @@ def moving_cv(series: DataFrame, width: int = 5, key=("area",), value: str = "to
             .select(*key, "year", safe_div("_sd", "_m").alias("cv")))
 
 
+def merge_series(parts: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Tables with one row per `keys` side by side: every key that any of them has, NULL where one has none.
+
+    All parts are stacked and put together in a single aggregate, however many there are and in whatever order.
+    Parts that bring the same column are refused.
+    """
+    names = [c.lower() for part in parts for c in part.columns if c not in keys]
+    if repeated := sorted({n for n in names if names.count(n) > 1}):
+        raise ValueError(f"several series have the columns {', '.join(repeated)}")
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.groupBy(*keys).agg(*[F.max(c).alias(c) for c in stacked.columns if c not in keys])
+
+
 def running_mean(series: DataFrame, width: int = 5, key=("area",), value: str = "total") -> DataFrame:
     """Centred running mean over `width` years; only years with a full window."""
     half = width // 2

@@ -26,9 +26,12 @@ from shelfwatch.operators import indicators as ind
 from shelfwatch.operators import landings as ld
 from shelfwatch.operators import model_store as ms
 from shelfwatch.operators import saved_forests as sf
+from shelfwatch.operators import series as se
 from shelfwatch.operators import survey as sv
+from shelfwatch.operators import tall_forests as tf
 from shelfwatch.plans import jobs
-from shelfwatch.session import shared_dir
+from shelfwatch.session import run_dir, shared_dir
+from shelfwatch.sources.stages import materialize
 from shelfwatch.sources.tables import Tables
 
 PREDICTORS = ["bottom_temp", "landings_all", "pressure_all"]
@@ -125,6 +128,36 @@ def with_climate(design: DataFrame, readings: DataFrame) -> DataFrame:
     return both.select(*design.columns, *[safe_div(total(f"{c}_sum"), total(f"{c}_n")).alias(c) for c in names])
 
 
+def climate_means(readings: DataFrame, areas: list[str]) -> DataFrame:
+    """Yearly mean of each climate series in each of `areas`; readings without an area count in all of them."""
+    series, own = F.lower(F.trim("series")), F.array(F.col("area"))
+    everywhere = F.when(F.col("area").isNull(), F.array(*map(F.lit, areas))).otherwise(own)
+    return (readings.dropDuplicates(["reading_id"]).select("year", "value", series.alias("series"), F.explode(everywhere).alias("area"))
+            .filter(F.col("area").isin(areas)).groupBy("area", "year")
+            .agg(*[F.avg(F.when(F.col("series") == c, F.col("value"))).alias(c) for c in CLIMATE + RECENT_CLIMATE]))
+
+
+def merged_pressures(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    """Every fishing and climate pressure per division and year that any source covers."""
+    t, keys, areas = Tables(spark, data_dir, end_year=end_year), ["area", "year"], list(K.DIVISION_REGION)
+    land = jobs._landings_nafo(t)
+    by_species, by_code = jobs._group_landings(t), ld.landings_by_commercial_group(jobs._harmonized(t), t.unit_areas)
+    pressure = ind.fishing_pressure(by_species, jobs._group_biomass(t))
+
+    def of(rows: DataFrame, value: str, **columns: str) -> DataFrame:
+        """One column per group of a table by group; only years in which one of them has a row."""
+        return rows.filter(F.col("grp").isin(*columns.values())).groupBy(*keys).agg(
+            *[F.max(F.when(F.col("grp") == g, F.col(value))).alias(c) for c, g in columns.items()])
+
+    parts = [climate_means(t.climate_readings, areas), _bottom_temp(t), of(by_species, "catch_t", landings_all=ind.ALL),
+             of(by_code, "catch_t", landings_skates="skates", landings_flatfish="flatfish",
+                landings_large_pelagics="large_pelagics"),
+             of(pressure, "pressure", pressure_all=ind.ALL, pressure_invertebrates="invertebrate"),
+             ind.landings_trophic_level(land, t.taxa).select(*keys, "mtl", "mtl_325"),
+             ind.target_species_count(land).select(*keys, F.col("n_species").alias("n_target_species"))]
+    return se.merge_series(parts, keys).filter(F.col("area").isin(areas))
+
+
 def climate_threshold_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """Design rows with climate series, once for all years and once from 1999 on, when more series exist.
 
@@ -171,6 +204,35 @@ def saved_forest_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     return sf.saved_forest_densities(t.saved_shares, t.saved_sites)
 
 
+def expected_community_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sf.expected_change(t.saved_shares, t.saved_sites)
+
+
+FISH_PREDICTORS = ["length_cm", "depth_m", "bottom_temp", "year"]
+
+
+def fish_weight_forest(spark: SparkSession, data_dir: str, least_fish: int = 100, rows_per_task: int = 200_000) -> DataFrame:
+    """Weight of fish in held-out tows as a forest per species expects it from length, depth, temperature and year.
+
+    Every fifth set is held out. Saves every split (`splits`) and each predictor's part in the explained variance
+    (`shares`) per species. A missing depth or temperature stands below all others, where a tree can set it apart.
+    """
+    t, keys = Tables(spark, data_dir), ["mission", "set_no"]
+    folder = run_dir(spark, "fish_weight_forest")
+    tows = t.tows.dropDuplicates(keys).select(*keys, "depth_m", "bottom_temp", F.year("tow_date").alias("year"))
+    x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(-1e6)) for c in FISH_PREDICTORS])
+    fish = materialize(spark, t.specimens.filter("length_cm > 0 and weight_g > 0").dropDuplicates([*keys, "species", "fish_no"])
+                       .join(tows, keys).select(*keys, "species", "fish_no", x.alias("x"), F.log("weight_g").alias("y")), f"{folder}/fish")
+    kept_out = F.col("set_no") % 5 == 0
+    enough = F.broadcast(fish.filter(~kept_out).groupBy("species").count().filter(F.col("count") >= least_fish).select("species"))
+    trees = tf.train_forests(fish.filter(~kept_out).join(enough, "species", "left_semi"), "species", folder, rows_per_task=rows_per_task)
+    splits = materialize(spark, tf.split_table(trees, "species", FISH_PREDICTORS), f"{folder}/splits")
+    tf.explained_shares(splits, "species", FISH_PREDICTORS).write.parquet(f"{folder}/shares")
+    return tf.predict(trees, fish.filter(kept_out).join(enough, "species", "left_semi"), "species").select(
+        *keys, "species", "fish_no", F.col("y").alias("ln_weight"), "predicted")
+
+
 def forest_max_level(spark: SparkSession, data_dir: str) -> DataFrame:
     d = design_table(spark, data_dir).dropna(subset=PREDICTORS)
     return d.groupBy("area").agg(F.count(F.lit(1)).alias("n")) \
@@ -396,7 +458,6 @@ def indicator_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     large-fish share, record-era landings, their mean trophic level and the
     fishing pressure they imply.
     """
-    from shelfwatch.operators import series as se
     t = Tables(spark, data_dir)
     survey = jobs._survey_nafo(t)
     keys = ["area", "year"]
@@ -474,3 +535,34 @@ SELECT period, area, year, {", ".join(PREDICTORS + CLIMATE + RECENT_CLIMATE + RE
        AND (period = 'all' OR {" AND ".join(f"{c} IS NOT NULL" for c in RECENT_CLIMATE)}) AS complete
 FROM j
 """
+
+_CLIMATE_COLUMNS = ", ".join(f"AVG(value) FILTER (series = '{c}') AS {c}" for c in CLIMATE + RECENT_CLIMATE)
+
+MERGED_PRESSURES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (reading_id) lower(trim(series)) AS series, area, year, value FROM climate_readings),
+n AS (SELECT unnest(['4VN', '4VS', '4W', '4X']) AS area),
+c AS (SELECT n.area, r.year, {_CLIMATE_COLUMNS} FROM n JOIN r ON r.area = n.area OR r.area IS NULL GROUP BY n.area, r.year),
+a AS (SELECT * FROM ({sv.TOWS_BY_AREA_SQL}) WHERE scale = 'nafo' AND area IS NOT NULL),
+t AS (SELECT DISTINCT ON (mission, set_no) mission, set_no, bottom_temp FROM tows),
+bt AS (SELECT a.area, a.year, AVG(t.bottom_temp) AS bottom_temp
+       FROM a JOIN t ON t.mission = a.mission AND t.set_no = a.set_no GROUP BY a.area, a.year),
+gl AS (SELECT area, year, catch_t FROM ({ind.GROUP_LANDINGS_SQL}) WHERE grp = 'ALL'),
+cg AS ({ld.LANDINGS_BY_GROUP_SQL}), fp AS ({ind.FISHING_PRESSURE_SQL}),
+tl AS ({ind.LANDINGS_TROPHIC_LEVEL_SQL}), ts AS ({ind.TARGET_SPECIES_COUNT_SQL}),
+k AS (SELECT area, year FROM c UNION SELECT area, year FROM bt UNION SELECT area, year FROM gl
+      UNION SELECT area, year FROM cg WHERE grp IN ('skates', 'flatfish', 'large_pelagics')
+      UNION SELECT area, year FROM fp WHERE grp IN ('ALL', 'invertebrate')
+      UNION SELECT area, year FROM tl UNION SELECT area, year FROM ts)
+SELECT k.area, k.year, {", ".join(f"c.{x}" for x in CLIMATE + RECENT_CLIMATE)}, bt.bottom_temp, gl.catch_t AS landings_all,
+       g1.catch_t AS landings_skates, g2.catch_t AS landings_flatfish, g3.catch_t AS landings_large_pelagics,
+       p1.pressure AS pressure_all, p2.pressure AS pressure_invertebrates, tl.mtl, tl.mtl_325, ts.n_species AS n_target_species
+FROM k LEFT JOIN c ON c.area = k.area AND c.year = k.year LEFT JOIN bt ON bt.area = k.area AND bt.year = k.year
+LEFT JOIN gl ON gl.area = k.area AND gl.year = k.year
+LEFT JOIN cg g1 ON g1.area = k.area AND g1.year = k.year AND g1.grp = 'skates'
+LEFT JOIN cg g2 ON g2.area = k.area AND g2.year = k.year AND g2.grp = 'flatfish'
+LEFT JOIN cg g3 ON g3.area = k.area AND g3.year = k.year AND g3.grp = 'large_pelagics'
+LEFT JOIN fp p1 ON p1.area = k.area AND p1.year = k.year AND p1.grp = 'ALL'
+LEFT JOIN fp p2 ON p2.area = k.area AND p2.year = k.year AND p2.grp = 'invertebrate'
+LEFT JOIN tl ON tl.area = k.area AND tl.year = k.year LEFT JOIN ts ON ts.area = k.area AND ts.year = k.year
+WHERE k.area IN ('4VN', '4VS', '4W', '4X')
+"""

@@ -53,23 +53,3 @@ class Tables:
         if name in SCHEMAS:
             return self.read(name)
         raise AttributeError(name)
-
-
-def read_yearly(spark: SparkSession, paths_by_year: dict[int, str], schema) -> DataFrame:
-    """Stack per-year files into one table and stamp each row with its year."""
-    frames = [spark.read.schema(schema).parquet(p).withColumn("year", F.lit(y))
-              for y, p in sorted(paths_by_year.items())]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def read_indicator_csv(spark: SparkSession, path: str, key_cols=("area", "year")) -> DataFrame:
-    """Headered indicator CSV: NA is missing; every non-key column becomes a double."""
-    raw = spark.read.option("header", True).option("nullValue", "NA").csv(path)
-    cols = [F.col(c) for c in key_cols if c != "year"]
-    if "year" in key_cols:
-        cols.append(F.expr("try_cast(year AS INT)").alias("year"))
-    cols += [F.expr(f"try_cast(`{c}` AS DOUBLE)").alias(c) for c in raw.columns if c not in key_cols]
-    return raw.select(*cols)

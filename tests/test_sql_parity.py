@@ -78,6 +78,8 @@ CASES = [
     ("observed_vessel_percent", jobs.observed_vessel_percent, fl.OBSERVED_VESSEL_PERCENT_SQL),
     ("climate_threshold_design", fj.climate_threshold_design, fj.CLIMATE_THRESHOLD_DESIGN_SQL),
     ("saved_forest_curves", fj.saved_forest_curves, sf.SAVED_FOREST_CURVES_SQL),
+    ("merged_pressures", fj.merged_pressures, fj.MERGED_PRESSURES_SQL),
+    ("expected_community_change", fj.expected_community_change, sf.EXPECTED_COMMUNITY_CHANGE_SQL),
     ("catch_record_upsert", jobs.catch_record_upsert, upsert.CATCH_RECORD_UPSERT_SQL),
 ]
 
