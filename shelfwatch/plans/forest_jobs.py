@@ -106,9 +106,9 @@ def build_design(t: Tables, landings: str = "all_eras", period: str = "all",
     return d.select(*cols)
 
 
-def design_table(spark: SparkSession, data_dir: str, period: str = "all") -> DataFrame:
+def design_table(spark: SparkSession, data_dir: str, period: str = "all", end_year: int = 2022) -> DataFrame:
     """Design per (area, year) with landings of all three eras."""
-    return build_design(Tables(spark, data_dir), "all_eras", period)
+    return build_design(Tables(spark, data_dir, end_year=end_year), "all_eras", period)
 
 
 def with_climate(design: DataFrame, readings: DataFrame) -> DataFrame:
@@ -158,12 +158,12 @@ def merged_pressures(spark: SparkSession, data_dir: str, end_year: int = 2022) -
     return se.merge_series(parts, keys).filter(F.col("area").isin(areas))
 
 
-def climate_threshold_design(spark: SparkSession, data_dir: str) -> DataFrame:
+def climate_threshold_design(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
     """Design rows with climate series, once for all years and once from 1999 on, when more series exist.
 
     `complete` marks rows that have every predictor of their period.
     """
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, end_year=end_year)
     rows = with_climate(build_design(t), t.climate_readings).withColumn("period", F.explode(
         F.when(F.col("year") >= RECENT_FROM, F.array(F.lit("all"), F.lit("recent"))).otherwise(F.array(F.lit("all")))))
     recent = F.col("period") == "recent"
@@ -174,7 +174,7 @@ def climate_threshold_design(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_model_store(spark: SparkSession, data_dir: str, store: str | None = None,
-                          n_trees: int = 1500) -> DataFrame:
+                          n_trees: int = 1500, end_year: int = 2022) -> DataFrame:
     """Fit and save a forest per period, division and indicator, on fishing and climate pressures.
 
     Models whose training rows are as they were when saved in `store` are loaded, not trained again.
@@ -182,7 +182,7 @@ def threshold_model_store(spark: SparkSession, data_dir: str, store: str | None
     """
     store = store or f"{shared_dir(spark)}/shelfwatch/threshold_models"
     of_all = PREDICTORS + CLIMATE
-    rows = (climate_threshold_design(spark, data_dir).where("complete")
+    rows = (climate_threshold_design(spark, data_dir, end_year=end_year).where("complete")
             .select("period", "area", F.col("year").alias("row_id"),
                     F.when(F.col("period") == "recent", F.array(*of_all, *RECENT_CLIMATE))
                     .otherwise(F.array(*of_all)).alias("x"),
@@ -233,8 +233,8 @@ def fish_weight_forest(spark: SparkSession, data_dir: str, least_fish: int = 100
         *keys, "species", "fish_no", F.col("y").alias("ln_weight"), "predicted")
 
 
-def forest_max_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = design_table(spark, data_dir).dropna(subset=PREDICTORS)
+def forest_max_level(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    d = design_table(spark, data_dir, end_year=end_year).dropna(subset=PREDICTORS)
     return d.groupBy("area").agg(F.count(F.lit(1)).alias("n")) \
         .select("area", "n", fr.max_level(F.col("n")).alias("max_level"))
 
@@ -260,31 +260,31 @@ class Forest:
 
 
 def _forest(spark: SparkSession, data_dir: str, landings: str = "record", period: str = "all",
-            n_trees: int = 1500, length_responses: bool = False) -> Forest:
-    t = Tables(spark, data_dir)
+            n_trees: int = 1500, length_responses: bool = False, end_year: int = 2022) -> Forest:
+    t = Tables(spark, data_dir, end_year=end_year)
     design = build_design(t, landings, period, length_responses, extended=True)
     predictors = PREDICTORS + EXTRA_PREDICTORS
     responses = RESPONSES + EXTRA_RESPONSES + (LENGTH_RESPONSES if length_responses else [])
     return Forest(design, predictors, responses, n_trees)
 
 
-def fit_forests(spark: SparkSession, data_dir: str, n_trees: int = 1500) -> DataFrame:
+def fit_forests(spark: SparkSession, data_dir: str, n_trees: int = 1500, end_year: int = 2022) -> DataFrame:
     """Every split of every tree, with the response's out-of-bag R-squared (all-era design)."""
-    f = _forest(spark, data_dir, landings="all_eras", n_trees=n_trees)
+    f = _forest(spark, data_dir, end_year=end_year, landings="all_eras", n_trees=n_trees)
     s = f.raw.filter(F.col("kind") == "split").select("model", "response", "tree", "predictor", "split", "gain")
     return s.join(f.fit.select("model", "response", "r2"), ["model", "response"], "left")
 
 
-def partition_r2(spark: SparkSession, data_dir: str, n_trees: int = 1500) -> DataFrame:
+def partition_r2(spark: SparkSession, data_dir: str, n_trees: int = 1500, end_year: int = 2022) -> DataFrame:
     """Per (model, response, predictor): R-squared, permutation importance, share, and gain scale."""
-    f = _forest(spark, data_dir, landings="all_eras", n_trees=n_trees)
+    f = _forest(spark, data_dir, end_year=end_year, landings="all_eras", n_trees=n_trees)
     gains = f.splits.groupBy("model", "response", "predictor").agg(
         F.sum("gain").alias("gain"), F.sum("gain_norm").alias("gain_norm"))
     return f.importance.join(gains, ["model", "response", "predictor"], "left")
 
 
-def predictor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _forest(spark, data_dir)
+def predictor_importance(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    f = _forest(spark, data_dir, end_year=end_year)
     return fr.predictor_importance(f.importance, f.fit)
 
 
@@ -303,72 +303,72 @@ def _curves(f: Forest, standardize: bool = False) -> DataFrame:
     return fc.cumulative_importance(f.splits, f.fit, dens)
 
 
-def importance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fc().importance_summary(_forest(spark, data_dir).importance)
+def importance_summary(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    return _fc().importance_summary(_forest(spark, data_dir, end_year=end_year).importance)
 
 
-def rank_predictors(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
-    return _fc().rank_predictors(_weighted(_forest(spark, data_dir)), k)
+def rank_predictors(spark: SparkSession, data_dir: str, k: int | None = None, end_year: int = 2022) -> DataFrame:
+    return _fc().rank_predictors(_weighted(_forest(spark, data_dir, end_year=end_year)), k)
 
 
-def cumulative_importance(spark: SparkSession, data_dir: str, standardize: bool = False) -> DataFrame:
-    return _curves(_forest(spark, data_dir), standardize)
+def cumulative_importance(spark: SparkSession, data_dir: str, standardize: bool = False, end_year: int = 2022) -> DataFrame:
+    return _curves(_forest(spark, data_dir, end_year=end_year), standardize)
 
 
-def top_responses(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    return _fc().top_responses(_curves(_forest(spark, data_dir)), k)
+def top_responses(spark: SparkSession, data_dir: str, k: int = 6, end_year: int = 2022) -> DataFrame:
+    return _fc().top_responses(_curves(_forest(spark, data_dir, end_year=end_year)), k)
 
 
-def curve_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fc().curve_increments(_curves(_forest(spark, data_dir)))
+def curve_increments(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    return _fc().curve_increments(_curves(_forest(spark, data_dir, end_year=end_year)))
 
 
-def thin_curve(spark: SparkSession, data_dir: str, n: int = 500) -> DataFrame:
-    return _fc().thin_curve(_curves(_forest(spark, data_dir)), n)
+def thin_curve(spark: SparkSession, data_dir: str, n: int = 500, end_year: int = 2022) -> DataFrame:
+    return _fc().thin_curve(_curves(_forest(spark, data_dir, end_year=end_year)), n)
 
 
-def importance_histogram(spark: SparkSession, data_dir: str, nbin: int = 101) -> DataFrame:
-    f = _forest(spark, data_dir)
+def importance_histogram(spark: SparkSession, data_dir: str, nbin: int = 101, end_year: int = 2022) -> DataFrame:
+    f = _forest(spark, data_dir, end_year=end_year)
     return _fc().importance_histogram(_curves(f), _weighted(f), nbin)
 
 
-def split_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _forest(spark, data_dir)
+def split_density(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    f = _forest(spark, data_dir, end_year=end_year)
     return _fc().split_density(f.splits, f.obs, _weighted(f))
 
 
-def data_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _forest(spark, data_dir)
+def data_density(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    f = _forest(spark, data_dir, end_year=end_year)
     return _fc().data_density(f.obs, _weighted(f))
 
 
-def density_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _forest(spark, data_dir)
+def density_ratio(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    f = _forest(spark, data_dir, end_year=end_year)
     return _fc().density_ratio(f.splits, f.obs, _weighted(f))
 
 
-def interpolated_curves(spark: SparkSession, data_dir: str, n: int = 101) -> DataFrame:
-    f = _forest(spark, data_dir)
+def interpolated_curves(spark: SparkSession, data_dir: str, n: int = 101, end_year: int = 2022) -> DataFrame:
+    f = _forest(spark, data_dir, end_year=end_year)
     return _fc().interpolated_curves(_curves(f), f.obs, n)
 
 
-def pooled_forests(spark: SparkSession, data_dir: str, n: int = 101) -> DataFrame:
-    f = _forest(spark, data_dir)
+def pooled_forests(spark: SparkSession, data_dir: str, n: int = 101, end_year: int = 2022) -> DataFrame:
+    f = _forest(spark, data_dir, end_year=end_year)
     return _fc().pooled_forests(f.obs, f.importance, f.fit, n)
 
 
-def pooled_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _forest(spark, data_dir)
+def pooled_density(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    f = _forest(spark, data_dir, end_year=end_year)
     return _fc().pooled_density(f.obs, f.fit)
 
 
-def combination_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _forest(spark, data_dir)
+def combination_weights(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    f = _forest(spark, data_dir, end_year=end_year)
     return _fc().combination_weights(f.obs, f.importance, f.fit)
 
 
-def combined_curves(spark: SparkSession, data_dir: str, method: int = 2) -> DataFrame:
-    f = _forest(spark, data_dir)
+def combined_curves(spark: SparkSession, data_dir: str, method: int = 2, end_year: int = 2022) -> DataFrame:
+    f = _forest(spark, data_dir, end_year=end_year)
     return _fc().combined_curves(_curves(f), f.obs, f.importance, f.fit, method)
 
 
@@ -376,25 +376,25 @@ def _transformed(f: Forest, extrapolate: bool = True) -> DataFrame:
     return _fc().transformed_predictors(f.obs, _curves(f), extrapolate)
 
 
-def transformed_predictors(spark: SparkSession, data_dir: str, extrapolate: bool = True) -> DataFrame:
-    return _transformed(_forest(spark, data_dir), extrapolate)
+def transformed_predictors(spark: SparkSession, data_dir: str, extrapolate: bool = True, end_year: int = 2022) -> DataFrame:
+    return _transformed(_forest(spark, data_dir, end_year=end_year), extrapolate)
 
 
-def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fc().principal_components(_transformed(_forest(spark, data_dir)))
+def principal_components(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    return _fc().principal_components(_transformed(_forest(spark, data_dir, end_year=end_year)))
 
 
-def biplot_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fc().biplot_table(_fc().principal_components(_transformed(_forest(spark, data_dir))))
+def biplot_table(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    return _fc().biplot_table(_fc().principal_components(_transformed(_forest(spark, data_dir, end_year=end_year))))
 
 
-def forest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _forest(spark, data_dir)
+def forest_summary(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    f = _forest(spark, data_dir, end_year=end_year)
     return _fc().forest_summary(f.obs, f.fit)
 
 
-def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _forest(spark, data_dir)
+def model_performance(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
+    f = _forest(spark, data_dir, end_year=end_year)
     return _fc().model_performance(f.obs, f.fit)
 
 
@@ -425,7 +425,7 @@ def threshold_curves(f: Forest) -> DataFrame:
 
 
 def gradient_forest_thresholds(spark: SparkSession, data_dir: str, n_trees: int = 1500,
-                               pressures: DataFrame | None = None) -> DataFrame:
+                               pressures: DataFrame | None = None, end_year: int = 2022) -> DataFrame:
     """Forests per division and period, with length-based responses too, down to thresholds.
 
     The period `all` has the predictors that cover every survey year: bottom temperature and its
@@ -433,7 +433,7 @@ def gradient_forest_thresholds(spark: SparkSession, data_dir: str, n_trees: int
     `pressures` (area, year, one column per series) adds outside series to both. Returns the columns of
     `threshold_curves`, with the model as area and period.
     """
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, end_year=end_year)
     design = with_lags(build_design(t, "record", length_responses=True, extended=True), "bottom_temp", 2)
     long = ["bottom_temp", "bottom_temp_lag1", "bottom_temp_lag2"]
     if pressures is not None:
@@ -450,7 +450,7 @@ def gradient_forest_thresholds(spark: SparkSession, data_dir: str, n_trees: int
     return both.select(F.col("model").alias("area"), "period", *[c for c in both.columns if c not in ("model", "period")])
 
 
-def indicator_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_status_report(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
     """Every indicator series per division with its mean, recent flag, status, anomaly and trend.
 
     Series: survey biomass per guild and in total, diversity, richness,
@@ -458,7 +458,7 @@ def indicator_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     large-fish share, record-era landings, their mean trophic level and the
     fishing pressure they imply.
     """
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, end_year=end_year)
     survey = jobs._survey_nafo(t)
     keys = ["area", "year"]
 
