@@ -21,7 +21,10 @@ from shelfwatch.session import shared_dir
 
 @dataclass
 class Forest:
-    """directions[tree, level, dimension]; cuts[tree][level][node] is where a node is split."""
+    """directions[tree, level, dimension]; cuts[tree][level] is where each node is split.
+
+    Deep levels have fewer cuts than nodes: nodes under the same ancestor share one.
+    """
 
     directions: np.ndarray
     cuts: list[list[np.ndarray]]
@@ -32,8 +35,8 @@ class Forest:
         rows, leaves = [], []
         for tree, (directions, cuts) in enumerate(zip(self.directions, self.cuts, strict=True)):
             row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-            for direction, cut in zip(directions[:, :vectors.shape[1]], cuts, strict=True):
-                off = (vectors @ direction)[row] - cut[node]
+            for level, (direction, cut) in enumerate(zip(directions[:, :vectors.shape[1]], cuts, strict=True)):
+                off = (vectors @ direction)[row] - cut[node * len(cut) >> level]
                 low, high = off <= self.spill, off > -self.spill
                 row, node = np.r_[row[low], row[high]], np.r_[2 * node[low], 2 * node[high] + 1]
             rows.append(row)
@@ -42,8 +45,13 @@ class Forest:
 
 
 def grow_forest(sample: np.ndarray, n: int, leaf_size: int, trees: int, spill: float, seed: int = 3) -> Forest:
-    """Split at the medians of `sample` until `n` vectors would give leaves of about `leaf_size`."""
-    levels = max(0, min(int(np.ceil(np.log2(max(1, n / leaf_size)))), int(np.log2(max(1, len(sample) / 8)))))
+    """Split at the medians of `sample` until `n` vectors would give leaves of about `leaf_size`.
+
+    Nodes are split at their own median while the sample has eight vectors for each; below that, at the median of
+    the last ancestor that has. So the depth follows `n`, not the sample.
+    """
+    levels = max(0, int(np.ceil(np.log2(max(1, n / leaf_size))))) if len(sample) else 0
+    fitted = int(np.log2(max(1, len(sample) / 8)))
     dims = sample.shape[1] if len(sample) else 1
     directions = np.random.default_rng(seed).normal(size=(trees, levels, dims))
     directions /= np.linalg.norm(directions, axis=2, keepdims=True)
@@ -52,9 +60,10 @@ def grow_forest(sample: np.ndarray, n: int, leaf_size: int, trees: int, spill: f
         node, own = np.zeros(len(sample), np.int64), []
         for level in range(levels):
             along = sample @ directions[tree, level]
-            cut = np.array([np.median(along[node == k]) if (node == k).any() else 0.0 for k in range(1 << level)])
+            cut = np.array([np.median(along[node == k]) if (node == k).any() else 0.0 for k in range(1 << min(level, fitted))])
             own.append(cut)
-            node = 2 * node + (along > cut[node])
+            if level < fitted:
+                node = 2 * node + (along > cut[node])
         cuts.append(own)
     return Forest(directions, cuts, spill)
 
@@ -98,7 +107,7 @@ def compare(left: pd.DataFrame, right: pd.DataFrame | None, leaf: int, least: fl
 
 
 def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label",
-                           least: float = 0.98, trees: int = 6, leaf_size: int = 400, spill: float = 0.02,
+                           least: float = 0.98, trees: int = 6, leaf_size: int = 400, spill: float = 0.16,
                            sample: int = 20_000, part: int = 1000) -> DataFrame:
     """Return (vec_id, n_links, component_id, kept) for each row of `vectors`.
 
@@ -108,7 +117,8 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: s
     empty, zero, or have null or non-finite components link with nothing.
 
     Equal vectors are one node with a number of copies. The forest is fitted on about `sample` nodes,
-    and all nodes go through it. A leaf larger than `part` is cut into parts, each pair of
+    and all nodes go through it. Vectors within `spill` / sqrt(dimensions) of a split go to both sides, as the
+    distance of two near vectors along a random direction shrinks with that root. A leaf larger than `part` is cut into parts, each pair of
     which is compared in a task of its own, so no leaf must fit into one task.
     """
     spark = vectors.sparkSession
@@ -126,7 +136,8 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: s
         .select("vector").collect()
     dims = max([len(r.vector) for r in drawn], default=1)
     known = np.array([np.r_[r.vector, np.zeros(dims - len(r.vector))] for r in drawn]).reshape(-1, dims)
-    forest = grow_forest(known / np.linalg.norm(known, axis=1, keepdims=True), n, leaf_size, trees, spill)
+    forest = grow_forest(known / np.linalg.norm(known, axis=1, keepdims=True), n, leaf_size, trees,
+                         spill / dims ** 0.5)
 
     def drop_in(batches):
         for batch in batches:
@@ -159,7 +170,8 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: s
         return compare(left, right, leaf, least) if len(left) and len(right) else \
             pd.DataFrame({"node": [], "links": [], "root": []}, dtype="int64")
 
-    met = dealt.groupBy(*where, "p", "q").applyInPandas(meet, "node long, links long, root long").checkpoint()
+    # Without this, all parts of a leaf would stay in the task that the join has put them in.
+    met = dealt.repartition(*where, "p", "q").groupBy(*where, "p", "q").applyInPandas(meet, "node long, links long, root long").checkpoint()
     roots = connected_components(met.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = met.groupBy("node").agg(F.sum("links").alias("links"))
     found = nodes.select("k1", "k2", "node", "copies").join(links, "node", "left").join(roots, "node", "left") \

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 import random
 
 import numpy as np
+import pytest
 
 from shelfwatch.llm import components, url_filter, vector_dedup
 
@@ -34,7 +36,7 @@ def test_vectors_match_brute_force(spark):
     root = np.arange(len(table))
     for _ in range(len(table)):
         root = np.minimum(root, np.where(linked, root, len(table)).min(axis=1))
-    got = {r.vec_id: r for r in vector_dedup.near_duplicate_vectors(df, leaf_size=60, spill=0.06, part=25).collect()}
+    got = {r.vec_id: r for r in vector_dedup.near_duplicate_vectors(df, leaf_size=60, part=25).collect()}
     assert len(got) == len(rows)
     assert [got[i].n_links for i in range(len(table))] == linked.sum(axis=1).tolist()
     assert [got[i].component_id for i in range(len(table))] == root.tolist()
@@ -42,6 +44,23 @@ def test_vectors_match_brute_force(spark):
     assert vector_dedup.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("dims", [16, 64, 384])
+def test_near_vectors_meet_in_a_leaf(dims):
+    """With the default trees and margin, also far below the depth that the sample can fit."""
+    draw, defaults = np.random.default_rng(dims), inspect.signature(vector_dedup.near_duplicate_vectors).parameters
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one = unit(draw.normal(size=(1500, dims)))
+    side = draw.normal(size=one.shape)
+    side = unit(side - (side * one).sum(axis=1, keepdims=True) * one)
+    two = 0.981 * one + (1 - 0.981 ** 2) ** 0.5 * side
+    forest = vector_dedup.grow_forest(unit(draw.normal(size=(4000, dims))), 400 << 14, 400, defaults["trees"].default,
+                                      defaults["spill"].default / dims ** 0.5)
+    assert len(forest.cuts[0]) == 14 and max(map(len, forest.cuts[0])) <= 512
+    met = [set(zip(*map(np.ndarray.tolist, forest.leaves(x)))) for x in (one, two)]
+    assert len({row for row, _ in met[0] & met[1]}) >= 0.99 * len(one)
+    assert len(met[0]) / len(one) < 60
+
+
 def test_page_rules_and_link_graph(spark):
     link = '<a href="https://{}/x">there</a>'
     pages = [(1, "http://A.Example.NET/en/1?q", None), (2, "https://example.net/fr/", ""), (3, "x://b.org/fr/1#/en", ""),
