@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable
 from copy import copy
@@ -32,9 +33,10 @@ _SIGN = "".join(map(re.escape, SIGNS))
 _CHAR = r"(?:[^\W_]|[@$!+|])"
 # A word with a sign before or between letters, or with a letter three times in a row.
 _DISGUISED = re.compile(rf"(?<![\w@$!+|])(?={_CHAR}*[{_SIGN}][^\W\d_]|[^\W\d_]*([^\W\d_])\1\1){_CHAR}++")
-# Single letters or signs set apart, at least four.
+# Single letters or signs set apart, or pairs of them, at least three of either.
 _GAP = r"[\s.\-_*]"
-_SPACED = re.compile(rf"(?<![^\W_])(?:{_CHAR}{_GAP}++){{3,}}{_CHAR}(?![^\W_]|[@$!+|]+[^\W_])")
+_SPACED = re.compile(rf"(?<![^\W_])(?:{_CHAR}{{1,2}}{_GAP}++){{2,}}{_CHAR}{{1,2}}(?![^\W_]|[@$!+|]+[^\W_])")
+_PIECES = re.compile(rf"{_CHAR}+")
 # A character with its repeats, which may be set apart, and the gap after them.
 _PARTS = re.compile(rf"(.)((?:{_GAP}*+\1)*)({_GAP}*)", re.S)
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -42,8 +44,11 @@ _SYMBOLS = 64
 _STEMS = (4, 5, 6)
 # Characters decoded at once, and how many more are looked at to choose their readings.
 _PIECE, _AHEAD = 2000, 50
-# The longest word looked for among letters set apart.
+# The longest new word that letters set apart are read as; known words may be longer.
 _LONGEST = 40
+_WORDS_AT_ONCE = 200_000
+# A word of one or two letters is common if it makes up one in ten thousand words.
+_COMMON = math.log(1e-4)
 
 
 def symbols(text: str) -> np.ndarray:
@@ -64,11 +69,13 @@ class CharacterModel:
         self.log = np.log((three + 5 * pair) / (three.sum(axis=2, keepdims=True) + 5)).tolist()
         total = sum((words or {}).values())
         self.words = {word: math.log(n / total) for word, n in (words or {}).items()}
+        self.lengths = sorted(set(map(len, self.words)))
 
     def with_words(self, words: Iterable[str]) -> CharacterModel:
         """The same model that also knows `words`, as likely as the rarest if they are new."""
         more = copy(self)
         more.words = dict.fromkeys(words, min(self.words.values(), default=-10.0)) | self.words
+        more.lengths = sorted(set(map(len, more.words)))
         return more
 
     def restore(self, run: str, sign_cost: float = 1.0, repeat_cost: float = 0.5, gap_cost: float = 3.0) -> list[str]:
@@ -96,7 +103,7 @@ class CharacterModel:
         letters = [part.replace(" ", "") for part in text]
         ends = compress(accumulate(map(len, letters)), wide)
         words, whole = self._divided("".join(letters), set(ends), gap_cost), "".join(letters)
-        return words + [whole] * (len(words) > 1 and len(whole) <= _LONGEST)
+        return words + [whole] * (len(words) > 1 and len(whole) <= max(_LONGEST, *self.lengths[-1:]))
 
     def _divided(self, letters: str, wide: set[int], gap_cost: float, new_word: float = 4.0) -> list[str]:
         """The likeliest words that make up `letters`; one not among the common words costs `new_word` more than its letters."""
@@ -110,8 +117,11 @@ class CharacterModel:
             best = [(0.0, 0)]
             for end in range(1, len(piece) + 1):
                 choices = []
-                for at in range(max(0, end - _LONGEST), end):
+                long = [end - n for n in self.lengths[bisect_right(self.lengths, _LONGEST):] if n <= end]
+                for at in [*long, *range(max(0, end - _LONGEST), end)]:
                     price = self.words.get(piece[at:end])
+                    if price is None and end - at > _LONGEST:
+                        continue
                     if price is None:
                         a, b = codes[at + 2], codes[at + 3] if end - at > 1 else 0
                         price = self.log[0][0][a] - new_word + (self.log[0][a][b] if b else 0) \
@@ -175,40 +185,45 @@ def _codes(text: str) -> tuple[int, ...]:
     return tuple(symbols(text).tolist())
 
 
-def character_model(docs: DataFrame, text: str = "text", common: int = 100_000) -> CharacterModel:
-    """Count character triples over all whole texts; each task sends the sums of its own.
+def character_model(docs: DataFrame, text: str = "text", least_share: float = 1e-6) -> CharacterModel:
+    """Count character triples and words over all whole texts; each task sends the sums of its own.
 
-    The `common` likeliest words are estimated from about the first million characters of each task.
+    Common words are those that make up `least_share` of all words or more, so there can't be more than
+    1 / `least_share` of them, however large the corpus.
     """
     shared_dir(docs.sparkSession)
 
+    def of_words(words: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.nulls(len(words), pa.int32()), pa.array(words.keys(), pa.string()),
+                                           pa.array(words.values(), pa.int64())], ["code", "word", "n"])
+
     def count(batches):
-        sums, words, seen = np.zeros(_SYMBOLS ** 3, np.int64), Counter(), 0
+        sums, words = np.zeros(_SYMBOLS ** 3, np.int64), Counter()
         for batch in batches:
             for value in batch.column(0).to_pylist():
-                if value and seen < 1 << 20:
-                    words.update(_WORDS.findall(value[:1 << 20].lower()))
-                    seen += len(value)
+                lower = (value or "").lower()
+                words.update(_WORDS.findall(lower) if len(lower) < 1 << 20 else (m[0] for m in _WORDS.finditer(lower)))
+                if len(words) > _WORDS_AT_ONCE:
+                    yield of_words(words)
+                    words = Counter()
                 for at in range(0, len(value or ""), 1 << 20):
                     codes = np.r_[0, 0, symbols(value[at:at + (1 << 20)]), 0]
                     sums += 0 if len(codes) < 4 else np.bincount(
                         codes[:-2] * _SYMBOLS ** 2 + codes[1:-1] * _SYMBOLS + codes[2:], minlength=len(sums)) \
                         if len(codes) > 50_000 else _added(sums, codes)
         codes = np.flatnonzero(sums)
-        names = ["code", "word", "n"]
         yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int32)), pa.nulls(len(codes), pa.string()),
-                                          pa.array(sums[codes])], names)
-        short = {word: n for word, n in words.items() if len(word) <= _LONGEST}
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(short), pa.int32()), pa.array(short.keys(), pa.string()),
-                                          pa.array(short.values(), pa.int64())], names)
+                                          pa.array(sums[codes])], ["code", "word", "n"])
+        yield of_words(words)
 
     found = docs.select(text).mapInArrow(count, "code int, word string, n long").groupBy("code", "word") \
         .agg(F.sum("n").alias("n")).checkpoint()
     counts = np.zeros(_SYMBOLS ** 3, np.int64)
     for code, n in found.where("code is not null").select("code", "n").collect():
         counts[code] = n
-    words = found.where("word is not null").orderBy(F.desc("n"), "word").limit(common).select("word", "n").collect()
-    return CharacterModel(counts, dict(map(tuple, words)))
+    words = found.where("word is not null").select("word", "n")
+    least = (words.agg(F.sum("n")).first()[0] or 0) * least_share
+    return CharacterModel(counts, dict(map(tuple, words.where(F.col("n") >= least).orderBy("word").collect())))
 
 
 def _added(sums: np.ndarray, codes: np.ndarray) -> int:
@@ -221,15 +236,23 @@ class Reader:
     """The words of a text, with disguised ones restored."""
 
     def __init__(self, model: CharacterModel):
+        self._known = model.words
         self._decode = model.restore
         self._restore = lru_cache(maxsize=100_000)(model.restore)
 
     def restored(self, text: str) -> list[tuple[str, str]]:
-        """Each disguised word in plain form, with the characters before it."""
+        """Each disguised word in plain form, with the characters before it.
+
+        Single letters in a row always are one. Where pairs are among them, each may also be a common word, as in "it is so".
+        """
         return [(word, text[max(0, m.start() - 12):m.start()])
                 for pattern in (_DISGUISED, _SPACED) for m in pattern.finditer(text)
+                if pattern is _DISGUISED or self._set_apart(_PIECES.findall(m[0].lower()))
                 for word in (self._restore if len(m[0]) <= 60 else self._decode)(m[0])]
 
+    def _set_apart(self, pieces: list[str]) -> bool:
+        return max(map(len, pieces)) == 1 or min(self._known.get(piece, -math.inf) for piece in pieces) < _COMMON
+
     def words(self, text: str | None) -> set[str]:
         """The distinct words."""
         return set(_WORDS.findall((text or "").lower())).union(word for word, _ in self.restored(text or ""))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
@@ -90,6 +91,40 @@ def test_insults_set_apart_beside_other_words(spark, plain):
     assert [got[i] for i, _ in rows] == [1] * len(hidden) + [0]
 
 
+def test_short_and_grouped_letters(spark, plain):
+    """The disguised texts are made up for the test."""
+    clean, toxic = plain
+    docs = frame(spark, list(enumerate(clean + toxic)))
+    model, known = toxicity.character_model(docs), {"grobnika$": 0.9, "idi$": 0.9, "grobni": 0.9, "b" * 50 + "$": 0.9}
+    hidden = ["i d i", "gr ob ni ka", "g ro b n ik a", "gr o bn i ka", " ".join("b" * 50)]
+    short = [w for t in clean for w in t.split() if len(w) == 2]
+    rows = list(enumerate(hidden + [" ".join(short[k:k + 6]) for k in range(0, 240, 6)]))
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(frame(spark, rows), model, known).collect()}
+    assert [got[i] for i in range(4)] == [1] * 4 and sum(got[i] for i in range(5, len(rows))) == 0
+
+
+def test_restored_word_is_the_best_of_all_readings(spark, plain):
+    model = toxicity.character_model(frame(spark, list(enumerate(plain[0]))))
+
+    def price(texts_and_costs):
+        codes = [0, 0, *toxicity.symbols("".join(t for t, _ in texts_and_costs)).tolist()]
+        return sum(model.log[a][b][c] for a, b, c in zip(codes, codes[1:], codes[2:])) + model.log[codes[-2]][codes[-1]][0] \
+            - sum(cost for _, cost in texts_and_costs)
+
+    for word in ("1l1", "gr0b", "b00", "ss5s", "a1b3", "||o", "lllo0", "7r3e"):
+        parts = [model._readings(m, 0, 1.0, 0.5, 3.0) for m in toxicity._PARTS.finditer(word)]
+        best = max(itertools.product(*parts), key=price)
+        assert price(best) == pytest.approx(max(price(c) for c in itertools.product(*parts)
+                                                if "".join(t for t, _ in c) == model.restore(word)[0]))
+
+
+def test_scores_do_not_depend_on_partitions(spark, plain):
+    docs = frame(spark, list(enumerate(plain[0] + plain[1])))
+    one, many = (toxicity.character_model(docs.repartition(n)) for n in (1, 200))
+    assert one.words == many.words and one.log == many.log
+    assert len(one.words) == len({w for t in plain[0] + plain[1] for w in t.split()})
+
+
 def test_long_disguises_are_decoded(spark, plain):
     """The disguised texts are made up for the test."""
     clean, toxic = plain
