@@ -7,6 +7,8 @@ counted in overlapping bands of diagonals, and only bands with that many are ali
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.columns import read_table
 
 Q = 12
+# Pairs of equal runs that are listed one by one, and bands that are aligned together.
+_PAIRS_AT_ONCE, _BANDS_AT_ONCE = 1 << 20, 1 << 12
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,15 +46,16 @@ def edits_in_band(item: bytes, region: bytes, budget: int) -> int | None:
     item_, text = np.frombuffer(item, np.uint8), np.frombuffer(region, np.uint8)
     width = max(len(text) - len(item_), 0) + 2 * budget + 1
     # Column k of row i stands for region place i + k - budget.
-    place = np.arange(width)
+    place = np.arange(width, dtype=np.int32)
     padded = np.full(len(item_) + width + budget + 1, 256, np.int16)
     padded[budget:budget + len(text)] = text[:len(padded) - budget]
     inside = lambda i: (i + place - budget >= 0) & (i + place - budget <= len(text))
-    row = np.where(inside(0), 0, 1 << 20)
+    far = np.int32(1 << 20)
+    row = np.where(inside(0), np.int32(0), far)
     for i, byte in enumerate(item_, 1):
         change = row + (padded[i - 1:i - 1 + width] != byte)
         change[:-1] = np.minimum(change[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(np.where(inside(i), change, 1 << 20) - place) + place
+        row = np.minimum.accumulate(np.where(inside(i), change, far) - place) + place
         if row.min() > budget:
             return None
     best = int(row[inside(len(item_))].min())
@@ -61,7 +66,12 @@ class Finder:
     """The passages of one block of benchmark items, ready to be looked for in many texts."""
 
     def __init__(self, items: list[tuple[int, str]], edit_rate: float):
-        self.items = [(k, data) for k, text in items if len(data := normal(text).encode()) >= Q]
+        # Passages that are equal after all are looked for once.
+        ids: dict[bytes, list[int]] = {}
+        for k, text in items:
+            if len(data := normal(text).encode()) >= Q:
+                ids.setdefault(data, []).append(k)
+        self.items = [(own, data) for data, own in ids.items()]
         size = np.array([len(data) for _, data in self.items], np.int64)
         self.budget = np.minimum((size * edit_rate).astype(np.int64), size // Q - 1)
         self.needed = size + 1 - Q - Q * self.budget
@@ -86,22 +96,69 @@ class Finder:
         at, low, n = at[n > 0], low[n > 0], n[n > 0]
         if not len(at):
             return []
-        entry = np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
-        item, diagonal = self.item[entry], np.repeat(at, n) - self.place[entry]
-        step = self.budget[item] + 1
-        band = diagonal // step
         found: dict[int, int] = {}
+        for k, bands in self._dense(at, low, n) if n.sum() > _PAIRS_AT_ONCE else self._sparse(at, low, n):
+            e, own = int(self.budget[k]), self.items[k][1]
+            # Neighbouring bands are aligned together, a bounded number at once.
+            for part in np.split(bands, np.flatnonzero(np.diff(bands) > 1) + 1):
+                for some in np.split(part, range(_BANDS_AT_ONCE, len(part), _BANDS_AT_ONCE)):
+                    if found.get(k) == 0:
+                        break
+                    start, end = int(some[0]) * (e + 1) - e, int(some[-1]) * (e + 1) + 3 * e + 2 + len(own)
+                    if (edits := edits_in_band(own, data[max(0, start):end], e)) is not None:
+                        found[k] = min(edits, found.get(k, edits))
+        return [(item_id, edits) for k, edits in sorted(found.items()) for item_id in self.items[k][0]]
+
+    def _sparse(self, at: np.ndarray, low: np.ndarray, n: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """Each item with the bands of diagonals that have enough of its runs, from a list of all pairs of places."""
+        entry = np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
+        item = self.item[entry]
+        band = (np.repeat(at, n) - self.place[entry]) // (self.budget[item] + 1)
         # Band b covers the diagonals of steps b and b + 1, so edits never spread a match over more than one.
         keys, counts = np.unique(np.r_[item << 40 | band + (1 << 39), item << 40 | band - 1 + (1 << 39)],
                                  return_counts=True)
-        for key in keys[counts >= self.needed[keys >> 40]].tolist():
-            k, b = key >> 40, (key & (1 << 40) - 1) - (1 << 39)
-            e, own = int(self.budget[k]), self.items[k][1]
-            start = b * (e + 1) - e
-            region = data[max(0, start):start + len(own) + 4 * e + 2]
-            if found.get(k) != 0 and (edits := edits_in_band(own, region, e)) is not None:
-                found[k] = min(edits, found.get(k, edits))
-        return [(self.items[k][0], edits) for k, edits in sorted(found.items())]
+        keys = keys[counts >= self.needed[keys >> 40]]
+        items, starts = np.unique(keys >> 40, return_index=True)
+        return list(zip(items.tolist(), np.split((keys & (1 << 40) - 1) - (1 << 39), starts[1:])))
+
+    def _dense(self, at: np.ndarray, low: np.ndarray, n: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The same for texts that repeat a few runs very often, as in table rules: one counter per diagonal.
+
+        All places of a run are counted at once for each place in an item, so memory follows the text, not the pairs.
+        """
+        order = np.argsort(low, kind="stable")
+        groups, starts, sizes = np.unique(low[order], return_index=True, return_counts=True)
+        places = np.split(at[order], starts[1:])
+        width = n[order][starts]
+        entry = np.repeat(groups - np.r_[0, np.cumsum(width)[:-1]], width) + np.arange(width.sum())
+        group = np.repeat(np.arange(len(groups)), width)
+        order = np.argsort(self.item[entry], kind="stable")
+        entry, group = entry[order], group[order]
+        items, starts = np.unique(self.item[entry], return_index=True)
+        total = int(at[-1]) + 1
+        masks: dict[int, np.ndarray] = {}
+        for k, entries, own in zip(items.tolist(), np.split(entry, starts[1:]), np.split(group, starts[1:])):
+            if len(entries) < self.needed[k]:
+                continue
+            length, step = len(self.items[k][1]), int(self.budget[k]) + 1
+            # Counter d stands for diagonal d - shift, where a step begins at counter 0.
+            shift = -(-length // step) * step
+            counts = np.zeros(shift + total + 2 * step, np.int32)
+            for place, g in zip(self.place[entries].tolist(), own.tolist()):
+                if sizes[g] * 16 < total:
+                    counts[places[g] + (shift - place)] += 1
+                    continue
+                if g not in masks:
+                    if len(masks) >= 16:
+                        masks.clear()
+                    masks[g] = np.zeros(total, bool)
+                    masks[g][places[g]] = True
+                counts[shift - place:shift - place + total] += masks[g]
+            steps = np.add.reduceat(counts, np.arange(0, len(counts), step))
+            steps = np.r_[0, steps, 0]
+            bands = np.flatnonzero(steps[:-1] + steps[1:] >= self.needed[k]) - 1 - shift // step
+            if len(bands):
+                yield k, bands
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -109,8 +166,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str =
     """Return (doc_id, item_id, edits) for each document of `docs` and passage of `benchmark` that it contains.
 
     A passage counts as contained if at most `edit_rate` of its bytes must be edited, after
-    lower-casing and with white space taken as one space. Every whole text is searched for
-    every passage. Passages go to the tasks in blocks of about `block_chars` characters, one
+    lower-casing and with white space taken as one space; passages of less than 24 bytes only count
+    unedited. Every whole text is searched for every passage. Passages go to the tasks in blocks of about `block_chars` characters, one
     pass over the documents for each block. Null and empty texts contain nothing; passages
     under 12 bytes are too short to tell where a text comes from and match nothing. Each
     repeated row of `docs` gets its rows.

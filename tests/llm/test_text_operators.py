@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -117,6 +118,51 @@ def test_passages_are_found_within_the_edit_budget(spark):
     assert decontamination.contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def _least_edits(passage: bytes, text: bytes) -> int:
+    """Edits that turn `passage` into some part of `text`, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(passage, 1):
+        last, row = row, [i]
+        for j, b in enumerate(text, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (a != b)))
+    return min(row)
+
+
+@pytest.mark.parametrize("listed", [1 << 20, 0])
+def test_passages_equal_a_plain_search(monkeypatch, listed):
+    """Both ways to count shared runs, on texts and passages with long repeats."""
+    monkeypatch.setattr(decontamination, "_PAIRS_AT_ONCE", listed)
+    monkeypatch.setattr(decontamination, "_BANDS_AT_ONCE", 3)
+    draw = random.Random(31)
+    piece = lambda: draw.choice(["-" * draw.randint(5, 40), "-=" * draw.randint(3, 20), "| a " * draw.randint(2, 9),
+                                 "".join(draw.choices("abcdef", k=draw.randint(3, 25)))])
+    items = [(i, "".join(piece() for _ in range(4))[:90]) for i in range(12)] + [(20, "short of it"), (21, "exactly 21 bytes long")]
+    finder = decontamination.Finder(items, 0.05)
+    hits = 0
+    for _ in range(60):
+        own = list(decontamination.normal(draw.choice(items)[1]))
+        for _ in range(draw.randint(0, 5)):
+            own[draw.randrange(len(own))] = draw.choice(["", "x", "-", "yz"])
+        text = decontamination.normal(piece() + "".join(own) + piece())
+        expected = {}
+        for k, item in items:
+            data = decontamination.normal(item).encode()
+            edits = _least_edits(data, text.encode())
+            if len(data) >= 12 and edits <= (int(len(data) * 0.05) if len(data) >= 24 else 0):
+                expected[k] = edits
+        assert dict(finder(text)) == expected
+        hits += len(expected)
+    assert hits > 30
+
+
+def test_long_table_rules_take_little_memory():
+    finder = decontamination.Finder([(i, "-" * 400) for i in range(20)] + [(30, "-" * 200 + " heading " + "-" * 200)], 0.05)
+    tracemalloc.start()
+    assert dict(finder("-" * 300_000)) == dict.fromkeys(range(20), 0) | {30: 9}
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+
+
 def test_empty_tables(docs, vocabulary, spark):
     none = docs.limit(0)
     model = byte_bpe.vocabulary_model(os.path.dirname(vocabulary))
