@@ -5,7 +5,7 @@ Each stage takes (spark, docs, data_dir) and works on the documents that the sta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.byte_bpe import encode_documents, vocabulary_model
@@ -26,14 +26,21 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return identify_languages(docs, prototypes).where("lang_pred <> 'und'").select(*docs.columns)
 
 
+def row_hashes() -> dict[str, Column]:
+    """128 bits that tell a document from all others, also where ids are missing or repeated."""
+    return {"_h1": F.xxhash64("doc_id", "text"), "_h2": F.xxhash64(F.lit(7), "text", "doc_id")}
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates: the one with the least id, or any if none has an id.
 
-    Repeated rows count once. Documents without an id can't be named as a duplicate and stay.
+    Of repeated rows one stays. Of different texts under one id each is judged by itself.
     """
-    keep = near_duplicates(docs).where("doc_id is null or doc_id = component_id") \
-        .select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(keep, docs.doc_id.eqNullSafe(keep.kept_id), "left_semi").dropDuplicates(["doc_id", "text"])
+    hashes = row_hashes()
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *[h.alias(name) for name, h in hashes.items()])
+    groups = near_duplicates(docs.select(key.alias("row"), "text"), "row")
+    keep = groups.where(" and ".join(f"doc_id.{h} = component_id.{h}" for h in hashes)).select("doc_id._h1", "doc_id._h2").distinct()
+    return docs.withColumns(hashes).join(keep, list(hashes), "left_semi").dropDuplicates(list(hashes)).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,9 +53,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark passage."""
-    leaks = contaminated_documents(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks.checkpoint(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that contain a benchmark passage, and no others, whatever their ids."""
+    hashes = row_hashes()
+    rows = docs.select(F.struct(*[h.alias(name) for name, h in hashes.items()]).alias("row"), "text")
+    leaks = contaminated_documents(rows, read_table(spark, data_dir, "benchmark"), "row").select("doc_id.*").distinct()
+    return docs.withColumns(hashes).join(leaks.checkpoint(), list(hashes), "left_anti").select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
