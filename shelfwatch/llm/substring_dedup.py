@@ -19,8 +19,9 @@ from shelfwatch.session import shared_dir
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_SEGMENTS = 64
-_ROWS_AT_ONCE = 200_000
+# Cells of the sketch that are added up together, as a power of two.
+_SEGMENT_BITS = 20
+_ROWS_AT_ONCE, _CELLS_AT_ONCE = 200_000, 1 << 21
 
 
 class RollingHash:
@@ -115,37 +116,53 @@ def _cells(anchors: np.ndarray, bits: int, depth: int) -> list[np.ndarray]:
             for row in range(depth)]
 
 
+def sketch_size(docs: DataFrame, text: str, windows: Windows, most: int) -> int:
+    """Bits that number the cells of a sketch row: three cells for each anchor that the texts are likely to have.
+
+    So the share of windows that the sketch rules out doesn't depend on the size of the corpus. `most` bounds the size.
+    """
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    anchors = size / 6 * 2 / (windows.size - windows.gram + 2)
+    return min(most, max(10, int(np.ceil(np.log2(3 * anchors + 1)))))
+
+
 def repeated_anchor_sketch(docs: DataFrame, text: str, windows: Windows, bits: int, depth: int) -> np.ndarray:
     """Count-min sketch of the anchors in all texts, as one bit per cell: counted twice or more.
 
-    Each task counts its own texts; the cells it has counted are sent by segment, and the
-    counts of a segment are added up. The result has depth * 2**bits bits whatever the
-    size of the corpus.
+    Each task counts its own texts and sends only the cells it has counted, by segment; the
+    counts of a segment are added up. Memory in a task doesn't depend on the size of the sketch. The result has
+    depth * 2**bits bits.
     """
-    size = (depth << bits) // _SEGMENTS
+    segment = min(_SEGMENT_BITS, bits)
+
+    def part(held: list[np.ndarray]) -> pa.RecordBatch:
+        """The counts of some cells: for each segment, the cells counted once and those counted more often."""
+        cells, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+        segments, starts = np.unique(cells >> np.uint64(segment), return_index=True)
+        inside = (cells & np.uint64((1 << segment) - 1)).astype("<u4")
+        rows = list(zip(np.split(inside, starts[1:]), np.split(n, starts[1:])))[:len(segments)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(segments.astype(np.int32))] + [pa.array([c[(k > 1) == more].tobytes() for c, k in rows], pa.binary())
+                                                     for more in (False, True)], ["segment", "once", "more"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(depth << bits, np.uint8)
+        held, n = [], 0
         for batch in batches:
             for value in batch.column(0).to_pylist():
                 words = Words(value)
                 if words.n >= windows.size:
-                    found = windows.anchors(words, words.joined())[1]
-                    for cells in _cells(found, bits, depth):
-                        cells, n = np.unique(cells, return_counts=True)
-                        counts[cells] = np.minimum(2, counts[cells] + np.minimum(n, 2))
-        for k in range(_SEGMENTS):
-            part = counts[k * size:(k + 1) * size]
-            if part.any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k], pa.int32())] + [pa.array([np.flatnonzero(part == n).astype("<u4").tobytes()])
-                                                   for n in (1, 2)], ["segment", "once", "more"])
+                    held += _cells(windows.anchors(words, words.joined())[1], bits, depth)
+                    n += depth * len(held[-1])
+                if n >= _CELLS_AT_ONCE:
+                    yield part(held)
+                    held, n = [], 0
+        yield part(held)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, once, more in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                total = sums.setdefault(k, np.zeros(size, np.uint8))
+                total = sums.setdefault(k, np.zeros(1 << segment, np.uint8))
                 total[np.frombuffer(more, "<u4")] = 2
                 cells = np.frombuffer(once, "<u4")
                 total[cells] = np.minimum(2, total[cells] + 1)
@@ -156,8 +173,8 @@ def repeated_anchor_sketch(docs: DataFrame, text: str, windows: Windows, bits: i
     merged = docs.select(text).mapInArrow(count, "segment int, once binary, more binary") \
         .repartition("segment").mapInArrow(merge, "segment int, bits binary")
     sketch = np.zeros((depth << bits) // 8, np.uint8)
-    for segment, part in merged.collect():
-        sketch[segment * size // 8:(segment + 1) * size // 8] = np.frombuffer(part, np.uint8)
+    for k, own in merged.collect():
+        sketch[(k << segment) // 8:(k + 1 << segment) // 8] = np.frombuffer(own, np.uint8)
     return sketch
 
 
@@ -169,7 +186,8 @@ def _maybe_repeated(anchors: np.ndarray, sketch: np.ndarray, bits: int, depth: i
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 35,
-                             gram: int = 12, sketch_bits: int = 25, sketch_depth: int = 2) -> DataFrame:
+                             gram: int = 12, sketch_bits: int | None = None, sketch_depth: int = 2,
+                             most_sketch_bits: int = 30) -> DataFrame:
     """Remove each word covered by a window of `window` words that also starts anywhere else in `docs`.
 
     Both places lose the words, whether they are in one document or two; windows are those
@@ -181,11 +199,13 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     First a count-min sketch of `sketch_depth` * 2**`sketch_bits` cells is taken. It never
     counts too few, so windows it has once are unique. The other windows are grouped by a
     128-bit hash, which finds those that the sketch has counted too high; all the rest
-    are repeated. A corpus too large for the sketch only makes that shuffle larger.
+    are repeated. By default the sketch grows with the texts, up to 2**`most_sketch_bits` cells a row (256 MB in
+    every task that reads it, enough for some 30 GB of text); a larger corpus only makes that shuffle larger.
     """
     spark = docs.sparkSession
     shared_dir(spark)
     windows = Windows(window, gram)
+    sketch_bits = sketch_bits or sketch_size(docs, text, windows, most_sketch_bits)
     sketch = spark.sparkContext.broadcast(
         repeated_anchor_sketch(docs, text, windows, sketch_bits, sketch_depth))
 

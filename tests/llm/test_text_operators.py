@@ -67,6 +67,19 @@ def test_simhash_groups_match_brute_force(docs, spark):
     assert got == {k: (prints[k], root[k]) for k in prints}
 
 
+def test_sketch_rules_out_as_much_in_a_larger_corpus(spark):
+    windows = substring_dedup.Windows(35, 12)
+    full = []
+    for n in (20, 200):
+        docs = spark.createDataFrame([(words(1000 + i, 2000),) for i in range(n)], "text string").repartition(3)
+        bits = substring_dedup.sketch_size(docs, "text", windows, 30)
+        sketch = substring_dedup.repeated_anchor_sketch(docs, "text", windows, bits, 2)
+        text = substring_dedup.Words(words(5, 20_000))
+        full.append(substring_dedup._maybe_repeated(windows.anchors(text, text.joined())[0], sketch, bits, 2).mean())
+        assert len(sketch) == 2 * 2 ** bits / 8
+    assert max(full) < 0.02
+
+
 def test_every_close_pair_of_fingerprints_is_found(spark):
     draw = random.Random(7)
     base = [draw.getrandbits(64) for _ in range(20)]
