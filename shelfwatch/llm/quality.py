@@ -10,7 +10,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.columns import add_columns, read_table
@@ -101,15 +101,17 @@ def fit(texts: list[str], labels: list[int], filters: int = 12, steps: int = 12_
     return net
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1000, max_chars: int = 20_000,
+def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1000, max_chars: int = 10_000_000,
                   label: str = "quality") -> Network | float:
-    """Fit the network on about `per_label` documents of each label, none longer than `max_chars`.
+    """Fit the network on about `per_label` documents of each label, of any length, until they have `max_chars` together.
 
     If only one label is known, that label is returned in place of a network, and 0.5 if none is.
     """
     chosen = balanced_sample(labels.select("doc_id", F.col(label).alias("label")), "label", "doc_id", per_label)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
-        .where(F.length("text") <= max_chars).select("doc_id", "text", "label").collect()
+    before = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null") \
+        .withColumn("before", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0))) \
+        .where(F.col("before") < max_chars).select("doc_id", "text", "label").collect()
     rows.sort(key=lambda r: (r.doc_id, r.text))
     known = [int(r.label) for r in rows]
     return fit([r.text for r in rows], known) if len(set(known)) > 1 else float(known[0]) if known else 0.5
