@@ -18,6 +18,9 @@ from shelfwatch.llm.columns import read_table
 from shelfwatch.llm.components import connected_components
 from shelfwatch.session import shared_dir
 
+# The longest list of leaves that is sent to every task; a longer one is joined by a shuffle.
+_BROADCAST_ROWS = 200_000
+
 
 @dataclass
 class Forest:
@@ -156,6 +159,8 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: s
     where = ["label", "length", "leaf"]
     large = placed.select("label", "length", F.explode("leaves").alias("leaf")).groupBy(*where).count() \
         .where("count > 1").select(*where, F.ceil(F.col("count") / part).cast("int").alias("parts")).checkpoint()
+    if large.count() <= _BROADCAST_ROWS:
+        large = F.broadcast(large)
     # Part p of a leaf meets itself and every other part, in the task named after both.
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     dealt = placed.withColumn("leaf", F.explode("leaves")).join(large, where).withColumn("own", own) \
