@@ -139,7 +139,9 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: s
         .select("vector").collect()
     dims = max([len(r.vector) for r in drawn], default=1)
     known = np.array([np.r_[r.vector, np.zeros(dims - len(r.vector))] for r in drawn]).reshape(-1, dims)
-    forest = grow_forest(known / np.linalg.norm(known, axis=1, keepdims=True), n, leaf_size, trees,
+    # Only equal labels are compared, so leaves are sized for the most common label.
+    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    forest = grow_forest(known / np.linalg.norm(known, axis=1, keepdims=True), largest, leaf_size, trees,
                          spill / dims ** 0.5)
 
     def drop_in(batches):
