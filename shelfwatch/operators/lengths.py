@@ -33,7 +33,7 @@ def summer_unit_tows(tows: DataFrame, strata: DataFrame, unit: str = K.SURVEY_UN
 def measured_fish(specimens: DataFrame, unit_tows: DataFrame, by: list[str]) -> DataFrame:
     """Number of distinct measured fish per `by` (species, or species and year)."""
     fish = specimens.select("mission", "set_no", "species", "fish_no") \
-        .join(unit_tows.select("mission", "set_no", "year"), ["mission", "set_no"])
+        .join(unit_tows.select("mission", "set_no", *[c for c in by if c != "species"]), ["mission", "set_no"])
     return fish.groupBy(*by).agg(F.count_distinct(F.struct("mission", "set_no", "fish_no")).alias("n_fish"))
 
 
