@@ -40,7 +40,7 @@ def assign_shards(rows: DataFrame, key: str, shards: list[str], size: int = 65_5
     table = rows.sparkSession.createDataFrame(
         [(slot, shards[k]) for slot, k in enumerate(lookup_table(shards, size))], "slot int, shard string")
     slot = F.pmod(F.xxhash64(key), F.lit(size)).cast("int")
-    return rows.drop("shard").withColumn("slot", slot).join(F.broadcast(table), "slot") \
+    return rows.withColumn("slot", slot).drop("shard").join(F.broadcast(table), "slot") \
         .select(*[c for c in rows.columns if c.lower() not in ("slot", "shard")], "slot", "shard")
 
 

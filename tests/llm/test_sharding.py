@@ -21,6 +21,8 @@ def test_every_row_gets_the_shard_of_its_key(spark):
     assert len(got) == 2000 and all(r.shard == "abc"[table[r.slot]] for r in got)
     assert len({(r.k, r.shard) for r in got}) == 500
     assert assign_shards(rows.limit(0), "k", ["a"]).count() == 0
+    assert {r.slot for r in assign_shards(rows, "shard", ["a", "b"], 101).collect()} == {
+        rows.selectExpr("cast(pmod(xxhash64('x'), 101) as int)").first()[0]}
 
 
 def test_whole_documents_are_written_by_shard(spark, tmp_path):
