@@ -5,24 +5,28 @@ tree, and `models` with one row per finished model. Models are found by a finger
 settings they were trained with, so a model is trained again only when its rows change. A model's trees
 are written before its row; a run that stops in between leaves trees that no model names yet, and the
 next run, which draws the same random numbers, writes them once more.
+
+`trained_once` keeps whole training results of gradient forests in the same way, each run in a folder of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.forest import _seed, grow_tree, max_level, predict_tree
+from shelfwatch.operators.forest import TRAIN_SCHEMA, _seed, grow_tree, max_level, predict_tree
 from shelfwatch.session import shared_dir
 from shelfwatch.sources.upsert import _exists
 
 NODES = "feature array<int>, threshold array<double>, `left` array<int>, `right` array<int>, value array<double>"
 TREES = f"fingerprint string, tree int, {NODES}, oob_rows array<int>, oob_values array<double>"
 MODELS = "fingerprint string, r2 double"
+RUNS = "fingerprint string, run string"
 _TREES_AT_ONCE = 100
 
 
@@ -111,6 +115,33 @@ def train_changed(rows: DataFrame, keys: list[str], store: str, n_trees: int = 1
     return models.join(saved, "fingerprint", "left")
 
 
+def trained_once(rows: DataFrame, predictors: list[str], store: str, settings: str,
+                 train: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of `train` for each (model, response) of `rows`, computed only where `store` doesn't hold it yet.
+
+    `rows` has (model, response, row_id, y) and the predictors; `settings` names all else that a result depends on.
+    A run's folder counts once its models are listed, so one that stopped in between is never read.
+    """
+    spark, keys = rows.sparkSession, ["model", "response"]
+    wanted = summarize_models(rows.select(*keys, "row_id", "y", F.array(*predictors).alias("x")), keys,
+                              "|".join([settings, *predictors])).select(*keys, "fingerprint").checkpoint()
+    new = wanted
+    if _exists(spark, f"{store}/runs"):
+        new = wanted.join(spark.read.schema(RUNS).parquet(f"{store}/runs"), "fingerprint", "left_anti").checkpoint()
+    if not new.isEmpty():
+        run = uuid.uuid4().hex
+        train(rows.join(F.broadcast(new.select(*keys)), keys, "left_semi")).write.parquet(f"{store}/rows/run={run}")
+        new.select("fingerprint", F.lit(run).alias("run")).write.mode("append").parquet(f"{store}/runs")
+    elif wanted.isEmpty():
+        return spark.createDataFrame([], TRAIN_SCHEMA)
+    runs = (spark.read.schema(RUNS).parquet(f"{store}/runs").join(wanted, "fingerprint")
+            .groupBy(*keys).agg(F.min("run").alias("run")).checkpoint())
+    # At most one run for each model: named in the filter, other runs' folders aren't opened.
+    named = [r.run for r in runs.select("run").distinct().collect()]
+    saved = spark.read.schema(f"{TRAIN_SCHEMA}, run string").parquet(f"{store}/rows").where(F.col("run").isin(named))
+    return saved.join(F.broadcast(runs), [*keys, "run"], "left_semi").drop("run")
+
+
 def predict(trees: DataFrame, rows: DataFrame) -> DataFrame:
     """(fingerprint, row_id, prediction) for `rows` (fingerprint, row_id, x): the mean over the model's trees."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

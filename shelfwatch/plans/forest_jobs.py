@@ -240,20 +240,23 @@ def forest_max_level(spark: SparkSession, data_dir: str, end_year: int = 2022) -
 
 
 class Forest:
-    """The tables of one forest run, built lazily from one design."""
+    """The tables of one forest run, built lazily from one design.
+
+    Forests are kept in `store`, by default in the session's shared folder: those whose rows and settings
+    are as they were when saved are loaded, not trained again.
+    """
 
     def __init__(self, design: DataFrame, predictors=PREDICTORS, responses=RESPONSES,
-                 n_trees: int = 1500, seed: int = 627):
+                 n_trees: int = 1500, seed: int = 627, store: str | None = None):
         # The design is small (one row per model row) but costly to derive and
         # read several times: materialise it once in the shared folder.
-        shared_dir(design.sparkSession)
+        store = store or f"{shared_dir(design.sparkSession)}/shelfwatch/gradient_forests"
         self.design = design = design.checkpoint()
         self.predictors, self.responses = list(predictors), list(responses)
         self.long = fr.long_design(design, ["area"], "year", self.predictors, self.responses)
         self.obs = fr.observations(design, ["area"], "year", self.predictors)
-        raw = fr.train(self.long, self.predictors, n_trees=n_trees, seed=seed)
-        # Training output is reused by every table below: cut the lineage once.
-        self.raw = raw.checkpoint()
+        self.raw = ms.trained_once(self.long, self.predictors, store, f"{n_trees} trees, seed {seed}",
+                                   lambda rows: fr.train(rows, self.predictors, n_trees=n_trees, seed=seed))
         self.fit = fr.fit(self.raw, self.long)
         self.importance = fr.importance(self.raw, self.fit)
         self.splits = fr.splits(self.raw, self.importance)

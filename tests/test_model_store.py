@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch.operators import forest as fr
 from shelfwatch.operators import model_store as ms
 from shelfwatch.operators.forest import predict_tree
 from shelfwatch.plans import forest_jobs as fj
@@ -60,6 +61,28 @@ def test_loaded_models_predict_as_when_saved(spark):
     assert got.to_numpy() == pytest.approx(expected)
 
 
+def test_gradient_forests_are_trained_only_where_rows_changed(spark, monkeypatch):
+    store, asked = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store", []
+    train = fr.train
+    monkeypatch.setattr(fr, "train", lambda rows, *a, **k: asked.append(
+        {tuple(r) for r in rows.select("model", "response").distinct().collect()}) or train(rows, *a, **k))
+    draw = np.random.default_rng(8)
+    rows = [(area, year, *draw.normal(size=4).tolist()) for area in ("4W", "4X") for year in range(1980, 2010)]
+
+    def forest(rows):
+        design = spark.createDataFrame(rows, "area string, year int, a double, b double, h double, r double")
+        f = fj.Forest(design, ["a", "b"], ["h", "r"], 40, store=store)
+        return f, sorted(map(str, f.raw.collect()))
+
+    first, saved = forest(rows)
+    assert saved == sorted(map(str, train(first.long, ["a", "b"], n_trees=40).collect()))
+    assert forest(rows[::-1])[1] == saved and asked == [{(m, r) for m in ("4W", "4X") for r in ("h", "r")}]
+    changed, found = forest([*rows[:-1], (*rows[-1][:-1], 9.0)])
+    assert asked[1:] == [{("4X", "r")}]
+    assert found == sorted(map(str, train(changed.long, ["a", "b"], n_trees=40).collect()))
+    assert forest([])[1] == []
+
+
 def test_no_rows_give_no_models(spark):
     store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
     assert ms.train_changed(spark.createDataFrame([], ROWS), KEYS, store, 10).count() == 0
