@@ -13,11 +13,13 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.functions import constants as K
 from shelfwatch.functions.columns import safe_div
+from shelfwatch.operators import climate as cl
 from shelfwatch.operators import density as dn
 from shelfwatch.operators import fleets as fl
 from shelfwatch.operators import indicators as ind
 from shelfwatch.operators import landings as ld
 from shelfwatch.operators import lengths as ln
+from shelfwatch.operators import outliers as ol
 from shelfwatch.operators import records as rec
 from shelfwatch.operators import series as se
 from shelfwatch.operators import survey as sv
@@ -340,6 +342,13 @@ def length_weight_fits(spark: SparkSession, data_dir: str, min_n: int = 100, win
                                  end_year=t.end_year)
 
 
+def weight_outliers(spark: SparkSession, data_dir: str, reach: float = 1.5, end_year: int = 2022) -> DataFrame:
+    """Fish too light or too heavy for their length, to be looked at before fits are used."""
+    t = Tables(spark, data_dir, end_year=end_year)
+    residuals = staged(t, "weight_residuals", lambda: ol.weight_residuals(t.specimens, _unit_tows(t), _fits(t)))
+    return ol.weight_outliers(residuals, reach)
+
+
 def length_weight_curve(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:
     t = Tables(spark, data_dir, end_year=end_year)
     # Weighed fish are read three times below (fits, their years, the points): stage them once.
@@ -541,6 +550,10 @@ def observed_vessel_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     return se.observed_vessel_percent(fl.observer_coverage(Tables(spark, data_dir).fleet_trips))
 
 
+def climate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cl.climate_anomalies(Tables(spark, data_dir).climate_readings)
+
+
 # ----------------------------------------------------------- outputs, refresh
 
 SURVEY_PARTS = ("variant", "scale")

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import pytest
 
+from shelfwatch.operators import climate as cl
 from shelfwatch.operators import fleets as fl
 from shelfwatch.operators import indicators as ind
 from shelfwatch.operators import landings as ld
 from shelfwatch.operators import lengths as ln
+from shelfwatch.operators import outliers as ol
 from shelfwatch.operators import records as rec
 from shelfwatch.operators import saved_forests as sf
 from shelfwatch.operators import series as se
@@ -80,6 +82,8 @@ CASES = [
     ("saved_forest_curves", fj.saved_forest_curves, sf.SAVED_FOREST_CURVES_SQL),
     ("merged_pressures", fj.merged_pressures, fj.MERGED_PRESSURES_SQL),
     ("expected_community_change", fj.expected_community_change, sf.EXPECTED_COMMUNITY_CHANGE_SQL),
+    ("climate_anomalies", jobs.climate_anomalies, cl.CLIMATE_ANOMALIES_SQL),
+    ("weight_outliers", jobs.weight_outliers, ol.WEIGHT_OUTLIERS_SQL),
     ("catch_record_upsert", jobs.catch_record_upsert, upsert.CATCH_RECORD_UPSERT_SQL),
 ]
 
