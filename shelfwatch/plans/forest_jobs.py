@@ -29,6 +29,7 @@ from shelfwatch.operators import saved_forests as sf
 from shelfwatch.operators import series as se
 from shelfwatch.operators import survey as sv
 from shelfwatch.operators import tall_forests as tf
+from shelfwatch.operators.permutation import permutation_shares
 from shelfwatch.plans import jobs
 from shelfwatch.session import run_dir, shared_dir
 from shelfwatch.sources.stages import materialize
@@ -212,25 +213,41 @@ def expected_community_change(spark: SparkSession, data_dir: str) -> DataFrame:
 FISH_PREDICTORS = ["length_cm", "depth_m", "bottom_temp", "year"]
 
 
-def fish_weight_forest(spark: SparkSession, data_dir: str, least_fish: int = 100, rows_per_task: int = 200_000) -> DataFrame:
-    """Weight of fish in held-out tows as a forest per species expects it from length, depth, temperature and year.
-
-    Every fifth set is held out. Saves every split (`splits`) and each predictor's part in the explained variance
-    (`shares`) per species. A missing depth or temperature stands below all others, where a tree can set it apart.
-    """
-    t, keys = Tables(spark, data_dir), ["mission", "set_no"]
-    folder = run_dir(spark, "fish_weight_forest")
+def _fish_weight_forests(t: Tables, folder: str, least_fish: int, rows_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """The forest of each species with enough fish, and its fish in held-out tows: every fifth set."""
+    keys = ["mission", "set_no"]
     tows = t.tows.dropDuplicates(keys).select(*keys, "depth_m", "bottom_temp", F.year("tow_date").alias("year"))
     x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(-1e6)) for c in FISH_PREDICTORS])
-    fish = materialize(spark, t.specimens.filter("length_cm > 0 and weight_g > 0").dropDuplicates([*keys, "species", "fish_no"])
+    fish = materialize(t.spark, t.specimens.filter("length_cm > 0 and weight_g > 0").dropDuplicates([*keys, "species", "fish_no"])
                        .join(tows, keys).select(*keys, "species", "fish_no", x.alias("x"), F.log("weight_g").alias("y")), f"{folder}/fish")
     kept_out = F.col("set_no") % 5 == 0
     enough = F.broadcast(fish.filter(~kept_out).groupBy("species").count().filter(F.col("count") >= least_fish).select("species"))
     trees = tf.train_forests(fish.filter(~kept_out).join(enough, "species", "left_semi"), "species", folder, rows_per_task=rows_per_task)
+    return trees, fish.filter(kept_out).join(enough, "species", "left_semi")
+
+
+def fish_weight_forest(spark: SparkSession, data_dir: str, least_fish: int = 100, rows_per_task: int = 200_000) -> DataFrame:
+    """Weight of fish in held-out tows as a forest per species expects it from length, depth, temperature and year.
+
+    Saves every split (`splits`) and each predictor's part in the explained variance (`shares`) per species. A missing
+    depth or temperature stands below all others, where a tree can set it apart.
+    """
+    folder = run_dir(spark, "fish_weight_forest")
+    trees, held_out = _fish_weight_forests(Tables(spark, data_dir), folder, least_fish, rows_per_task)
     splits = materialize(spark, tf.split_table(trees, "species", FISH_PREDICTORS), f"{folder}/splits")
     tf.explained_shares(splits, "species", FISH_PREDICTORS).write.parquet(f"{folder}/shares")
-    return tf.predict(trees, fish.filter(kept_out).join(enough, "species", "left_semi"), "species").select(
-        *keys, "species", "fish_no", F.col("y").alias("ln_weight"), "predicted")
+    return tf.predict(trees, held_out, "species").select(
+        "mission", "set_no", "species", "fish_no", F.col("y").alias("ln_weight"), "predicted")
+
+
+def fish_weight_drivers(spark: SparkSession, data_dir: str, least_fish: int = 100, rows_per_task: int = 200_000) -> DataFrame:
+    """How much of the differences in fish weight length, depth, temperature and year explain, per species.
+
+    Measured on fish of tows that the forests never saw: R-squared, shared among the predictors.
+    """
+    folder = run_dir(spark, "fish_weight_drivers")
+    trees, held_out = _fish_weight_forests(Tables(spark, data_dir), folder, least_fish, rows_per_task)
+    return permutation_shares(trees, held_out, "species", FISH_PREDICTORS, f"{folder}/exchanged")
 
 
 def forest_max_level(spark: SparkSession, data_dir: str, end_year: int = 2022) -> DataFrame:

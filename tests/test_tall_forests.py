@@ -35,3 +35,10 @@ def test_fish_weights_in_tows_never_seen(spark, small_dir):
     assert len(rows) > 100 and (rows.set_no % 5 == 0).all()
     error = ((rows.ln_weight - rows.predicted) ** 2).sum()
     assert error <= 0.1 * ((rows.ln_weight - rows.species.map(training)) ** 2).sum()
+
+
+def test_length_explains_most_of_the_weight(spark, small_dir):
+    rows = fj.fish_weight_drivers(spark, small_dir).collect()
+    assert {r.predictor for r in rows} == set(fj.FISH_PREDICTORS) and len(rows) % 4 == 0
+    for r in rows:
+        assert 0 <= r.r2_share <= r.r2 <= 1 and (r.predictor != "length_cm" or r.r2_share > 0.5 * r.r2)
