@@ -12,26 +12,29 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.ranks import running_total
 from shelfwatch.operators.tall_forests import predict
 from shelfwatch.sources.stages import materialize
 
+# Rows that exchange values among themselves; they are put in order by one task.
+_HANDFUL = 100_000
+
 
 def exchanged(rows: DataFrame, keys: list[str], value: str, order: Column, folder: str) -> DataFrame:
     """Add `other`, the `value` of the next row of the same `keys` by `order`; the last row gets that of the first.
 
-    With a random order this deals the values of each group anew, each exactly once. Rows are placed over all
-    tasks at once and joined by their place, so groups of any size are spread.
+    With a random order this deals the values of each group anew, each exactly once. A group of more than `_HANDFUL`
+    rows is divided at random into parts that exchange among themselves, so groups of any size are spread and
+    rows are moved once. The sizes of the groups are saved in `folder`.
     """
-    by = [*keys, "_place"]
-    # The second column keeps rows that are equal in `order` from all going to one task.
-    ordered = rows.withColumns({"_order": order, "_tie": F.rand(1), "_one": F.lit(1)})
-    placed = running_total(ordered, keys, ["_order", "_tie"], "_one", "_place")
-    placed = materialize(rows.sparkSession, placed.drop("_order", "_tie", "_one"), folder)
-    sizes = placed.groupBy(*keys).agg(F.max("_place").alias("_size"))
-    after = placed.join(sizes, keys).select(*keys, F.when(F.col("_place") == 1, F.col("_size")).otherwise(F.col("_place") - 1)
-                                            .alias("_place"), F.col(value).alias("other"))
-    return placed.join(after, by).drop("_place")
+    sizes = materialize(rows.sparkSession, rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / _HANDFUL).alias("_parts")), folder)
+    parts = rows.join(F.broadcast(sizes), keys).withColumns(
+        {"_part": F.floor(F.rand(2) * F.col("_parts")), "_order": order, "_tie": F.rand(1)})
+    group = Window.partitionBy(*keys, "_part")
+    line = group.orderBy("_order", "_tie")
+    first = F.first(value).over(line.rowsBetween(Window.unboundedPreceding, 0))
+    last = F.row_number().over(line) == F.count(F.lit(1)).over(group)
+    return parts.withColumn("other", F.when(last, first).otherwise(F.lead(value).over(line))) \
+        .drop("_parts", "_part", "_order", "_tie")
 
 
 def _cells(n: int, least_correlation: float, bins: int) -> list[Column]:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch.operators import permutation
 from shelfwatch.operators import tall_forests as tf
 from shelfwatch.operators.forest import predict_tree
 from shelfwatch.operators.permutation import exchanged, permutation_shares
@@ -30,6 +31,14 @@ def test_values_stay_in_their_group_and_are_dealt_once(spark):
     assert sum(r.k == 1 and r.v != r.other for r in found) > 1000 and [r.other for r in found if r.k == 2] == [0.0]
 
 
+def test_large_groups_exchange_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(permutation, "_HANDFUL", 100)
+    table = spark.range(3000).selectExpr("int(1) as k", "id", "double(id) as v")
+    found = exchanged(table, ["k"], "v", F.xxhash64("id"), _folder()).collect()
+    assert sorted(r.v for r in found) == sorted(r.other for r in found) == [float(i) for i in range(3000)]
+    assert all(r.v != r.other for r in found)
+
+
 def _data(seed: int, n: int = 700) -> list:
     draw = np.random.default_rng(seed)
     a, b = draw.uniform(0, 1, n), draw.uniform(0, 1, n)
