@@ -7,10 +7,12 @@ taller one is trained by MLlib over all tasks. Both give the same table: one row
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -22,7 +24,7 @@ from shelfwatch.sources.stages import materialize
 # Predictor of each node (-1 for a leaf), where it splits, the nodes below, the mean there, and the squared error saved.
 NODES = ("feature array<int>, threshold array<double>, `left` array<int>, `right` array<int>, value array<double>, "
          "gain array<double>")
-_TREES_AT_ONCE, _LEAVES, _DEPTH = 3, 256, 8
+_TREES_AT_ONCE, _LEAVES, _DEPTH, _FORESTS_AT_ONCE = 3, 256, 8, 8
 
 
 def train_forests(rows: DataFrame, model: str, folder: str, trees: int = 12, rows_per_task: int = 200_000,
@@ -33,7 +35,10 @@ def train_forests(rows: DataFrame, model: str, folder: str, trees: int = 12, row
     the threshold. Missing predictors must be filled in first; a value below all others lets a tree set them apart.
     """
     spark = rows.sparkSession
-    rows = materialize(spark, rows.select(model, "x", "y"), f"{folder}/rows", [model])
+    # Files of a tall model hold what a task can take, so that its rows are read by many tasks.
+    rows.select(model, "x", "y").hint("rebalance", model).write.partitionBy(model) \
+        .option("maxRecordsPerFile", rows_per_task).parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
     tall = [r[0] for r in rows.groupBy(model).count().where(F.col("count") > rows_per_task).collect()]
     first = F.explode(F.sequence(F.lit(0), F.lit(trees - 1), F.lit(_TREES_AT_ONCE)))
 
@@ -52,25 +57,33 @@ def train_forests(rows: DataFrame, model: str, folder: str, trees: int = 12, row
     parts = [rows.where(~F.col(model).isin(tall)).withColumn("first", first)
              .repartition(4 * spark.sparkContext.defaultParallelism, model, "first")
              .groupBy(model, "first").applyInPandas(grow, f"{model} int, tree int, {NODES}")]
-    for key in tall:
+
+    def fit(key: int) -> None:
         learner = RandomForestRegressor(featuresCol="vector", labelCol="y", numTrees=trees, maxDepth=_DEPTH, maxBins=128,
                                         featureSubsetStrategy="0.67", seed=seed)
         learner.fit(rows.where(F.col(model) == key).select(array_to_vector("x").alias("vector"), "y")) \
             .write().save(f"{folder}/mllib/{key}")
-        parts.append(_read_nodes(spark.read.parquet(f"{folder}/mllib/{key}/data")).select(F.lit(key).alias(model), "*"))
+
+    # Each forest takes many short jobs: several are trained at a time, so that no task waits for another model's.
+    with ThreadPoolExecutor(_FORESTS_AT_ONCE) as pool:
+        list(pool.map(inheritable_thread_target(spark)(fit), tall))
+    if tall:
+        saved = spark.read.parquet(*[f"{folder}/mllib/{key}/data" for key in tall])
+        key = F.regexp_extract(F.col("_metadata.file_path"), r"/mllib/(-?\d+)/data/", 1).cast("int")
+        parts.append(_read_nodes(saved.withColumn(model, key), model))
     return materialize(spark, reduce(DataFrame.unionByName, parts), f"{folder}/trees")
 
 
-def _read_nodes(saved: DataFrame) -> DataFrame:
+def _read_nodes(saved: DataFrame, model: str) -> DataFrame:
     """Trees as MLlib saves them, one row per node, turned into one row per tree."""
-    node = saved.select(F.col("treeID").alias("tree"), "nodeData.*")
+    node = saved.select(model, F.col("treeID").alias("tree"), "nodeData.*")
     leaf = F.col("leftChild") < 0
     columns = {"feature": F.when(leaf, -1).otherwise(F.col("split.featureIndex")),
                "threshold": F.when(~leaf, F.col("split.leftCategoriesOrThreshold")[0]).otherwise(float("nan")),
                "left": F.col("leftChild"), "right": F.col("rightChild"), "value": F.col("prediction"),
                "gain": F.when(leaf, 0.0).otherwise(F.col("gain") * F.col("rawCount"))}
-    nodes = node.groupBy("tree").agg(F.sort_array(F.collect_list(F.struct("id", *[v.alias(k) for k, v in columns.items()]))).alias("n"))
-    return nodes.select("tree", *[F.col(f"n.{k}").alias(k) for k in columns])
+    nodes = node.groupBy(model, "tree").agg(F.sort_array(F.collect_list(F.struct("id", *[v.alias(k) for k, v in columns.items()]))).alias("n"))
+    return nodes.select(model, "tree", *[F.col(f"n.{k}").alias(k) for k in columns])
 
 
 def split_table(trees: DataFrame, model: str, predictors: list[str]) -> DataFrame:

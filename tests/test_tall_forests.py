@@ -28,6 +28,15 @@ def test_planted_threshold(spark, rows_per_task):
     assert len(found) == len(rows) and np.mean([(r.y - r.predicted) ** 2 for r in found]) < 0.002
 
 
+def test_rows_of_a_tall_model_are_read_by_many_tasks(spark):
+    rows = spark.range(4000).selectExpr("cast(id % 2 as int) as species", "array(double(id), double(id % 7)) as x", "double(id > 900) as y")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/f"
+    trees = tf.train_forests(rows, "species", folder, trees=2, rows_per_task=500)
+    files = spark.read.parquet(f"{folder}/rows").groupBy("species", F.input_file_name()).count().collect()
+    assert len(files) == 8 and all(r["count"] <= 500 for r in files)
+    assert sorted((r.species, r.tree) for r in trees.collect()) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
 def test_fish_weights_in_tows_never_seen(spark, small_dir):
     rows = fj.fish_weight_forest(spark, small_dir).toPandas()
     training = spark.read.parquet(f"{small_dir}/specimens.parquet").filter("length_cm > 0 and weight_g > 0 and set_no % 5 <> 0") \
