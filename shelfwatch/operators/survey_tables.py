@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import constants as K
 from shelfwatch.operators import lengths as ln
 from shelfwatch.operators import survey as sv
+from shelfwatch.sources.stages import spread
 
 MEASURES = ("abundance", "biomass", "q_abundance", "q_biomass")
 SET_KEYS = ["mission", "set_no", "year", "stratum", "species"]
@@ -90,13 +91,23 @@ def overlay_length_totals(observed: DataFrame, valid: DataFrame, length_rows: Da
 def set_totals(sparse: DataFrame, observed: DataFrame, valid: DataFrame) -> DataFrame:
     """Dense set totals: every usable valid tow x species caught that year, zeros filled.
 
-    Size is tows x species per year; stratified tables do not need it.
+    Size is tows x species per year; stratified tables do not need it. Only the sparse rows are joined: each tow gets
+    its own as an array, and the zeros are added where the tow lies, by many tasks. Rows come sorted by year
+    within a task, so they can be saved per year as they are.
     """
-    tows = valid.filter(F.col("tow_dist").isNull() | (F.col("tow_dist") != 0)) \
-        .select("mission", "set_no", "year", "stratum")
-    grid = tows.join(observed.select("year", "species").distinct(), "year")
-    return (grid.join(sparse.drop("source"), SET_KEYS, "left")
-            .select(*SET_KEYS, *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in MEASURES]))
+    tow = SET_KEYS[:-1]
+    tows = valid.filter(F.col("tow_dist").isNull() | (F.col("tow_dist") != 0)).select(*tow)
+    seen = F.broadcast(observed.select("year", "species").distinct())
+    caught = F.broadcast(seen.groupBy("year").agg(F.collect_set("species").alias("_caught")))
+    cell = F.struct("species", *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in MEASURES])
+    own = (sparse.join(seen, ["year", "species"], "left_semi")
+           .groupBy(*tow).agg(F.collect_list(cell).alias("_own"), F.collect_set("species").alias("_found")))
+    zero = F.transform(F.array_except("_caught", F.coalesce("_found", F.array().cast("array<int>"))),
+                       lambda s: F.struct(s.alias("species"), *[F.lit(0.0).alias(m) for m in MEASURES]))
+    cells = F.when(F.col("_own").isNull(), zero).otherwise(F.concat("_own", zero))
+    grown = spread(tows.join(own, tow, "left"), "year", F.pmod(F.xxhash64("mission", "set_no"), F.lit(4))) \
+        .join(caught, "year").sortWithinPartitions("year")
+    return grown.select(*tow, F.inline(cells))
 
 
 def observed_set_catch(corrected: DataFrame, factors=K.VESSEL_FACTORS) -> DataFrame:

@@ -98,7 +98,7 @@ def add_seasons(t: Tables, store: YearlyStore, tows: DataFrame, years: list[int]
     units = sv.trawlable_units(t.strata, end_year=t.end_year)
     store.write("survey", st.survey_table(sparse, lengths, valid, units, scales=scales), sorted(wanted))
     if dense:
-        store.write("set_totals", st.set_totals(sparse, observed, valid), sorted(wanted))
+        store.write("set_totals", st.set_totals(sparse, observed, valid), sorted(wanted), placed=True)
     store.commit()
     return {y: "revised" if y in revised else "replaced" if y in known else "added" for y in sorted(wanted)}
 

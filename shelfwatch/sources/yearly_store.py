@@ -40,10 +40,10 @@ class YearlyStore:
         """The years saved for a table, also those that hold no rows."""
         return {year for table, year in self.current if table == name}
 
-    def write(self, name: str, rows: DataFrame, years: list[int]) -> None:
-        """Replace `years` of a table by `rows`, which must lie in those years."""
+    def write(self, name: str, rows: DataFrame, years: list[int], placed: bool = False) -> None:
+        """Replace `years` of a table by `rows`, which must lie in those years; see `write_stage` for `placed`."""
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-        write_stage(rows, f"{self.path}/{name}/version={self._version}", ["year"])
+        write_stage(rows, f"{self.path}/{name}/version={self._version}", ["year"], placed=placed)
         for year in years:
             self.current[name, year] = self._version, columns
             self._written.append((name, year, self.run + 1, self._version, columns))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import lengths as ln
+from shelfwatch.operators import survey_tables as st
 
 
 def _tasks(rows) -> int:
@@ -17,3 +18,18 @@ def test_length_grid_is_made_by_many_tasks(spark):
     grid = ln.length_grid(tows, longest)
     assert grid.count() == grid.distinct().count() == 100 * (31 + 500) + 100 * 1
     assert _tasks(grid) > 1
+
+
+def test_set_totals_are_made_by_many_tasks(spark):
+    tow, cell = "mission string, set_no long, year int, stratum int", [1.0, 2.0, 3.0, 4.0]
+    valid = spark.createDataFrame([("NED2004001", n, 2004 + n % 2, 440, None if n == 3 else 0.0 if n == 5 else 1.7) for n in range(200)],
+                                  f"{tow}, tow_dist double")
+    measures = ", ".join(f"{m} double" for m in st.MEASURES)
+    rows = [("NED2004001", n, 2004 + n % 2, 440, species, *cell) for n, species in ((0, 10), (1, 10), (1, 11), (5, 12))]
+    observed = spark.createDataFrame(rows, f"{tow}, species int, {measures}")
+    table = st.set_totals(observed.withColumn("source", F.lit("recorded")), observed, valid)
+    found = {(r.set_no, r.species): r.biomass for r in table.collect()}
+    usable = [n for n in range(200) if n != 5]
+    assert set(found) == {(n, s) for n in usable for s in ((10, 11, 12) if n % 2 else (10,))} and table.count() == len(found)
+    assert {k for k, v in found.items() if v} == {(0, 10), (1, 10), (1, 11)}
+    assert _tasks(table) > 1
