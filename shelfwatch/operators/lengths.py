@@ -17,6 +17,7 @@ from shelfwatch.operators.survey import CORRECTED_SET_CATCH_SQL
 from shelfwatch.sources.stages import spread
 
 MAX_LENGTH = 500
+TOW = ["mission", "set_no"]
 
 
 def summer_unit_tows(tows: DataFrame, strata: DataFrame, unit: str = K.SURVEY_UNIT,
@@ -33,9 +34,10 @@ def summer_unit_tows(tows: DataFrame, strata: DataFrame, unit: str = K.SURVEY_UN
 
 def measured_fish(specimens: DataFrame, unit_tows: DataFrame, by: list[str]) -> DataFrame:
     """Number of distinct measured fish per `by` (species, or species and year)."""
-    fish = specimens.select("mission", "set_no", "species", "fish_no") \
-        .join(unit_tows.select("mission", "set_no", *[c for c in by if c != "species"]), ["mission", "set_no"])
-    return fish.groupBy(*by).agg(F.count_distinct(F.struct("mission", "set_no", "fish_no")).alias("n_fish"))
+    # Fish of a tow stay together, so that tows are joined and copies dropped where they lie.
+    fish = specimens.select(*TOW, "species", "fish_no").repartition(*TOW) \
+        .join(unit_tows.select(*TOW, *[c for c in by if c != "species"]), TOW).distinct()
+    return fish.groupBy(*by).agg(F.count(F.lit(1)).alias("n_fish"))
 
 
 def eligible_species(specimens: DataFrame, unit_tows: DataFrame, more_than: int = 30) -> DataFrame:
@@ -61,31 +63,38 @@ def length_tows(unit_tows: DataFrame) -> DataFrame:
 
 def subsample_ratio(catches: DataFrame) -> DataFrame:
     """Sum over distinct (total, sample) weight pairs of total / sample (1 when unusable)."""
-    pairs = catches.select("mission", "set_no", "species", "total_weight", "sample_weight").distinct()
+    pairs = catches.select("mission", "set_no", "species", "total_weight", "sample_weight").repartition(*TOW).distinct()
     ok = (F.col("total_weight").isNotNull() & F.col("sample_weight").isNotNull()
           & (F.col("total_weight") != 0) & (F.col("sample_weight") != 0))
     r = F.when(ok, F.col("total_weight") / F.col("sample_weight")).otherwise(F.lit(1.0))
     return pairs.groupBy("mission", "set_no", "species").agg(F.sum(r).alias("ratio"))
 
 
+def with_ratios(tows: DataFrame, catches: DataFrame) -> DataFrame:
+    """Add `ratios` to tows: the subsample ratio of each species caught, so that one join by tow brings them all."""
+    ratios = subsample_ratio(catches).filter("species is not null").groupBy(*TOW) \
+        .agg(F.map_from_entries(F.collect_list(F.struct("species", "ratio"))).alias("ratios"))
+    return tows.join(ratios, TOW, "left")
+
+
+def _standardized(rows: DataFrame, count: str, tow: float) -> DataFrame:
+    """Numbers at length from rows with the tow's distance and `ratios`, and a count of fish per species and length."""
+    ratio = F.coalesce(F.col("ratios")[F.col("species")], F.lit(1.0))
+    return rows.select("mission", "set_no", "year", "stratum", "species", "length",
+                       (F.col(count) * F.lit(tow) / F.col("tow_dist") * ratio).alias("abundance")).filter("abundance > 0")
+
+
 def numbers_at_length(tows: DataFrame, catches: DataFrame, specimens: DataFrame,
                       tow: float = K.STANDARD_TOW_NM, max_length: int = MAX_LENGTH) -> DataFrame:
     """Standardised numbers per tow, species and 1 cm length, expanded by the subsample ratio.
 
-    Counts are summed per (tow, species, length) before joining the tows, so
-    the join moves one row per measured length rather than per fish.
+    Specimens are moved once, by tow: counting them and joining tows and catches need no other shuffle of them.
     """
     counts = (specimens.filter(F.col("length_cm").between(1, max_length))
-              .groupBy("mission", "set_no", "species", F.col("length_cm").alias("length"))
-              .agg(F.sum(F.coalesce("count", F.lit(0.0))).alias("_c")))
-    t = tows.select("mission", "set_no", "year", "stratum", "tow_dist")
-    ratio = subsample_ratio(catches)
-    out = (counts.join(t, ["mission", "set_no"])
-           .join(ratio, ["mission", "set_no", "species"], "left")
-           .select("mission", "set_no", "year", "stratum", "species", "length",
-                   (F.col("_c") * F.lit(tow) / F.col("tow_dist")
-                    * F.coalesce("ratio", F.lit(1.0))).alias("abundance")))
-    return out.filter(F.col("abundance") > 0)
+              .select(*TOW, "species", F.col("length_cm").alias("length"), "count").repartition(*TOW)
+              .groupBy(*TOW, "species", "length").agg(F.sum(F.coalesce("count", F.lit(0.0))).alias("_c")))
+    t = with_ratios(tows.select(*TOW, "year", "stratum", "tow_dist"), catches)
+    return _standardized(counts.join(t, TOW), "_c", tow)
 
 
 _LENGTH_TOWS_SQL = """
@@ -436,7 +445,8 @@ def specimen_summary(specimens: DataFrame) -> DataFrame:
     weighed = F.col("weight_g").isNotNull()
     pos = weighed & _positive_pair()
     x, y = F.log(F.col("length_cm").cast("double")), F.log(F.col("weight_g"))
-    return (specimens.groupBy("mission", "set_no", "species", "length_cm").agg(
+    fish = specimens.select(*TOW, "species", "length_cm", "weight_g", "count").repartition(*TOW)
+    return (fish.groupBy("mission", "set_no", "species", "length_cm").agg(
         F.sum(F.coalesce("count", F.lit(0.0))).alias("c"),
         F.sum(F.when(weighed, 1).otherwise(0)).cast("long").alias("n"),
         F.sum(F.when(pos, 1).otherwise(0)).cast("long").alias("k"),
@@ -447,15 +457,28 @@ def specimen_summary(specimens: DataFrame) -> DataFrame:
 def numbers_from_summary(tows: DataFrame, catches: DataFrame, summary: DataFrame,
                          tow: float = K.STANDARD_TOW_NM, max_length: int = MAX_LENGTH) -> DataFrame:
     """`numbers_at_length` from the specimen summary."""
-    counts = (summary.filter(F.col("length_cm").between(1, max_length))
-              .select("mission", "set_no", "species", F.col("length_cm").alias("length"), F.col("c").alias("_c")))
-    t = tows.select("mission", "set_no", "year", "stratum", "tow_dist")
-    out = (counts.join(t, ["mission", "set_no"])
-           .join(subsample_ratio(catches), ["mission", "set_no", "species"], "left")
-           .select("mission", "set_no", "year", "stratum", "species", "length",
-                   (F.col("_c") * F.lit(tow) / F.col("tow_dist")
-                    * F.coalesce("ratio", F.lit(1.0))).alias("abundance")))
-    return out.filter(F.col("abundance") > 0)
+    t = with_ratios(tows.select(*TOW, "year", "stratum", "tow_dist"), catches)
+    counts = summary.filter(F.col("length_cm").between(1, max_length)).withColumnRenamed("length_cm", "length")
+    return _standardized(counts.join(t, TOW), "c", tow)
+
+
+def summary_of_tows(specimens: DataFrame, unit_tows: DataFrame, catches: DataFrame,
+                    tow: float = K.STANDARD_TOW_NM, max_length: int = MAX_LENGTH) -> DataFrame:
+    """The specimen summary of `unit_tows`, each row with its tow's year and stratum and its numbers at length.
+
+    `abundance` is NULL where a tow or length has no part in numbers at length. Saved, this serves both numbers at
+    length and length-weight fits, and neither moves specimens or their summary again.
+    """
+    ratio = F.coalesce(F.col("ratios")[F.col("species")], F.lit(1.0))
+    counted = (F.col("set_type") == 1) & (F.col("tow_dist") != 0) & F.col("length_cm").between(1, max_length)
+    return (specimen_summary(specimens).join(with_ratios(unit_tows, catches), TOW)
+            .withColumn("abundance", F.when(counted, F.col("c") * F.lit(tow) / F.col("tow_dist") * ratio))
+            .drop("c", "set_type", "tow_dist", "ratios"))
+
+
+def numbers_of_tows(summary: DataFrame) -> DataFrame:
+    """`numbers_at_length` from `summary_of_tows`."""
+    return summary.filter("abundance > 0").select(*TOW, "year", "stratum", "species", F.col("length_cm").alias("length"), "abundance")
 
 
 def longest_from_summary(summary: DataFrame, tows: DataFrame, months=K.SUMMER_MONTHS) -> DataFrame:
@@ -468,8 +491,12 @@ def longest_from_summary(summary: DataFrame, tows: DataFrame, months=K.SUMMER_MO
 
 def moments_from_summary(summary: DataFrame, unit_tows: DataFrame) -> DataFrame:
     """Length-weight fit moments per (species, year) from the specimen summary."""
+    return moments_of_tows(summary.join(unit_tows.select("mission", "set_no", "year"), ["mission", "set_no"]))
+
+
+def moments_of_tows(summary: DataFrame) -> DataFrame:
+    """Length-weight fit moments per (species, year) from `summary_of_tows`."""
     lens = F.when(F.col("k") > 0, F.col("length_cm"))
     sums = [F.sum(c).alias(c) for c in ("n", "k", "sx", "sy", "sxx", "sxy")]
     return (summary.filter(F.col("n") > 0)
-            .join(unit_tows.select("mission", "set_no", "year"), ["mission", "set_no"])
             .groupBy("species", "year").agg(*sums, F.min(lens).alias("lmin"), F.max(lens).alias("lmax")))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import lengths as ln
 from shelfwatch.operators import survey_tables as st
+from shelfwatch.sources.tables import Tables
 
 
 def _tasks(rows) -> int:
@@ -33,3 +34,24 @@ def test_set_totals_are_made_by_many_tasks(spark):
     assert set(found) == {(n, s) for n in usable for s in ((10, 11, 12) if n % 2 else (10,))} and table.count() == len(found)
     assert {k for k, v in found.items() if v} == {(0, 10), (1, 10), (1, 11)}
     assert _tasks(table) > 1
+
+
+def _moves(rows) -> int:
+    """How often rows are dealt anew by key, if no table is small enough to be sent to every task."""
+    limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    rows.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return rows.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    finally:
+        rows.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_specimens_are_moved_once(spark, small_dir):
+    t = Tables(spark, small_dir)
+    tows = ln.summer_unit_tows(t.tows, t.strata)
+    tows = spark.createDataFrame(tows.collect(), tows.schema)
+    # Specimens, catches and tows: each is dealt by tow once.
+    assert _moves(ln.numbers_at_length(ln.length_tows(tows), t.catches, t.specimens)) == 3
+    assert _moves(ln.summary_of_tows(t.specimens, tows, t.catches)) == 3
+    # Specimens and tows by tow, and one count per task and species.
+    assert _moves(ln.measured_fish(t.specimens, tows, ["species"])) == 3
