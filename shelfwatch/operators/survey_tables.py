@@ -14,8 +14,8 @@ The dense form (`set_totals`) is the sparse form left-joined onto the tow x
 species grid, for consumers that want the zero rows written out.
 
 All four variants (raw or catchability-adjusted measures, by set or by
-length) are computed in one plan: each row carries both measure pairs and is
-exploded into its variants before the single stratum-level aggregate.
+length) are computed in one plan: each row carries both measure pairs, which
+are summed per stratum together and exploded into variants after that.
 """
 
 from __future__ import annotations
@@ -150,8 +150,9 @@ def survey_table(sparse: DataFrame, length_rows: DataFrame, valid: DataFrame, un
         .withColumn("by_length", F.lit(True))
     rows = set_rows.unionByName(len_rows).filter(F.col("year") >= first_year)
     keys = ["by_length", "year", "stratum", "species", "length"]
-    sums = (_variants(rows, keys).groupBy("variant", *keys)
-            .agg(F.sum("abundance").alias("abundance"), F.sum("biomass").alias("biomass")))
+    # Rows are moved once: all strata of a year, species and length lie together, for the sums per stratum and per area.
+    sums = _variants(rows.repartition("year", "species", "length").groupBy(*keys)
+                     .agg(*[F.sum(m).alias(m) for m in MEASURES]), keys)
     usable = valid.filter(F.col("tow_dist").isNull() | (F.col("tow_dist") != 0))
     n_sets = usable.groupBy("year", "stratum").agg(
         F.count(F.lit(1)).alias("n_all"),
@@ -159,7 +160,7 @@ def survey_table(sparse: DataFrame, length_rows: DataFrame, valid: DataFrame, un
     n = F.when(F.col("by_length") & (F.col("length") != PLACEHOLDER_LENGTH), F.col("n_len")) \
         .otherwise(F.col("n_all"))
     u = units.select("stratum", "year", "units")
-    totals = (sums.join(n_sets, ["year", "stratum"]).join(u, ["stratum", "year"])
+    totals = (sums.join(F.broadcast(n_sets), ["year", "stratum"]).join(u, ["stratum", "year"])
               .select("variant", *keys,
                       (F.col("biomass") / n * F.col("units")).alias("total_biomass"),
                       (F.col("abundance") / n * F.col("units")).alias("total_abundance"))
