@@ -45,6 +45,19 @@ def eligible_species(specimens: DataFrame, unit_tows: DataFrame, more_than: int
     return measured_fish(specimens, unit_tows, ["species"]).filter(F.col("n_fish") > more_than)
 
 
+def gated_species(summary: DataFrame, specimens: DataFrame, unit_tows: DataFrame, more_than: int = 30) -> DataFrame:
+    """The species of `eligible_species`, without moving the fish of common ones.
+
+    A species measured in more than `more_than` tows of `summary_of_tows` has at least as many fish. Tows are told apart by
+    a short hash, which can only lower their number. Fish are counted for the other species alone.
+    """
+    tow = F.pmod(F.xxhash64(*TOW), F.lit(32 * (more_than + 1))).alias("_tow")
+    common = (summary.select("species", tow).distinct().groupBy("species").agg(F.count(F.lit(1)).alias("_n"))
+              .filter(F.col("_n") > more_than).select("species"))
+    rare = specimens.join(F.broadcast(common), "species", "left_anti")
+    return common.unionByName(eligible_species(rare, unit_tows, more_than).select("species"))
+
+
 ELIGIBLE_SPECIES_SQL = """
 WITH t AS (SELECT DISTINCT mission, set_no FROM tows
            WHERE month(tow_date) IN (6, 7, 8)
@@ -317,8 +330,11 @@ def length_weight_curve(fits: DataFrame, basis: DataFrame, window: int = 5) -> D
 
 
 def biomass_at_length(with_q: DataFrame, fits: DataFrame) -> DataFrame:
-    """Biomass at length: abundance x exp(a + b ln length) / 1000 kg; NULL without a fit."""
-    f = fits.select("species", "year", "a", "b")
+    """Biomass at length: abundance x exp(a + b ln length) / 1000 kg; NULL without a fit.
+
+    Fits hold one row per species and year and go to every task, so that rows at length stay where they are.
+    """
+    f = F.broadcast(fits.select("species", "year", "a", "b"))
     w = F.exp(F.col("a") + F.col("b") * F.log(F.col("length").cast("double")))
     return (with_q.join(f, ["species", "year"], "left")
             .withColumn("biomass", F.col("abundance") * w / 1000.0)
@@ -438,20 +454,18 @@ def specimen_summary(specimens: DataFrame) -> DataFrame:
     """Specimens reduced to one row per (tow, species, length) in a single scan.
 
     Carries what every length-based estimate needs: the summed fish count
-    (NULL counts as 0) and the moments of
-    weighed fish for length-weight fits (every weighed row counts, copies
-    included, as in the row-level fits).
+    (NULL counts as 0) and, for length-weight fits, the number of weighed fish and
+    the sum of their log weights (every weighed row counts, copies included, as in
+    the row-level fits). The other moments follow from these and the length.
     """
     weighed = F.col("weight_g").isNotNull()
     pos = weighed & _positive_pair()
-    x, y = F.log(F.col("length_cm").cast("double")), F.log(F.col("weight_g"))
     fish = specimens.select(*TOW, "species", "length_cm", "weight_g", "count").repartition(*TOW)
     return (fish.groupBy("mission", "set_no", "species", "length_cm").agg(
         F.sum(F.coalesce("count", F.lit(0.0))).alias("c"),
         F.sum(F.when(weighed, 1).otherwise(0)).cast("long").alias("n"),
         F.sum(F.when(pos, 1).otherwise(0)).cast("long").alias("k"),
-        F.sum(F.when(pos, x)).alias("sx"), F.sum(F.when(pos, y)).alias("sy"),
-        F.sum(F.when(pos, x * x)).alias("sxx"), F.sum(F.when(pos, x * y)).alias("sxy")))
+        F.sum(F.when(pos, F.log("weight_g"))).alias("sy")))
 
 
 def numbers_from_summary(tows: DataFrame, catches: DataFrame, summary: DataFrame,
@@ -497,6 +511,8 @@ def moments_from_summary(summary: DataFrame, unit_tows: DataFrame) -> DataFrame:
 def moments_of_tows(summary: DataFrame) -> DataFrame:
     """Length-weight fit moments per (species, year) from `summary_of_tows`."""
     lens = F.when(F.col("k") > 0, F.col("length_cm"))
-    sums = [F.sum(c).alias(c) for c in ("n", "k", "sx", "sy", "sxx", "sxy")]
+    x = F.log(lens.cast("double"))
+    moments = {"n": F.col("n"), "k": F.col("k"), "sx": F.col("k") * x, "sy": F.col("sy"), "sxx": F.col("k") * x * x, "sxy": x * F.col("sy")}
+    sums = [F.sum(value).alias(name) for name, value in moments.items()]
     return (summary.filter(F.col("n") > 0)
             .groupBy("species", "year").agg(*sums, F.min(lens).alias("lmin"), F.max(lens).alias("lmax")))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import constants as K
+from shelfwatch.functions.columns import vessel_factor
 from shelfwatch.operators import lengths as ln
 from shelfwatch.operators import survey as sv
 from shelfwatch.sources.stages import spread
@@ -37,13 +38,26 @@ def set_length_estimates(numbers: DataFrame, eligible: DataFrame, taxa: DataFram
                          fits: DataFrame) -> DataFrame:
     """Numbers and biomass at length, raw and catchability-adjusted, for gated species.
 
-    Biomass is NULL where the species has no length-weight fit for the year.
+    Biomass is NULL where the species has no length-weight fit for the year. `numbers` are those of single tows, or
+    summed over tows.
     """
-    gated = numbers.join(eligible.select("species"), "species", "left_semi")
+    gated = numbers.join(F.broadcast(eligible.select("species")), "species", "left_semi")
     with_q = ln.apply_catchability(gated, taxa)
-    return (ln.biomass_at_length(with_q, fits)
-            .select("mission", "set_no", "year", "stratum", "species", "length", "q",
-                    *MEASURES))
+    return ln.biomass_at_length(with_q, fits).select(*[c for c in numbers.columns if c != "abundance"], "q", *MEASURES)
+
+
+def length_sums(numbers: DataFrame, eligible: DataFrame, taxa: DataFrame, fits: DataFrame,
+                factors=K.VESSEL_FACTORS) -> DataFrame:
+    """Vessel-corrected length estimates, summed per year, stratum, species and length.
+
+    Catchability and weight are the same for all tows of a year, species and length, so numbers are summed before they are
+    turned into estimates, and only numbers are moved. All strata of a year, species and length lie together.
+    """
+    factor = vessel_factor(F.col("mission"), F.col("species"), F.col("length"), factors)
+    keys = ["year", "stratum", "species", "length"]
+    sums = numbers.select(*keys, (F.col("abundance") * factor).alias("abundance")).repartition("year", "species", "length") \
+        .groupBy(*keys).agg(F.sum("abundance").alias("abundance"))
+    return set_length_estimates(sums, eligible, taxa, fits).drop("q")
 
 
 def vessel_corrected_length_rows(estimates: DataFrame, factors=K.VESSEL_FACTORS) -> DataFrame:
@@ -51,16 +65,18 @@ def vessel_corrected_length_rows(estimates: DataFrame, factors=K.VESSEL_FACTORS)
     return ln.vessel_correct(estimates, factors, with_length=True).drop("factor")
 
 
+def _with_fit(length_rows: DataFrame) -> DataFrame:
+    return length_rows.filter(F.col("biomass").isNotNull() & F.col("q_biomass").isNotNull())
+
+
 def modelled_pairs(length_rows: DataFrame) -> DataFrame:
     """(year, species) pairs whose length rows carry a length-weight fit."""
-    return (length_rows.filter(F.col("biomass").isNotNull() & F.col("q_biomass").isNotNull())
-            .select("year", "species").distinct())
+    return _with_fit(length_rows).select("year", "species").distinct()
 
 
 def length_totals(length_rows: DataFrame) -> DataFrame:
     """Length rows with a fit, summed over length per (tow, species)."""
-    return (length_rows.filter(F.col("biomass").isNotNull() & F.col("q_biomass").isNotNull())
-            .groupBy(*SET_KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES]))
+    return (_with_fit(length_rows).groupBy(*SET_KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES]))
 
 
 def overlay_length_totals(observed: DataFrame, valid: DataFrame, length_rows: DataFrame) -> DataFrame:
@@ -75,11 +91,11 @@ def overlay_length_totals(observed: DataFrame, valid: DataFrame, length_rows: Da
     """
     modelled = modelled_pairs(length_rows).withColumn("_mod", F.lit(True))
     dist = valid.select("mission", "set_no", F.col("tow_dist").isNotNull().alias("_measurable"))
-    kept = (observed.join(modelled, ["year", "species"], "left")
+    kept = (observed.join(F.broadcast(modelled), ["year", "species"], "left")
             .join(dist, ["mission", "set_no"], "left")
             .filter(F.col("_mod").isNull() | ~F.coalesce(F.col("_measurable"), F.lit(False)))
             .select(*SET_KEYS, *MEASURES, F.lit("recorded").alias("source")))
-    seen = observed.select("year", "species").distinct()
+    seen = F.broadcast(observed.select("year", "species").distinct())
     tows = valid.select("mission", "set_no", "year", "stratum")
     from_length = (length_totals(length_rows)
                    .join(seen, ["year", "species"], "left_semi")
@@ -116,13 +132,6 @@ def observed_set_catch(corrected: DataFrame, factors=K.VESSEL_FACTORS) -> DataFr
         .select(*SET_KEYS, *MEASURES)
 
 
-def unmeasured_rows(sparse: DataFrame, length_rows: DataFrame) -> DataFrame:
-    """Set rows of (year, species) without any length rows, at the placeholder length."""
-    measured = length_rows.select("year", "species").distinct()
-    return (sparse.join(measured, ["year", "species"], "left_anti")
-            .select(*SET_KEYS, F.lit(PLACEHOLDER_LENGTH).alias("length"), *MEASURES))
-
-
 def _variants(df: DataFrame, keys: list[str]) -> DataFrame:
     pairs = F.array(
         F.struct(F.lit("raw").alias("variant"), F.col("abundance").alias("a"), F.col("biomass").alias("b")),
@@ -132,7 +141,7 @@ def _variants(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def survey_table(sparse: DataFrame, length_rows: DataFrame, valid: DataFrame, units: DataFrame,
-                 first_year: int = K.FIRST_SERIES_YEAR, scales=K.AREA_SCALES) -> DataFrame:
+                 first_year: int = K.FIRST_SERIES_YEAR, scales=K.AREA_SCALES, sums: DataFrame | None = None) -> DataFrame:
     """Stratified biomass and abundance per variant, scale, area, year, species (and length).
 
     by_length = false: set-level rows; mean = sum over tows / usable valid tows
@@ -141,32 +150,32 @@ def survey_table(sparse: DataFrame, length_rows: DataFrame, valid: DataFrame, un
     species without length rows; the divisor is the number of tows with a
     usable distance (the tows sampled at length), or the usable valid tows
     for placeholder rows; totals kept where biomass > 0.
+
+    `sums` are the length rows as `length_sums` adds them up, which moves less than adding them up here.
     """
-    set_rows = sparse.select(*SET_KEYS, F.lit(None).cast("int").alias("length"), *MEASURES,
-                             F.lit(False).alias("by_length"))
-    measured = (length_rows.filter(F.col("biomass").isNotNull() & F.col("q_biomass").isNotNull())
-                .select(*SET_KEYS, "length", *MEASURES))
-    len_rows = measured.unionByName(unmeasured_rows(sparse, length_rows)) \
-        .withColumn("by_length", F.lit(True))
-    rows = set_rows.unionByName(len_rows).filter(F.col("year") >= first_year)
-    keys = ["by_length", "year", "stratum", "species", "length"]
-    # Rows are moved once: all strata of a year, species and length lie together, for the sums per stratum and per area.
-    sums = _variants(rows.repartition("year", "species", "length").groupBy(*keys)
-                     .agg(*[F.sum(m).alias(m) for m in MEASURES]), keys)
+    add_up = [F.sum(m).alias(m) for m in MEASURES]
+    if sums is None:
+        sums = _with_fit(length_rows).groupBy("year", "stratum", "species", "length").agg(*add_up)
+    # Rows are moved once: all strata of a year and species lie together, for the sums per stratum and per area.
+    caught = sparse.select("year", "stratum", "species", *MEASURES).repartition("year", "species") \
+        .groupBy("year", "stratum", "species").agg(*add_up)
+    measured = F.broadcast(length_rows.select("year", "species").distinct())
     usable = valid.filter(F.col("tow_dist").isNull() | (F.col("tow_dist") != 0))
-    n_sets = usable.groupBy("year", "stratum").agg(
-        F.count(F.lit(1)).alias("n_all"),
-        F.count(F.when(F.col("tow_dist").isNotNull(), 1)).alias("n_len"))
-    n = F.when(F.col("by_length") & (F.col("length") != PLACEHOLDER_LENGTH), F.col("n_len")) \
-        .otherwise(F.col("n_all"))
-    u = units.select("stratum", "year", "units")
-    totals = (sums.join(F.broadcast(n_sets), ["year", "stratum"]).join(u, ["stratum", "year"])
-              .select("variant", *keys,
-                      (F.col("biomass") / n * F.col("units")).alias("total_biomass"),
-                      (F.col("abundance") / n * F.col("units")).alias("total_abundance"))
-              .filter(F.when(F.col("by_length"), F.col("total_biomass") > 0)
-                      .otherwise(F.col("total_biomass") != 0)))
-    by = ["variant", "by_length", "length"]
-    return (sv.stratified_by_area(totals, scales, by=by)
-            .select("variant", "by_length", "scale", "area", "year", "species", "length",
-                    "biomass", "abundance"))
+    frame = F.broadcast(usable.filter(F.col("year") >= first_year).groupBy("year", "stratum").agg(
+        F.count(F.lit(1)).alias("n_all"), F.count("tow_dist").alias("n_len"))
+        .join(F.broadcast(units.select("stratum", "year", "units")), ["stratum", "year"]))
+
+    def areas(rows: DataFrame, by_length: bool, length: F.Column, n: str) -> DataFrame:
+        keys = ["by_length", "year", "stratum", "species", "length"]
+        rows = rows.withColumns({"by_length": F.lit(by_length), "length": length.cast("int")})
+        totals = _variants(rows, keys).join(frame, ["year", "stratum"]).select(
+            "variant", *keys, (F.col("biomass") / F.col(n) * F.col("units")).alias("total_biomass"),
+            (F.col("abundance") / F.col(n) * F.col("units")).alias("total_abundance"))
+        return sv.stratified_by_area(totals.filter("total_biomass > 0" if by_length else "total_biomass != 0"), scales,
+                                     by=["variant", "by_length", "length"])
+
+    parts = (areas(caught, False, F.lit(None), "n_all"),
+             areas(caught.join(measured, ["year", "species"], "left_anti"), True, F.lit(PLACEHOLDER_LENGTH), "n_all"),
+             areas(_with_fit(sums), True, F.col("length"), "n_len"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).select(
+        "variant", "by_length", "scale", "area", "year", "species", "length", "biomass", "abundance")
