@@ -359,29 +359,37 @@ def unmeasured_species_rows(set_rows: DataFrame, length_rows: DataFrame, placeho
                     "abundance", "biomass", "q_abundance", "q_biomass"))
 
 
-def length_weight_observations(specimens: DataFrame, tows: DataFrame, s_strat: int = K.STRATUM_MIN,
-                               e_strat: int = K.STRATUM_MAX, months=K.SUMMER_MONTHS,
-                               scales=K.AREA_SCALES) -> DataFrame:
-    """Distinct (year, stratum, species, length, weight) of summer tows, labelled at each scale.
-
-    Strata outside every division keep their rows with a NULL area (except at
-    the stratum scale); the stratum itself is not output.
-    """
+def distinct_observations(specimens: DataFrame, tows: DataFrame, s_strat: int = K.STRATUM_MIN,
+                          e_strat: int = K.STRATUM_MAX, months=K.SUMMER_MONTHS) -> DataFrame:
+    """Distinct (year, stratum, species, length, weight) of summer tows."""
     t = (tows.filter(F.month("tow_date").isin(*months))
          .select("mission", "set_no", F.year("tow_date").alias("year"),
                  trimmed_stratum_int("stratum").alias("stratum"))
          .filter(F.col("stratum").between(s_strat, e_strat)))
-    obs = (specimens.filter(F.col("length_cm").isNotNull() & F.col("weight_g").isNotNull())
-           .select("mission", "set_no", "species", "length_cm", "weight_g")
-           .join(t, ["mission", "set_no"])
-           .select("year", "stratum", "species", F.col("length_cm").alias("length"),
-                   F.col("weight_g").alias("weight")).distinct())
-    return (obs.select("year", "species", "length", "weight",
-                       F.explode(scale_areas(F.col("stratum"), scales)).alias("_sa"))
+    return (specimens.filter(F.col("length_cm").isNotNull() & F.col("weight_g").isNotNull())
+            .select("mission", "set_no", "species", "length_cm", "weight_g")
+            .join(t, ["mission", "set_no"])
+            .select("year", "stratum", "species", F.col("length_cm").alias("length"),
+                    F.col("weight_g").alias("weight")).distinct())
+
+
+def observations_by_scale(observations: DataFrame, scales=K.AREA_SCALES) -> DataFrame:
+    """Distinct observations labelled with their area at each scale.
+
+    Strata outside every division keep their rows with a NULL area (except at
+    the stratum scale); the stratum itself is not output.
+    """
+    return (observations.select("year", "species", "length", "weight",
+                                F.explode(scale_areas(F.col("stratum"), scales)).alias("_sa"))
             .select(F.col("_sa.scale").alias("scale"), F.col("_sa.area").alias("area"),
                     "year", "species", "length", "weight"))
 
 
+def length_weight_observations(specimens: DataFrame, tows: DataFrame, scales=K.AREA_SCALES, **kw) -> DataFrame:
+    """Distinct (year, stratum, species, length, weight) of summer tows, labelled at each scale."""
+    return observations_by_scale(distinct_observations(specimens, tows, **kw), scales)
+
+
 LENGTH_WEIGHT_TABLE_SQL = """
 WITH o AS (
   SELECT DISTINCT CAST(year(t.tow_date) AS INTEGER) AS year, TRY_CAST(trim(t.stratum) AS INTEGER) AS stratum,

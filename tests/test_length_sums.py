@@ -36,9 +36,11 @@ def test_sums_equal_summed_estimates(basis):
     rows = st.vessel_corrected_length_rows(st.set_length_estimates(*basis))
     want = {tuple(r[:4]): r[4:] for r in rows.groupBy(*keys).agg(*[F.sum(m) for m in st.MEASURES]).collect()}
     got = {tuple(r[:4]): r[4:] for r in st.length_sums(*basis).select(*keys, *st.MEASURES).collect()}
-    assert set(got) == set(want) and {k[2] for k in got} >= {10}
+    assert set(got) == set(want) and {k[2] for k in got} == {10, 40}
     for key, measures in want.items():
-        assert got[key] == pytest.approx(measures, rel=1e-12)
+        # Without a fit there are numbers, but no biomass.
+        assert [m is None for m in got[key]] == [m is None for m in measures] == [False, key[2] == 40] * 2
+        assert [m or 0 for m in got[key]] == pytest.approx([m or 0 for m in measures], rel=1e-12)
 
 
 def test_gate_counts_fish_of_rare_species_only_once(spark):
