@@ -18,11 +18,13 @@ def weight_residuals(specimens: DataFrame, unit_tows: DataFrame, fits: DataFrame
 
     Fish without a positive length and weight, or of a species and year without a fit, are left out.
     """
-    fish = (specimens.filter("length_cm > 0 and weight_g > 0").dropDuplicates(FISH)
-            .select(*FISH, "length_cm", "weight_g")
-            .join(unit_tows.select("mission", "set_no", "year").distinct(), ["mission", "set_no"]))
+    fish = (specimens.filter("length_cm > 0 and weight_g > 0").select(*FISH, "length_cm", "weight_g")
+            .repartition("mission", "set_no").dropDuplicates(FISH)
+            .join(unit_tows.select("mission", "set_no", "year").distinct().hint("shuffle_hash"), ["mission", "set_no"]))
     log_weight = F.col("a") + F.col("b") * F.log(F.col("length_cm").cast("double"))
-    return (fish.join(fits.filter("a is not null and b is not null").select("species", "year", "a", "b"), ["species", "year"])
+    # One row per species and year: sent to every task, so that fish stay where they are.
+    known = F.broadcast(fits.filter("a is not null and b is not null").select("species", "year", "a", "b"))
+    return (fish.join(known, ["species", "year"])
             .select(*FISH, "year", "length_cm", "weight_g", F.exp(log_weight).alias("expected_g"),
                     (F.log("weight_g") - log_weight).alias("residual")))
 
@@ -36,7 +38,7 @@ def weight_outliers(residuals: DataFrame, reach: float = 1.5) -> DataFrame:
     margin = reach * (F.col("q75") - F.col("q25")) + _ON_THE_LIMIT
     side = (F.when(F.col("residual") < F.col("q25") - margin, "light")
             .when(F.col("residual") > F.col("q75") + margin, "heavy"))
-    return (residuals.join(limits, "species").withColumn("side", side).filter("side is not null")
+    return (residuals.join(F.broadcast(limits), "species").withColumn("side", side).filter("side is not null")
             .select(*residuals.columns, "side"))
 
 
