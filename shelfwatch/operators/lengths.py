@@ -36,7 +36,7 @@ def measured_fish(specimens: DataFrame, unit_tows: DataFrame, by: list[str]) ->
     """Number of distinct measured fish per `by` (species, or species and year)."""
     # Fish of a tow stay together, so that tows are joined and copies dropped where they lie.
     fish = specimens.select(*TOW, "species", "fish_no").repartition(*TOW) \
-        .join(unit_tows.select(*TOW, *[c for c in by if c != "species"]), TOW).distinct()
+        .join(unit_tows.select(*TOW, *[c for c in by if c != "species"]).hint("shuffle_hash"), TOW).distinct()
     return fish.groupBy(*by).agg(F.count(F.lit(1)).alias("n_fish"))
 
 
@@ -84,10 +84,13 @@ def subsample_ratio(catches: DataFrame) -> DataFrame:
 
 
 def with_ratios(tows: DataFrame, catches: DataFrame) -> DataFrame:
-    """Add `ratios` to tows: the subsample ratio of each species caught, so that one join by tow brings them all."""
+    """Add `ratios` to tows: the subsample ratio of each species caught, so that one join by tow brings them all.
+
+    Tows are few beside their fish: a task keeps its tows in a hash table and needn't sort the fish.
+    """
     ratios = subsample_ratio(catches).filter("species is not null").groupBy(*TOW) \
         .agg(F.map_from_entries(F.collect_list(F.struct("species", "ratio"))).alias("ratios"))
-    return tows.join(ratios, TOW, "left")
+    return tows.join(ratios, TOW, "left").hint("shuffle_hash")
 
 
 def _standardized(rows: DataFrame, count: str, tow: float) -> DataFrame:
@@ -484,16 +487,17 @@ def numbers_from_summary(tows: DataFrame, catches: DataFrame, summary: DataFrame
     return _standardized(counts.join(t, TOW), "c", tow)
 
 
-def summary_of_tows(specimens: DataFrame, unit_tows: DataFrame, catches: DataFrame,
+def summary_of_tows(specimens: DataFrame, unit_tows: DataFrame, catches: DataFrame | None = None,
                     tow: float = K.STANDARD_TOW_NM, max_length: int = MAX_LENGTH) -> DataFrame:
     """The specimen summary of `unit_tows`, each row with its tow's year and stratum and its numbers at length.
 
     `abundance` is NULL where a tow or length has no part in numbers at length. Saved, this serves both numbers at
-    length and length-weight fits, and neither moves specimens or their summary again.
+    length and length-weight fits, and neither moves specimens or their summary again. Without `catches`, tows come from `with_ratios`.
     """
+    tows = unit_tows if catches is None else with_ratios(unit_tows, catches)
     ratio = F.coalesce(F.col("ratios")[F.col("species")], F.lit(1.0))
     counted = (F.col("set_type") == 1) & (F.col("tow_dist") != 0) & F.col("length_cm").between(1, max_length)
-    return (specimen_summary(specimens).join(with_ratios(unit_tows, catches), TOW)
+    return (specimen_summary(specimens).join(tows.hint("shuffle_hash"), TOW)
             .withColumn("abundance", F.when(counted, F.col("c") * F.lit(tow) / F.col("tow_dist") * ratio))
             .drop("c", "set_type", "tow_dist", "ratios"))
 

@@ -65,6 +65,12 @@ def vessel_corrected_length_rows(estimates: DataFrame, factors=K.VESSEL_FACTORS)
     return ln.vessel_correct(estimates, factors, with_length=True).drop("factor")
 
 
+def estimated_pairs(numbers: DataFrame, eligible: DataFrame, taxa: DataFrame, fits: DataFrame) -> DataFrame:
+    """One fish of each (year, species, length): tells which years and species have length rows and a fit, at little cost."""
+    return set_length_estimates(numbers.select("year", "species", "length").distinct().withColumn("abundance", F.lit(1.0)),
+                                eligible, taxa, fits)
+
+
 def _with_fit(length_rows: DataFrame) -> DataFrame:
     return length_rows.filter(F.col("biomass").isNotNull() & F.col("q_biomass").isNotNull())
 
@@ -79,7 +85,8 @@ def length_totals(length_rows: DataFrame) -> DataFrame:
     return (_with_fit(length_rows).groupBy(*SET_KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES]))
 
 
-def overlay_length_totals(observed: DataFrame, valid: DataFrame, length_rows: DataFrame) -> DataFrame:
+def overlay_length_totals(observed: DataFrame, valid: DataFrame, length_rows: DataFrame,
+                          pairs: DataFrame | None = None) -> DataFrame:
     """Sparse set totals: recorded catch, replaced by length totals for modelled species.
 
     For a modelled (year, species) in a tow with a usable distance, the set
@@ -87,9 +94,10 @@ def overlay_length_totals(observed: DataFrame, valid: DataFrame, length_rows: Da
     (the recorded catch is not used). Elsewhere the recorded catch stands.
     Length totals of tows where the species was not recorded are added when
     the species was caught somewhere that year. Rows carry `source`
-    ('recorded' or 'length'); zero cells are not produced.
+    ('recorded' or 'length'); zero cells are not produced. `pairs` are the
+    `estimated_pairs` of the length rows, which spare estimating them all to find the modelled species.
     """
-    modelled = modelled_pairs(length_rows).withColumn("_mod", F.lit(True))
+    modelled = modelled_pairs(length_rows if pairs is None else pairs).withColumn("_mod", F.lit(True))
     dist = valid.select("mission", "set_no", F.col("tow_dist").isNotNull().alias("_measurable"))
     kept = (observed.join(F.broadcast(modelled), ["year", "species"], "left")
             .join(dist, ["mission", "set_no"], "left")
@@ -141,7 +149,8 @@ def _variants(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def survey_table(sparse: DataFrame, length_rows: DataFrame, valid: DataFrame, units: DataFrame,
-                 first_year: int = K.FIRST_SERIES_YEAR, scales=K.AREA_SCALES, sums: DataFrame | None = None) -> DataFrame:
+                 first_year: int = K.FIRST_SERIES_YEAR, scales=K.AREA_SCALES, sums: DataFrame | None = None,
+                 pairs: DataFrame | None = None) -> DataFrame:
     """Stratified biomass and abundance per variant, scale, area, year, species (and length).
 
     by_length = false: set-level rows; mean = sum over tows / usable valid tows
@@ -151,7 +160,8 @@ def survey_table(sparse: DataFrame, length_rows: DataFrame, valid: DataFrame, un
     usable distance (the tows sampled at length), or the usable valid tows
     for placeholder rows; totals kept where biomass > 0.
 
-    `sums` are the length rows as `length_sums` adds them up, which moves less than adding them up here.
+    `sums` are the length rows as `length_sums` adds them up, which moves less than adding them up here;
+    `pairs` are their `estimated_pairs`.
     """
     add_up = [F.sum(m).alias(m) for m in MEASURES]
     if sums is None:
@@ -159,7 +169,7 @@ def survey_table(sparse: DataFrame, length_rows: DataFrame, valid: DataFrame, un
     # Rows are moved once: all strata of a year and species lie together, for the sums per stratum and per area.
     caught = sparse.select("year", "stratum", "species", *MEASURES).repartition("year", "species") \
         .groupBy("year", "stratum", "species").agg(*add_up)
-    measured = F.broadcast(length_rows.select("year", "species").distinct())
+    measured = F.broadcast((length_rows if pairs is None else pairs).select("year", "species").distinct())
     usable = valid.filter(F.col("tow_dist").isNull() | (F.col("tow_dist") != 0))
     frame = F.broadcast(usable.filter(F.col("year") >= first_year).groupBy("year", "stratum").agg(
         F.count(F.lit(1)).alias("n_all"), F.count("tow_dist").alias("n_len"))

@@ -29,16 +29,18 @@ _MIN_FISH = 30
 def _season_parts(t: Tables, tows: DataFrame) -> dict[str, DataFrame]:
     """What `tows` add by themselves, each table with a year."""
     own = tows.select(*_KEYS).distinct()
-    specimens = t.specimens.join(own, _KEYS, "left_semi")
-    unit = ln.summer_unit_tows(tows, t.strata)
-    valid = sv.valid_tows(tows, t.strata)
-    summary = materialize(t.spark, ln.specimen_summary(specimens), run_dir(t.spark, "season_specimens"))
-    numbers = materialize(t.spark, ln.numbers_from_summary(ln.length_tows(unit), t.catches, summary),
-                          run_dir(t.spark, "season_numbers"))
+    specimens, catches = t.specimens, t.catches
+    # A season's tows go to every task, so that records of other seasons aren't moved. Those of all seasons may be many.
+    if own.count() <= t.lookup_max_rows:
+        specimens, catches = (rows.join(F.broadcast(own), _KEYS, "left_semi") for rows in (specimens, catches))
+    unit = materialize(t.spark, ln.summer_unit_tows(tows, t.strata), run_dir(t.spark, "season_tows"))
+    ratios = materialize(t.spark, ln.with_ratios(unit, catches), run_dir(t.spark, "season_ratios"))
+    summary = materialize(t.spark, ln.summary_of_tows(specimens, ratios), run_dir(t.spark, "season_specimens"))
+    valid, numbers = sv.valid_tows(tows, t.strata), ln.numbers_of_tows(summary)
     by = ["species", "year"]
-    sums = (ln.measured_fish(specimens, unit, by).join(ln.moments_from_summary(summary, unit), by, "left")
+    sums = (ln.measured_fish(specimens, unit, by).join(ln.moments_of_tows(summary), by, "left")
             .join(numbers.groupBy(*by).agg(F.count("*").alias("n_lengths")), by, "left"))
-    return {"tows": valid, "observed": st.observed_set_catch(sv.corrected_set_catch(valid, t.catches, t.taxa)),
+    return {"tows": valid, "observed": st.observed_set_catch(sv.corrected_set_catch(valid, catches, t.taxa)),
             "numbers": numbers, "sums": sums}
 
 
@@ -92,11 +94,17 @@ def add_seasons(t: Tables, store: YearlyStore, tows: DataFrame, years: list[int]
     revised = _revised_years(before, _recipes(sums, t.end_year)) & known - set(years) if known else set()
     wanted = revised | set(years)
     valid, observed, numbers = (store.read(name, wanted) for name in ("tows", "observed", "numbers"))
-    lengths = materialize(t.spark, st.vessel_corrected_length_rows(
-        st.set_length_estimates(numbers, _eligible(sums), t.taxa, _fits(sums, t.end_year))), run_dir(t.spark, "season_lengths"))
-    sparse = st.overlay_length_totals(observed, valid, lengths)
+    basis = (numbers, materialize(t.spark, _eligible(sums), run_dir(t.spark, "season_species")), t.taxa,
+             materialize(t.spark, _fits(sums, t.end_year), run_dir(t.spark, "season_fits")))
+    lengths = st.vessel_corrected_length_rows(st.set_length_estimates(*basis))
+    pairs = st.estimated_pairs(*basis)
+    sparse = st.overlay_length_totals(observed, valid, lengths, pairs)
+    if dense:
+        # The survey table and the set totals both start from these.
+        sparse = materialize(t.spark, sparse, run_dir(t.spark, "season_overlay"))
     units = sv.trawlable_units(t.strata, end_year=t.end_year)
-    store.write("survey", st.survey_table(sparse, lengths, valid, units, scales=scales), sorted(wanted))
+    table = st.survey_table(sparse, lengths, valid, units, scales=scales, sums=st.length_sums(*basis), pairs=pairs)
+    store.write("survey", table, sorted(wanted))
     if dense:
         store.write("set_totals", st.set_totals(sparse, observed, valid), sorted(wanted), placed=True)
     store.commit()
