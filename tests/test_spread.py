@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import lengths as ln
+from shelfwatch.operators import outliers as ol
+from shelfwatch.operators import survey as sv
 from shelfwatch.operators import survey_tables as st
 from shelfwatch.sources.tables import Tables
 
@@ -55,3 +57,23 @@ def test_specimens_are_moved_once(spark, small_dir):
     assert _moves(ln.summary_of_tows(t.specimens, tows, t.catches)) == 3
     # Specimens and tows by tow, and one count per task and species.
     assert _moves(ln.measured_fish(t.specimens, tows, ["species"])) == 3
+
+
+def test_catches_are_moved_once(spark):
+    valid = spark.createDataFrame([("NED2004001", 1, 2004, 440, 1.75)], "mission string, set_no long, year int, stratum int, tow_dist double")
+    catches = spark.createDataFrame([("NED2004001", 1, 10, 2.0, 1.0), ("NED2004001", 1, 10, 3.0, None), ("NED2004001", 2, 10, 9.0, 9.0)],
+                                    "mission string, set_no long, species int, total_number double, total_weight double")
+    rows = sv.standardized_set_catch(valid, catches)
+    assert [(r.species, r.abundance, r.biomass) for r in rows.collect()] == [(10, 5.0, 1.0)]
+    assert _moves(rows) == 2
+
+
+def test_weighed_fish_are_moved_once(spark):
+    fish = spark.createDataFrame([("NED2004001", 1, 10, n % 5, 20, 80.0) for n in range(10)],
+                                 "mission string, set_no long, species int, fish_no long, length_cm int, weight_g double")
+    tows = spark.createDataFrame([("NED2004001", 1, 2004)], "mission string, set_no long, year int")
+    fits = spark.createDataFrame([(10, 2004, -4.5, 3.0)], "species int, year int, a double, b double")
+    rows = ol.weight_residuals(fish, tows, fits)
+    assert rows.count() == 5
+    # Fish by tow; tows once to drop copies and once by tow.
+    assert _moves(rows) <= 3
