@@ -14,7 +14,7 @@ from shelfwatch.functions import constants as K
 from shelfwatch.functions.columns import (logistic_q, scale_areas, signif,
                                           trimmed_stratum_int, vessel_factor)
 from shelfwatch.operators.survey import CORRECTED_SET_CATCH_SQL
-from shelfwatch.sources.stages import spread
+from shelfwatch.sources.stages import deal, spread
 
 MAX_LENGTH = 500
 TOW = ["mission", "set_no"]
@@ -32,17 +32,17 @@ def summer_unit_tows(tows: DataFrame, strata: DataFrame, unit: str = K.SURVEY_UN
             .dropDuplicates(["mission", "set_no"]))
 
 
-def measured_fish(specimens: DataFrame, unit_tows: DataFrame, by: list[str]) -> DataFrame:
+def measured_fish(specimens: DataFrame, unit_tows: DataFrame, by: list[str], tasks: int | None = None) -> DataFrame:
     """Number of distinct measured fish per `by` (species, or species and year)."""
     # Fish of a tow stay together, so that tows are joined and copies dropped where they lie.
-    fish = specimens.select(*TOW, "species", "fish_no").repartition(*TOW) \
+    fish = deal(specimens.select(*TOW, "species", "fish_no"), tasks, *TOW) \
         .join(unit_tows.select(*TOW, *[c for c in by if c != "species"]).hint("shuffle_hash"), TOW).distinct()
     return fish.groupBy(*by).agg(F.count(F.lit(1)).alias("n_fish"))
 
 
-def eligible_species(specimens: DataFrame, unit_tows: DataFrame, more_than: int = 30) -> DataFrame:
+def eligible_species(specimens: DataFrame, unit_tows: DataFrame, more_than: int = 30, tasks: int | None = None) -> DataFrame:
     """Species with more than `more_than` distinct measured fish over all years."""
-    return measured_fish(specimens, unit_tows, ["species"]).filter(F.col("n_fish") > more_than)
+    return measured_fish(specimens, unit_tows, ["species"], tasks).filter(F.col("n_fish") > more_than)
 
 
 def gated_species(summary: DataFrame, specimens: DataFrame, unit_tows: DataFrame, more_than: int = 30) -> DataFrame:
@@ -74,21 +74,21 @@ def length_tows(unit_tows: DataFrame) -> DataFrame:
                             & (F.col("tow_dist") != 0))
 
 
-def subsample_ratio(catches: DataFrame) -> DataFrame:
+def subsample_ratio(catches: DataFrame, tasks: int | None = None) -> DataFrame:
     """Sum over distinct (total, sample) weight pairs of total / sample (1 when unusable)."""
-    pairs = catches.select("mission", "set_no", "species", "total_weight", "sample_weight").repartition(*TOW).distinct()
+    pairs = deal(catches.select("mission", "set_no", "species", "total_weight", "sample_weight"), tasks, *TOW).distinct()
     ok = (F.col("total_weight").isNotNull() & F.col("sample_weight").isNotNull()
           & (F.col("total_weight") != 0) & (F.col("sample_weight") != 0))
     r = F.when(ok, F.col("total_weight") / F.col("sample_weight")).otherwise(F.lit(1.0))
     return pairs.groupBy("mission", "set_no", "species").agg(F.sum(r).alias("ratio"))
 
 
-def with_ratios(tows: DataFrame, catches: DataFrame) -> DataFrame:
+def with_ratios(tows: DataFrame, catches: DataFrame, tasks: int | None = None) -> DataFrame:
     """Add `ratios` to tows: the subsample ratio of each species caught, so that one join by tow brings them all.
 
     Tows are few beside their fish: a task keeps its tows in a hash table and needn't sort the fish.
     """
-    ratios = subsample_ratio(catches).filter("species is not null").groupBy(*TOW) \
+    ratios = subsample_ratio(catches, tasks).filter("species is not null").groupBy(*TOW) \
         .agg(F.map_from_entries(F.collect_list(F.struct("species", "ratio"))).alias("ratios"))
     return tows.join(ratios, TOW, "left").hint("shuffle_hash")
 
@@ -100,16 +100,17 @@ def _standardized(rows: DataFrame, count: str, tow: float) -> DataFrame:
                        (F.col(count) * F.lit(tow) / F.col("tow_dist") * ratio).alias("abundance")).filter("abundance > 0")
 
 
-def numbers_at_length(tows: DataFrame, catches: DataFrame, specimens: DataFrame,
-                      tow: float = K.STANDARD_TOW_NM, max_length: int = MAX_LENGTH) -> DataFrame:
+def numbers_at_length(tows: DataFrame, catches: DataFrame, specimens: DataFrame, tow: float = K.STANDARD_TOW_NM,
+                      max_length: int = MAX_LENGTH, tasks: int | None = None) -> DataFrame:
     """Standardised numbers per tow, species and 1 cm length, expanded by the subsample ratio.
 
     Specimens are moved once, by tow: counting them and joining tows and catches need no other shuffle of them.
     """
-    counts = (specimens.filter(F.col("length_cm").between(1, max_length))
-              .select(*TOW, "species", F.col("length_cm").alias("length"), "count").repartition(*TOW)
+    fish = specimens.filter(F.col("length_cm").between(1, max_length)) \
+        .select(*TOW, "species", F.col("length_cm").alias("length"), "count")
+    counts = (deal(fish, tasks, *TOW)
               .groupBy(*TOW, "species", "length").agg(F.sum(F.coalesce("count", F.lit(0.0))).alias("_c")))
-    t = with_ratios(tows.select(*TOW, "year", "stratum", "tow_dist"), catches)
+    t = with_ratios(tows.select(*TOW, "year", "stratum", "tow_dist"), catches, tasks)
     return _standardized(counts.join(t, TOW), "_c", tow)
 
 
@@ -363,15 +364,18 @@ def unmeasured_species_rows(set_rows: DataFrame, length_rows: DataFrame, placeho
 
 
 def distinct_observations(specimens: DataFrame, tows: DataFrame, s_strat: int = K.STRATUM_MIN,
-                          e_strat: int = K.STRATUM_MAX, months=K.SUMMER_MONTHS) -> DataFrame:
-    """Distinct (year, stratum, species, length, weight) of summer tows."""
+                          e_strat: int = K.STRATUM_MAX, months=K.SUMMER_MONTHS, tasks: int | None = None) -> DataFrame:
+    """Distinct (year, stratum, species, length, weight) of summer tows.
+
+    Tows are looked up in a hash table, so that fish needn't be sorted.
+    """
     t = (tows.filter(F.month("tow_date").isin(*months))
          .select("mission", "set_no", F.year("tow_date").alias("year"),
                  trimmed_stratum_int("stratum").alias("stratum"))
          .filter(F.col("stratum").between(s_strat, e_strat)))
-    return (specimens.filter(F.col("length_cm").isNotNull() & F.col("weight_g").isNotNull())
-            .select("mission", "set_no", "species", "length_cm", "weight_g")
-            .join(t, ["mission", "set_no"])
+    fish = specimens.filter(F.col("length_cm").isNotNull() & F.col("weight_g").isNotNull()) \
+        .select(*TOW, "species", "length_cm", "weight_g")
+    return (deal(fish, tasks, *TOW).join(t.hint("shuffle_hash"), TOW)
             .select("year", "stratum", "species", F.col("length_cm").alias("length"),
                     F.col("weight_g").alias("weight")).distinct())
 
@@ -461,7 +465,7 @@ FROM z WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.year = z.year AND m.species = z
 
 # ------------------------------------------------ one pass over the specimens
 
-def specimen_summary(specimens: DataFrame) -> DataFrame:
+def specimen_summary(specimens: DataFrame, tasks: int | None = None) -> DataFrame:
     """Specimens reduced to one row per (tow, species, length) in a single scan.
 
     Carries what every length-based estimate needs: the summed fish count
@@ -471,7 +475,7 @@ def specimen_summary(specimens: DataFrame) -> DataFrame:
     """
     weighed = F.col("weight_g").isNotNull()
     pos = weighed & _positive_pair()
-    fish = specimens.select(*TOW, "species", "length_cm", "weight_g", "count").repartition(*TOW)
+    fish = deal(specimens.select(*TOW, "species", "length_cm", "weight_g", "count"), tasks, *TOW)
     return (fish.groupBy("mission", "set_no", "species", "length_cm").agg(
         F.sum(F.coalesce("count", F.lit(0.0))).alias("c"),
         F.sum(F.when(weighed, 1).otherwise(0)).cast("long").alias("n"),
@@ -488,16 +492,16 @@ def numbers_from_summary(tows: DataFrame, catches: DataFrame, summary: DataFrame
 
 
 def summary_of_tows(specimens: DataFrame, unit_tows: DataFrame, catches: DataFrame | None = None,
-                    tow: float = K.STANDARD_TOW_NM, max_length: int = MAX_LENGTH) -> DataFrame:
+                    tow: float = K.STANDARD_TOW_NM, max_length: int = MAX_LENGTH, tasks: int | None = None) -> DataFrame:
     """The specimen summary of `unit_tows`, each row with its tow's year and stratum and its numbers at length.
 
     `abundance` is NULL where a tow or length has no part in numbers at length. Saved, this serves both numbers at
     length and length-weight fits, and neither moves specimens or their summary again. Without `catches`, tows come from `with_ratios`.
     """
-    tows = unit_tows if catches is None else with_ratios(unit_tows, catches)
+    tows = unit_tows if catches is None else with_ratios(unit_tows, catches, tasks)
     ratio = F.coalesce(F.col("ratios")[F.col("species")], F.lit(1.0))
     counted = (F.col("set_type") == 1) & (F.col("tow_dist") != 0) & F.col("length_cm").between(1, max_length)
-    return (specimen_summary(specimens).join(tows.hint("shuffle_hash"), TOW)
+    return (specimen_summary(specimens, tasks).join(tows.hint("shuffle_hash"), TOW)
             .withColumn("abundance", F.when(counted, F.col("c") * F.lit(tow) / F.col("tow_dist") * ratio))
             .drop("c", "set_type", "tow_dist", "ratios"))
 

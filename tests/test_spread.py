@@ -77,3 +77,16 @@ def test_weighed_fish_are_moved_once(spark):
     assert rows.count() == 5
     # Fish by tow; tows once to drop copies and once by tow.
     assert _moves(rows) <= 3
+
+
+def test_tasks_grow_with_the_fish(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(200 * cores).selectExpr(
+        "'NED2004001' as mission", "id % 50 as set_no", "10 as species", "id as fish_no", "20 as length_cm", "80D as weight_g", "1D as count",
+        "1 as sex").write.parquet(f"{tmp_path}/specimens.parquet")
+    t = Tables(spark, str(tmp_path))
+    assert t.tasks("specimens") is None
+    assert t.tasks("specimens", 100) == 2 * cores
+    summary = ln.specimen_summary(t.specimens, t.tasks("specimens", 100))
+    assert summary.rdd.getNumPartitions() == 2 * cores
+    assert sorted((r.set_no, r.c) for r in summary.collect()) == [(n, 4.0 * cores) for n in range(50)]
