@@ -29,18 +29,22 @@ _MIN_FISH = 30
 def _season_parts(t: Tables, tows: DataFrame) -> dict[str, DataFrame]:
     """What `tows` add by themselves, each table with a year."""
     own = tows.select(*_KEYS).distinct()
-    specimens, catches = t.specimens, t.catches
+    specimens, catches, tasks = t.specimens, t.catches, {}
     # A season's tows go to every task, so that records of other seasons aren't moved. Those of all seasons may be many.
     if own.count() <= t.lookup_max_rows:
         specimens, catches = (rows.join(F.broadcast(own), _KEYS, "left_semi") for rows in (specimens, catches))
+    else:
+        tasks = {name: t.tasks(name) for name in ("specimens", "catches")}
     unit = materialize(t.spark, ln.summer_unit_tows(tows, t.strata), run_dir(t.spark, "season_tows"))
-    ratios = materialize(t.spark, ln.with_ratios(unit, catches), run_dir(t.spark, "season_ratios"))
-    summary = materialize(t.spark, ln.summary_of_tows(specimens, ratios), run_dir(t.spark, "season_specimens"))
+    ratios = materialize(t.spark, ln.with_ratios(unit, catches, tasks.get("catches")), run_dir(t.spark, "season_ratios"))
+    summary = materialize(t.spark, ln.summary_of_tows(specimens, ratios, tasks=tasks.get("specimens")),
+                          run_dir(t.spark, "season_specimens"))
     valid, numbers = sv.valid_tows(tows, t.strata), ln.numbers_of_tows(summary)
     by = ["species", "year"]
-    sums = (ln.measured_fish(specimens, unit, by).join(ln.moments_of_tows(summary), by, "left")
+    sums = (ln.measured_fish(specimens, unit, by, tasks.get("specimens")).join(ln.moments_of_tows(summary), by, "left")
             .join(numbers.groupBy(*by).agg(F.count("*").alias("n_lengths")), by, "left"))
-    return {"tows": valid, "observed": st.observed_set_catch(sv.corrected_set_catch(valid, catches, t.taxa)),
+    corrected = sv.corrected_set_catch(valid, catches, t.taxa, tasks=tasks.get("catches"))
+    return {"tows": valid, "observed": st.observed_set_catch(corrected),
             "numbers": numbers, "sums": sums}
 
 
