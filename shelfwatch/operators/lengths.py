@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import constants as K
-from shelfwatch.functions.columns import (logistic_q, scale_areas, signif,
+from shelfwatch.functions.columns import (logistic_coefficients, logistic_q, scale_areas, signif,
                                           trimmed_stratum_int, vessel_factor)
 from shelfwatch.operators.survey import CORRECTED_SET_CATCH_SQL
 from shelfwatch.sources.stages import deal, spread
@@ -176,14 +176,20 @@ def catchability_rules(taxa: DataFrame, groups=None) -> DataFrame:
 
 
 def apply_catchability(at_length: DataFrame, taxa: DataFrame, groups=None) -> DataFrame:
-    """Catchability q per row and q_abundance = abundance / q; species without a rule drop."""
-    rules = catchability_rules(taxa, groups).filter(F.col("rule") != "no_rule")
-    logistic = logistic_q(F.col("fun_group"), F.col("length").cast("double"),
-                          F.coalesce("len_corr", F.lit(1.0)), groups)
-    return (at_length.join(rules.withColumnRenamed("q", "_q0"), "species")
-            .withColumn("q", F.when(F.col("rule") == "constant", F.col("_q0")).otherwise(logistic))
+    """Catchability q per row and q_abundance = abundance / q; species without a rule drop.
+
+    A group's coefficients are looked up once per species, so that a row at length takes one short formula: Java
+    doesn't compile the code that Spark makes for a stage if it grows too long, and then runs it many times slower.
+    """
+    names = ["_a", "_b", "_g"]
+    rules = catchability_rules(taxa, groups).filter(F.col("rule") != "no_rule").select(
+        "species", F.when(F.col("rule") == "constant", F.col("q")).alias("_q0"), F.coalesce("len_corr", F.lit(1.0)).alias("_corr"),
+        *[c.alias(name) for name, c in zip(names, logistic_coefficients(F.col("fun_group"), groups))])
+    logistic = logistic_q(*map(F.col, names), F.col("length").cast("double"), F.col("_corr"))
+    return (at_length.join(rules, "species")
+            .withColumn("q", F.coalesce("_q0", logistic))
             .withColumn("q_abundance", F.col("abundance") / F.col("q"))
-            .drop("_q0", "fun_group", "len_corr", "rule"))
+            .drop("_q0", "_corr", *names))
 
 
 def catchability_without_rule(taxa: DataFrame, groups=None) -> DataFrame:

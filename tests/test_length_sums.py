@@ -53,3 +53,18 @@ def test_gate_counts_fish_of_rare_species_only_once(spark):
     summary = specimens.join(tows, ["mission", "set_no"], "left_semi").select("mission", "set_no", "species").distinct()
     found = sorted(r.species for r in ln.gated_species(summary, specimens, tows).collect())
     assert found == [10, 11] == sorted(r.species for r in ln.eligible_species(specimens, tows).collect())
+
+
+def test_length_totals_are_compiled(spark, basis, tmp_path):
+    """Java leaves methods of over 8,000 bytes uncompiled."""
+    for k, table in enumerate(basis):
+        table.write.parquet(f"{tmp_path}/{k}")
+    numbers, eligible, taxa, fits = (spark.read.parquet(f"{tmp_path}/{k}") for k in range(4))
+    rows = st.vessel_corrected_length_rows(st.set_length_estimates(numbers, eligible, F.broadcast(taxa), fits)).drop("q")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parts = st.length_totals(rows)._jdf.queryExecution().debug().codegenToSeq()
+        sizes = [parts.apply(k)._3().maxMethodCodeSize() for k in range(parts.size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert 0 < max(sizes) < 8000
