zero_filled_set_catch: make zero rows where their tows lie

Symptom: zero_filled_set_catch shuffled 382 MB to fill 1.1 million rows of catch up to 26.2 million.
Evidence: One task joined all tows with the species of their year, and sent those 26 million rows (319 MB) to be joined with the catch.
Fix: Only each tow's list of caught species is moved; tows are dealt over many tasks, which add the missing species as zero rows in place. Caught rows pass through unmoved.
Effect: at 1 GB of input CPU 1493 -> 676 s, shuffle 4.37 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 95 -> 12 s, peak JVM execution memory of a task 440 -> 268 MB; at 6 GB of input CPU 6087 -> 2865 s, shuffle 24.91 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.98 GB, longest task 110 -> 42 s, peak JVM execution memory of a task 847 -> 268 MB; with hot keys, at 1 GB of input CPU 1522 -> 772 s, shuffle 4.38 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 98 -> 13 s, peak JVM execution memory of a task 440 -> 268 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import constants as K
 from shelfwatch.functions.columns import (ieee_div, is_finite, scale_areas,
                                           trimmed_stratum_int)
-from shelfwatch.sources.stages import deal
+from shelfwatch.sources.stages import deal, spread
 
 MEASURES = ("abundance", "biomass", "q_abundance", "q_biomass")
 
@@ -179,16 +179,20 @@ FROM d WHERE isfinite(a4) AND isfinite(b3)
 def zero_filled_set_catch(corrected: DataFrame, valid: DataFrame) -> DataFrame:
     """Corrected set catch plus a zero row for every valid tow x species caught that year.
 
-    Observed rows win. Output size is tows x species per year, so use this only
-    where the dense form is needed; stratified means do not need it.
+    `corrected` must come from the tows of `valid`. Output size is tows x species per year, so use this only
+    where the dense form is needed; stratified means do not need it. Zero rows are made from each tow's list of
+    species, once tows are dealt over many tasks, and are never moved; the lists of a year are as short as its species.
     """
-    tows = valid.filter(F.col("tow_dist").isNull() | (F.col("tow_dist") != 0)) \
-        .select("mission", "set_no", "year", "stratum")
-    species_year = corrected.select("year", "species").distinct()
-    grid = tows.join(species_year, "year")
-    return (grid.join(corrected, ["mission", "set_no", "year", "stratum", "species"], "left")
-            .select("mission", "set_no", "year", "stratum", "species",
-                    *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in MEASURES]))
+    tow = ["mission", "set_no", "year", "stratum"]
+    caught = corrected.groupBy("year").agg(F.collect_set("species").alias("_caught"))
+    found = corrected.groupBy("mission", "set_no").agg(F.collect_set("species").alias("_found"))
+    tows = valid.filter(F.col("tow_dist").isNull() | (F.col("tow_dist") != 0)).select(*tow)
+    missing = F.array_except("_caught", F.coalesce("_found", F.array().cast("array<int>")))
+    zeros = (spread(tows.join(found, ["mission", "set_no"], "left"), "mission", "set_no")
+             .join(F.broadcast(caught), "year")
+             .select(*tow, F.explode(missing).alias("species"), *[F.lit(0.0).alias(m) for m in MEASURES]))
+    observed = corrected.select(*tow, "species", *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in MEASURES])
+    return observed.unionByName(zeros)
 
 
 def tows_by_area(valid: DataFrame, scales=K.AREA_SCALES) -> DataFrame:

@@ -38,6 +38,22 @@ def test_set_totals_are_made_by_many_tasks(spark):
     assert _tasks(table) > 1
 
 
+def test_zero_rows_are_made_by_many_tasks(spark):
+    tow, cell = "mission string, set_no long, year int, stratum int", [1.0, 2.0, None, 4.0]
+    tows = [("NED2004001", n, 2004 + n % 3, 440, None if n == 3 else 0.0 if n == 6 else 1.7) for n in range(201)]
+    valid = spark.createDataFrame([*tows, (None, 900, 2004, 440, 1.7)], f"{tow}, tow_dist double")
+    measures = ", ".join(f"{m} double" for m in sv.MEASURES)
+    corrected = spark.createDataFrame([(*tows[n][:4], species, *cell) for n, species in ((0, 10), (3, 11), (3, 12), (1, 10))],
+                                      f"{tow}, species int, {measures}")
+    table = sv.zero_filled_set_catch(corrected, valid)
+    found = {(r.set_no, r.species): tuple(r[-4:]) for r in table.collect()}
+    # Nothing was caught in 2006, tow 6 has no length, and tow 900 has no mission.
+    usable = [n for n in [*range(201), 900] if n != 6]
+    assert set(found) == {(n, s) for n in usable for s in {0: (10, 11, 12), 1: (10,), 2: ()}[n % 3]} and table.count() == len(found)
+    assert {k: v for k, v in found.items() if any(v)} == dict.fromkeys([(0, 10), (3, 11), (3, 12), (1, 10)], (1.0, 2.0, 0.0, 4.0))
+    assert _tasks(table.where("biomass = 0")) > 1
+
+
 def _moves(rows) -> int:
     """How often rows are dealt anew by key, if no table is small enough to be sent to every task."""
     limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
