@@ -166,9 +166,14 @@ def survey_table(sparse: DataFrame, length_rows: DataFrame, valid: DataFrame, un
     add_up = [F.sum(m).alias(m) for m in MEASURES]
     if sums is None:
         sums = _with_fit(length_rows).groupBy("year", "stratum", "species", "length").agg(*add_up)
-    # Rows are moved once: all strata of a year and species lie together, for the sums per stratum and per area.
-    caught = sparse.select("year", "stratum", "species", *MEASURES).repartition("year", "species") \
-        .groupBy("year", "stratum", "species").agg(*add_up)
+
+    def caught(rows: DataFrame) -> DataFrame:
+        # Rows are moved once: all strata of a year and species lie together, for the sums per stratum and per area.
+        return rows.select("year", "stratum", "species", *MEASURES).repartition("year", "species") \
+            .groupBy("year", "stratum", "species").agg(*add_up)
+
+    # Species without length rows have recorded catch only, so length totals aren't made a second time to find them.
+    recorded = sparse.filter("source = 'recorded'")
     measured = F.broadcast((length_rows if pairs is None else pairs).select("year", "species").distinct())
     usable = valid.filter(F.col("tow_dist").isNull() | (F.col("tow_dist") != 0))
     frame = F.broadcast(usable.filter(F.col("year") >= first_year).groupBy("year", "stratum").agg(
@@ -184,8 +189,8 @@ def survey_table(sparse: DataFrame, length_rows: DataFrame, valid: DataFrame, un
         return sv.stratified_by_area(totals.filter("total_biomass > 0" if by_length else "total_biomass != 0"), scales,
                                      by=["variant", "by_length", "length"])
 
-    parts = (areas(caught, False, F.lit(None), "n_all"),
-             areas(caught.join(measured, ["year", "species"], "left_anti"), True, F.lit(PLACEHOLDER_LENGTH), "n_all"),
+    parts = (areas(caught(sparse), False, F.lit(None), "n_all"),
+             areas(caught(recorded).join(measured, ["year", "species"], "left_anti"), True, F.lit(PLACEHOLDER_LENGTH), "n_all"),
              areas(_with_fit(sums), True, F.col("length"), "n_len"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).select(
         "variant", "by_length", "scale", "area", "year", "species", "length", "biomass", "abundance")

@@ -56,14 +56,14 @@ def _fits(sums: DataFrame, end_year: int) -> DataFrame:
     return ln.length_weight_fits(sums.where("n > 0").drop("n_fish", "n_lengths"), end_year=end_year)
 
 
-def _recipes(sums: DataFrame, end_year: int) -> DataFrame:
+def _recipes(sums: DataFrame, eligible: DataFrame, fits: DataFrame) -> DataFrame:
     """(year, species, recipe): the fit that turns a year's numbers at length of a species into biomass.
 
     Only species that may be estimated at length have one. Ten digits tell fits apart whatever the order of adding up.
     """
     digits = [F.coalesce(F.format_string("%.9e", c), F.lit("none")) for c in ("a", "b")]
-    return (sums.where("n_lengths > 0").select("year", "species").join(_eligible(sums), "species", "left_semi")
-            .join(_fits(sums, end_year), ["year", "species"], "left")
+    return (sums.where("n_lengths > 0").select("year", "species").join(eligible, "species", "left_semi")
+            .join(fits, ["year", "species"], "left")
             .select("year", "species", F.concat_ws(" ", *digits).alias("recipe")))
 
 
@@ -89,17 +89,20 @@ def add_seasons(t: Tables, store: YearlyStore, tows: DataFrame, years: list[int]
     if known:
         if lookups.exceptAll(store.read("lookups")).count():
             raise ValueError("strata or taxa have changed since the first season was saved: start a new store")
-        before = _recipes(store.read("sums"), t.end_year).checkpoint()
+        old = store.read("sums")
+        before = _recipes(old, _eligible(old), _fits(old, t.end_year)).checkpoint()
     else:
         store.write("lookups", lookups, [0, 1])
     for name, rows in _season_parts(t, tows).items():
         store.write(name, rows, years)
     sums = store.read("sums")
-    revised = _revised_years(before, _recipes(sums, t.end_year)) & known - set(years) if known else set()
+    # These tell which years are revised, and serve the estimates below.
+    eligible = materialize(t.spark, _eligible(sums), run_dir(t.spark, "season_species"))
+    fits = materialize(t.spark, _fits(sums, t.end_year), run_dir(t.spark, "season_fits"))
+    revised = _revised_years(before, _recipes(sums, eligible, fits)) & known - set(years) if known else set()
     wanted = revised | set(years)
     valid, observed, numbers = (store.read(name, wanted) for name in ("tows", "observed", "numbers"))
-    basis = (numbers, materialize(t.spark, _eligible(sums), run_dir(t.spark, "season_species")), t.taxa,
-             materialize(t.spark, _fits(sums, t.end_year), run_dir(t.spark, "season_fits")))
+    basis = (numbers, eligible, t.taxa, fits)
     lengths = st.vessel_corrected_length_rows(st.set_length_estimates(*basis))
     pairs = st.estimated_pairs(*basis)
     sparse = st.overlay_length_totals(observed, valid, lengths, pairs)
